@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "nullValue": None,
     "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # Text is kept exactly as it is, leading and trailing spaces included.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

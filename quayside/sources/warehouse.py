@@ -140,4 +140,5 @@ class Warehouse:
             if f"{SNAPSHOT_COLUMN}={snapshot_key(as_of)}" not in present:
                 empty.write.mode("overwrite").parquet(self.snapshot_path(table, as_of))
         keys = [f"{self.path(table)}/{SNAPSHOT_COLUMN}={snapshot_key(a)}" for a in as_ofs]
-        return self.spark.read.schema(rows.schema).option("basePath", self.path(table)).parquet(*keys)
+        stored = self.spark.read.schema(rows.schema).option("basePath", self.path(table)).parquet(*keys)
+        return stored.drop(SNAPSHOT_COLUMN)
