@@ -73,13 +73,23 @@ def count_distinct_with_null(value: Column) -> Column:
 
 
 def pct_change_or_null(current: Column, previous: Column) -> Column:
-    """(current - previous) / previous x 100 as a double; NULL when previous is 0."""
-    return F.try_divide((current - previous) * F.lit(100), previous).cast(T.DoubleType())
+    """(current - previous) / previous x 100 as a double; NULL when previous is 0.
+
+    The difference is exact (decimal); only the final division is floating point.
+    """
+    diff = ((current - previous) * F.lit(100)).cast(T.DoubleType())
+    return F.try_divide(diff, previous.cast(T.DoubleType()))
 
 
 def pct_change_or_zero(current: Column, previous: Column, scale: int = 2) -> Column:
-    """(current - previous) / previous x 100, rounded half up; 0 unless previous > 0."""
-    change = F.try_divide((current - previous) * F.lit(100), previous)
+    """(current - previous) / previous x 100, rounded half up; 0 unless previous > 0.
+
+    Inputs are 2-place decimals (sums); they are narrowed to decimal(20,2) so the
+    quotient keeps 15 fractional digits before the single rounding step.
+    """
+    cur = current.cast(T.DecimalType(20, 2))
+    prev = previous.cast(T.DecimalType(20, 2))
+    change = F.try_divide((cur - prev) * F.lit(100), prev)
     return F.when(previous > 0, round_half_up(change, scale)).otherwise(
         F.lit(0).cast(T.DecimalType(18, scale))
     )

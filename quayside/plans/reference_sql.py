@@ -12,6 +12,7 @@ import importlib
 SQL_MODULES = [
     "quayside.plans.event_reports_sql",
     "quayside.plans.event_loads_sql",
+    "quayside.plans.export_runs_sql",
 ]
 
 

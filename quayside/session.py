@@ -65,3 +65,31 @@ def warehouse_dir(spark: SparkSession) -> str:
     if explicit:
         return explicit.rstrip("/")
     return shared_dir(spark) + "/warehouse"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (for pandas-backed steps).
+
+    Clusters that install the package on every node need nothing; otherwise the
+    package source is zipped once per application on the driver and added with
+    ``addPyFile``, which serves it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="quayside-lib-"), "quayside.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -45,15 +45,18 @@ def write_delimited(df: DataFrame, path: str, quote_all: bool = False) -> None:
     _writer(df, quote_all).csv(path)
 
 
-def write_single_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
-    """Overwrite ``path`` with exactly one delimited file (bounded outputs only)."""
+def write_single_file(df: DataFrame, path: str, fmt: str = "csv", quote_all: bool = False) -> None:
+    """Overwrite ``path`` with exactly one file (bounded outputs only): ``csv`` or ``json``."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
     staging = jvm.org.apache.hadoop.fs.Path(f"{path}.staging-{uuid.uuid4().hex}")
-    _writer(df.coalesce(1), quote_all).csv(staging.toString())
+    if fmt == "csv":
+        _writer(df.coalesce(1), quote_all).csv(staging.toString())
+    else:
+        df.coalesce(1).write.mode("overwrite").json(staging.toString())
     parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
     if fs.exists(target):
         fs.delete(target, True)
@@ -61,6 +64,11 @@ def write_single_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     fs.delete(staging, True)
 
 
+def write_single_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
+    """Overwrite ``path`` with exactly one delimited file (bounded outputs only)."""
+    write_single_file(df, path, "csv", quote_all)
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read delimited files under ``path`` (recursively) by header name, then cast to ``schema``.
 
