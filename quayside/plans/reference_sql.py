@@ -13,6 +13,7 @@ SQL_MODULES = [
     "quayside.plans.event_reports_sql",
     "quayside.plans.event_loads_sql",
     "quayside.plans.export_runs_sql",
+    "quayside.plans.monitoring_runs_sql",
 ]
 
 
