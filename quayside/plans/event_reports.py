@@ -254,3 +254,18 @@ def event_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     }
     counts = [(name, df.count()) for name, df in written.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# -- approximate dashboard aggregates ----------------------------------------------------------
+
+
+def approx_port_vessels(spark: SparkSession, folder: str) -> DataFrame:
+    from quayside.operators.approximate import approx_port_vessels as estimate
+
+    return estimate(_events(spark, folder))
+
+
+def approx_stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from quayside.operators.approximate import approx_stay_quantiles as estimate
+
+    return estimate(_events(spark, folder))
