@@ -14,12 +14,13 @@ SQL_MODULES = [
     "quayside.plans.event_loads_sql",
     "quayside.plans.export_runs_sql",
     "quayside.plans.monitoring_runs_sql",
+    "quayside.plans.stream_runs_sql",
 ]
 
 
-def reference_sql() -> dict[str, str]:
+def reference_sql(extra_modules: tuple[str, ...] = ()) -> dict[str, str]:
     found: dict[str, str] = {}
-    for name in SQL_MODULES:
+    for name in [*SQL_MODULES, *extra_modules]:
         module = importlib.import_module(name)
         for attr, value in vars(module).items():
             if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):

@@ -114,6 +114,11 @@ class Warehouse:
         writer.parquet(target)
         return self.read_version(table, rows.schema, number)
 
+    def drop_version(self, table: str, number: int) -> None:
+        """Delete one version folder (callers only drop versions they wrote themselves)."""
+        fs, hpath = self._fs_path(f"{self.path(table)}/{VERSION_PREFIX}{number:06d}")
+        fs.delete(hpath, True)
+
     def read_version(self, table: str, schema: T.StructType, number: int | None = None) -> DataFrame:
         if number is None:
             known = self.versions(table)
