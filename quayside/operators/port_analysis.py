@@ -49,7 +49,8 @@ def port_visit_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def _port_measures(duration: Column = F.col("DurationHours")) -> list[Column]:
+def _port_measures() -> list[Column]:
+    duration = F.col("DurationHours")
     return [
         F.max("PortName").alias("PortName"),
         F.max("PortCountry").alias("PortCountry"),
