@@ -269,3 +269,10 @@ def approx_stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from quayside.operators.approximate import approx_stay_quantiles as estimate
 
     return estimate(_events(spark, folder))
+
+
+def port_visit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Ports and days whose visit count or mean stay departs from the port's usual pattern."""
+    from quayside.operators.signals import port_visit_anomalies as flag
+
+    return flag(_events(spark, folder))

@@ -129,3 +129,17 @@ def workbook_link_discovery(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     pages = spark.read.parquet(f"{folder.rstrip('/')}/export_pages.parquet")
     return workbooks.workbook_links(pages)
+
+
+def export_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal forecast of the next four weeks' volume per category and market."""
+    from quayside.operators.signals import export_volume_forecast as forecast
+
+    return forecast(export_fact(spark, folder))
+
+
+def export_growth_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Markets whose volume grew by a quarter or more on the previous year."""
+    from quayside.operators.signals import export_growth_alerts as alerts
+
+    return alerts(export_fact(spark, folder), ["Category", "Market"])
