@@ -1,19 +1,21 @@
 """Daily port activity kept current from the event deliveries, corrections included.
 
 State is the latest delivery of every event (all types, so an event that stops
-being a port visit drops out).  For each micro-batch of landed pages:
-
-1. each event's latest delivery in the batch is compared with the state; it
-   wins when its (landing time, page, position) is greater;
-2. the (port, day) keys touched by a winner, under its old and its new values,
-   are recomputed from the new state, and the day table is updated for those
-   keys only;
-3. both tables are written as new versions and the updated day rows are
-   appended to an updates log for downstream consumers.
+being a port visit drops out), stored partitioned by the month of its start.
+For each micro-batch of landed pages:
+
+1. each event's latest delivery in the batch is compared with its stored
+   delivery, found by reading only the key and month columns; it wins when its
+   (landing time, page, position) is greater;
+2. the months holding a winner's old or new row are rewritten in the state;
+3. the (port, day) keys touched by a winner, under its old and its new values,
+   are recomputed from the state, and only the months of those days are
+   rewritten in the day table; the updated day rows are also appended to an
+   updates log for downstream consumers.
 
 Replaying a batch after a restart changes nothing (its deliveries no longer
-win), so progress in the checkpoint plus the versioned tables give the same
-result as an uninterrupted run.
+win), so the checkpoint plus the stored tables give the same result as an
+uninterrupted run.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators import events as ev
+from quayside.sources.monthly import MONTH, MonthlyTable
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.sources import delivered_pages
 
@@ -69,57 +72,49 @@ def day_rows(state: DataFrame) -> DataFrame:
 class PortActivity:
     """Maintains the event state and the (port, day) table in a warehouse."""
 
-    def __init__(self, store: Warehouse, prefix: str = "port_activity", keep_versions: int = 2):
+    def __init__(self, store: Warehouse, prefix: str = "port_activity"):
+        spark = store.spark
         self.store = store
-        self.state_table = f"{prefix}/events"
-        self.day_table = f"{prefix}/days"
-        self.updates_table = f"{prefix}/updates"
-        self.keep_versions = keep_versions
-        self.written: dict[str, list[int]] = {self.state_table: [], self.day_table: []}
-
-    def _read(self, table: str, schema: T.StructType) -> DataFrame:
-        if self.store.versions(table):
-            return self.store.read_version(table, schema)
-        return self.store.spark.createDataFrame([], schema)
+        self.state = MonthlyTable(spark, store.path(f"{prefix}/events"), STATE, "StartTime")
+        self.days_table = MonthlyTable(spark, store.path(f"{prefix}/days"), DAYS, "visit_date")
+        self.updates_path = store.path(f"{prefix}/updates")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         normalized = ev.normalize_feed(batch).filter(ev.passes_row_checks())
-        incoming = ev.latest_delivery(normalized.select(*STATE.fieldNames()))
-        state = self._read(self.state_table, STATE)
-        stamp = F.struct("delivered_at", "file_name", "position")
-        old = state.select(*[F.col(c).alias(f"old_{c}") for c in STATE.fieldNames()])
+        incoming = ev.latest_delivery(normalized.select(*STATE.fieldNames())).checkpoint(eager=True)
+        if incoming.isEmpty():
+            return
+        keys = incoming.select("EventId")
+        located = [r[0] for r in self.state.locate(keys, "EventId").select(MONTH).distinct().collect()]
+        stored = self.state.read_months(located).join(keys, "EventId", "left_semi")
+        old = stored.select(*[F.col(c).alias(f"old_{c}") for c in STATE.fieldNames()])
         compared = incoming.join(old, incoming.EventId == old.old_EventId, "left")
+        stamp = F.struct("delivered_at", "file_name", "position")
         old_stamp = F.struct("old_delivered_at", "old_file_name", "old_position")
-        winners = compared.filter(F.col("old_EventId").isNull() | (stamp > old_stamp))
-        winners = winners.checkpoint(eager=True)
+        winners = compared.filter(F.col("old_EventId").isNull() | (stamp > old_stamp)).checkpoint(eager=True)
         if winners.isEmpty():
             return
         replaced = winners.filter(F.col("old_EventId").isNotNull()).select(
             *[F.col(f"old_{c}").alias(c) for c in STATE.fieldNames()]
         )
         changed = winners.select(*STATE.fieldNames())
-        new_state = state.join(changed.select("EventId"), "EventId", "left_anti").unionByName(changed)
-        new_state = self._commit(self.state_table, new_state)
-
-        touched = _day_keys(replaced).unionByName(_day_keys(changed)).distinct()
-        refreshed = day_rows(_touched_state(new_state, touched))
-        days = self._read(self.day_table, DAYS)
-        kept = days.join(touched, ["PortId", "visit_date"], "left_anti")
-        self._commit(self.day_table, kept.unionByName(refreshed))
-        refreshed.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
-            self.store.path(self.updates_table)
-        )
 
-    def _commit(self, table: str, rows: DataFrame) -> DataFrame:
-        written = self.store.commit_version(table, rows)
-        self.written[table].append(self.store.versions(table)[-1])
-        for number in self.written[table][: -self.keep_versions]:
-            self.store.drop_version(table, number)
-        self.written[table] = self.written[table][-self.keep_versions :]
-        return written
+        months = self._months(replaced.unionByName(changed), "StartTime")
+        untouched = self.state.read_months(months).join(changed.select("EventId"), "EventId", "left_anti")
+        self.state.replace_months(untouched.unionByName(changed).checkpoint(eager=True), months)
+
+        touched = _day_keys(replaced).unionByName(_day_keys(changed)).distinct().checkpoint(eager=True)
+        day_months = self._months(touched, "visit_date")
+        refreshed = day_rows(_touched_state(self.state.read_months(day_months), touched)).checkpoint(eager=True)
+        kept = self.days_table.read_months(day_months).join(touched, ["PortId", "visit_date"], "left_anti")
+        self.days_table.replace_months(kept.unionByName(refreshed).checkpoint(eager=True), day_months)
+        refreshed.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.updates_path)
+
+    def _months(self, rows: DataFrame, column: str) -> list[str]:
+        return sorted(r[0] for r in rows.select(self.state.month_of(F.col(column))).distinct().collect())
 
     def days(self) -> DataFrame:
-        return self._read(self.day_table, DAYS)
+        return self.days_table.read().drop(MONTH)
 
 
 def _touched_state(state: DataFrame, touched: DataFrame) -> DataFrame:
