@@ -30,6 +30,9 @@ CSV_OPTIONS = {
 }
 
 
+NULL_MARKER = "\u0000"
+
+
 def _writer(df: DataFrame, quote_all: bool):
     writer = df.write.mode("overwrite")
     for key, value in CSV_OPTIONS.items():
@@ -41,7 +44,11 @@ def _writer(df: DataFrame, quote_all: bool):
 
 
 def write_delimited(df: DataFrame, path: str, quote_all: bool = False) -> None:
-    """Overwrite ``path`` with part files written in parallel, each with a header."""
+    """Overwrite ``path`` with part files written in parallel, each with a header.
+
+    NULL is written as an empty field and '' as ``""``; with ``quote_all`` every
+    value is quoted, so NULL and '' are no longer told apart.
+    """
     _writer(df, quote_all).csv(path)
 
 
@@ -79,6 +86,10 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
     for key, value in CSV_OPTIONS.items():
         if value is not None and key != "emptyValue":
             reader = reader.option(key, value)
+    # An unquoted empty field is NULL, a quoted one ("") the empty string: the
+    # parser yields nullValue for the first and emptyValue for the second, so a
+    # marker that cannot occur in text keeps the two apart.
+    reader = reader.option("nullValue", NULL_MARKER).option("emptyValue", "")
     header = spark.read.option("header", "true").option("recursiveFileLookup", "true").csv(path).columns
     text_schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
     raw = reader.option("multiLine", "true").schema(text_schema).csv(path)
