@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from quayside.operators import events as ev
 from quayside.operators import port_analysis, quality, reports, scoring
 from quayside.plans import defaults as D
-from quayside.schemas import EVENT_FEED, FACT_COLUMNS
+from quayside.functions.columns import as_of_literal
+from quayside.plans.concurrent import run_together
+from quayside.schemas import EVENT_FACT, EVENT_FEED, FACT_COLUMNS
 from quayside.session import use_utc, warehouse_dir
 from quayside.sources import delimited, raw_json, tables
+from quayside.sources.monthly import MonthlyTable
 from quayside.sources.warehouse import Warehouse
+from quayside.streaming.event_ingest import merge_into_monthly_fact
 
 LITE_COLUMNS = ["EventId", "EventType", "VesselId", "PortId", "PortName", "StartTime", "DurationHours"]
 
@@ -114,39 +118,68 @@ def event_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _warehouse(spark).commit_version("event_fact", merged).select(*FACT_COLUMNS)
 
 
+def _valid_visit_columns(processed: DataFrame) -> DataFrame:
+    return processed.select(
+        F.col("event_type").alias("EventType"),
+        F.col("port_id").alias("PortId"),
+        F.col("port_name").alias("PortName"),
+        F.col("port_country").alias("PortCountry"),
+        F.col("port_latitude").alias("PortLatitude"),
+        F.col("port_longitude").alias("PortLongitude"),
+        F.col("vessel_id").alias("VesselId"),
+        F.col("start_time").alias("StartTime"),
+        F.col("duration_hours").alias("DurationHours"),
+    )
+
+
 def event_batch_load(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> DataFrame:
-    """The full daily event run; returns the fact after the upsert."""
+    """The full daily event run; returns the fact after the upsert.
+
+    With ``spark.quayside.eventFact`` naming a month-partitioned fact table the
+    batch is merged into it (seeded from the folder's event_fact when absent)
+    and only touched months are rewritten; otherwise the folder's event_fact is
+    the target and the merged fact is written as a new table version.
+    """
     wh = _warehouse(spark)
     feed = _feed(spark, folder)
     processed = ev.processed_events(feed, as_of)
-    wh.replace_snapshot("reports/null_profile", quality.null_profile(processed), as_of)
-    wh.replace_snapshot("reports/quality_counts", quality.quality_counts(processed), as_of)
-
-    batch = ev.latest_delivery(checked_batch(feed, wh, as_of)).drop(*ev.DELIVERY_COLUMNS)
+    normalized = ev.normalize_feed(feed)
+    batch = ev.latest_delivery(normalized.filter(ev.passes_row_checks())).drop(*ev.DELIVERY_COLUMNS)
     batch = batch.checkpoint(eager=True)
-    merged = ev.upsert_events(_fact(spark, folder), batch, as_of)
-    fact = wh.commit_version("event_fact", merged).select(*FACT_COLUMNS)
-
-    valid = reports.valid_port_visits(
-        processed.select(
-            F.col("event_type").alias("EventType"),
-            F.col("port_id").alias("PortId"),
-            F.col("port_name").alias("PortName"),
-            F.col("port_country").alias("PortCountry"),
-            F.col("port_latitude").alias("PortLatitude"),
-            F.col("port_longitude").alias("PortLongitude"),
-            F.col("vessel_id").alias("VesselId"),
-            F.col("start_time").alias("StartTime"),
-            F.col("duration_hours").alias("DurationHours"),
-        )
+    rejected = ev.with_row_reasons(normalized).filter(F.size("reasons") > 0)
+    valid = reports.valid_port_visits(_valid_visit_columns(processed))
+    run_together(
+        lambda: wh.replace_snapshot("reports/null_profile", quality.null_profile(processed), as_of),
+        lambda: wh.replace_snapshot("reports/quality_counts", quality.quality_counts(processed), as_of),
+        lambda: wh.replace_snapshot("quarantine/events", rejected, as_of),
+        lambda: delimited.write_single_csv(
+            reports.port_summary_stats(valid, as_of), wh.path("processed/port_summary.csv")
+        ),
+        lambda: delimited.write_single_csv(
+            quality.processing_report(processed, as_of), wh.path("reports/processing_report.csv")
+        ),
     )
-    delimited.write_single_csv(reports.port_summary_stats(valid, as_of), wh.path("processed/port_summary.csv"))
+
+    persistent = spark.conf.get("spark.quayside.eventFact", None)
+    if persistent:
+        table = MonthlyTable(spark, persistent, EVENT_FACT, "StartTime")
+        if not table.exists():
+            table.write_all(_fact(spark, folder))
+        stamp = as_of_literal(as_of)
+        merge_into_monthly_fact(table, batch.withColumn("_processed", stamp).withColumn("_created", stamp))
+        fact = table.read().select(*FACT_COLUMNS)
+    else:
+        merged = ev.upsert_events(_fact(spark, folder), batch, as_of)
+        fact = wh.commit_version("event_fact", merged).select(*FACT_COLUMNS)
 
     ports = wh.replace_snapshot("port_visit_analysis", port_analysis.port_visit_analysis(fact, as_of), as_of)
-    wh.replace_snapshot("vessel_activity_summary", port_analysis.vessel_activity_summary(fact, as_of), as_of)
-    wh.replace_snapshot("country_trade_summary", port_analysis.country_trade_summary(fact, as_of), as_of)
-    wh.replace_snapshot("investment_insights", scoring.investment_insights(ports, as_of), as_of)
-    delimited.write_single_csv(quality.processing_report(processed, as_of), wh.path("reports/processing_report.csv"))
+    run_together(
+        lambda: wh.replace_snapshot(
+            "vessel_activity_summary", port_analysis.vessel_activity_summary(fact, as_of), as_of
+        ),
+        lambda: wh.replace_snapshot("country_trade_summary", port_analysis.country_trade_summary(fact, as_of), as_of),
+        lambda: wh.replace_snapshot("investment_insights", scoring.investment_insights(ports, as_of), as_of),
+    )
     return fact
 
 

@@ -12,6 +12,7 @@ from quayside.functions.columns import parse_as_of
 from quayside.operators import exports as ex
 from quayside.operators import workbooks
 from quayside.plans import defaults as D
+from quayside.plans.concurrent import run_together
 from quayside.schemas import SHEET_ROWS
 from quayside.session import use_utc, warehouse_dir
 from quayside.sources import delimited
@@ -38,17 +39,19 @@ def export_batch_load(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> D
     """The daily export run; returns the stored export fact snapshot."""
     wh = _warehouse(spark)
     pages = spark.read.parquet(f"{folder.rstrip('/')}/export_pages.parquet")
-    wh.overwrite("reports/workbook_links", workbooks.workbook_links(pages))
     fact = wh.replace_snapshot("export_fact", export_fact(spark, folder, as_of), as_of)
-    wh.replace_snapshot("export_insights", ex.export_insights(fact, as_of), as_of)
-    wh.overwrite("market_summary", ex.market_summary(fact))
-    wh.overwrite("category_summary", ex.category_summary(fact))
-    wh.overwrite("weekly_summary", ex.weekly_summary(fact))
     stamp = parse_as_of(as_of).strftime("%Y%m%d_%H%M%S")
-    delimited.write_single_file(
-        ex.export_run_insights(fact, as_of), wh.path(f"insights/seafood_insights_{stamp}.json"), "json"
+    run_together(
+        lambda: wh.overwrite("reports/workbook_links", workbooks.workbook_links(pages)),
+        lambda: wh.replace_snapshot("export_insights", ex.export_insights(fact, as_of), as_of),
+        lambda: wh.overwrite("market_summary", ex.market_summary(fact)),
+        lambda: wh.overwrite("category_summary", ex.category_summary(fact)),
+        lambda: wh.overwrite("weekly_summary", ex.weekly_summary(fact)),
+        lambda: delimited.write_single_file(
+            ex.export_run_insights(fact, as_of), wh.path(f"insights/seafood_insights_{stamp}.json"), "json"
+        ),
+        lambda: wh.replace_snapshot("reports/export_quality", ex.export_quality(fact), as_of),
     )
-    wh.replace_snapshot("reports/export_quality", ex.export_quality(fact), as_of)
     return fact
 
 
