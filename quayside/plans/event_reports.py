@@ -16,6 +16,7 @@ from quayside.functions.columns import parse_as_of
 from quayside.operators import port_analysis, reports, scoring
 from quayside.operators.sequencing import number_within_group
 from quayside.plans import defaults as D
+from quayside.plans.concurrent import run_together
 from quayside.session import use_utc, warehouse_dir
 from quayside.sources import tables
 from quayside.sources.warehouse import Warehouse
@@ -110,8 +111,10 @@ def top_investments(spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF) -> D
 
 
 def priority_changes(spark: SparkSession, folder: str) -> DataFrame:
-    previous = investment_insights(spark, folder, D.PREVIOUS_REPORT_AS_OF)
-    current = investment_insights(spark, folder, D.REPORT_AS_OF)
+    previous, current = run_together(
+        lambda: investment_insights(spark, folder, D.PREVIOUS_REPORT_AS_OF),
+        lambda: investment_insights(spark, folder, D.REPORT_AS_OF),
+    )
     return scoring.priority_changes(previous, current)
 
 
@@ -246,13 +249,14 @@ def daily_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the four event dashboard tables and report their row counts."""
-    written = {
-        "recent_event_detail": recent_event_detail(spark, folder),
-        "port_view": port_view(spark, folder),
-        "vessel_view": vessel_view(spark, folder),
-        "daily_view": daily_view(spark, folder),
+    jobs = {
+        "recent_event_detail": recent_event_detail,
+        "port_view": port_view,
+        "vessel_view": vessel_view,
+        "daily_view": daily_view,
     }
-    counts = [(name, df.count()) for name, df in written.items()]
+    written = run_together(*[lambda job=job: job(spark, folder).count() for job in jobs.values()])
+    counts = list(zip(jobs, written))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
