@@ -385,3 +385,13 @@ def port_summary_stats(valid: DataFrame, as_of) -> DataFrame:
         F.max("StartTime").alias("last_visit"),
         as_of_literal(as_of).alias("processing_date"),
     )
+
+
+def preview_rows(df: DataFrame, order: list[Column], n: int = 10) -> DataFrame:
+    """A repeatable sample for run logs: the first n rows in a stated order."""
+    return df.orderBy(*order).limit(n)
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of one column, NULL included, sorted (NULL first)."""
+    return df.select(column).distinct().orderBy(F.col(column).asc_nulls_first())

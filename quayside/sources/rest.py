@@ -138,3 +138,34 @@ def register(spark) -> None:
 
     ship_package(spark)
     spark.dataSource.register(EventsApiSource)
+
+
+def fetch_stats(spark, url: str, token: str, body: dict, schema, timeout: float = 100.0):
+    """POST one statistics request from an executor and parse the reply with the caller's schema.
+
+    Returns a DataFrame with the parsed reply in column ``stats`` (NULL when
+    the reply does not match ``schema``) and the error text, if any, in ``error``.
+    """
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    from quayside.session import ship_package
+
+    ship_package(spark)
+    payload = json.dumps(body)
+
+    def call(batches):
+        for _ in batches:
+            request = urllib.request.Request(
+                url,
+                data=payload.encode(),
+                headers={"Authorization": f"Bearer {token}", "Content-Type": "application/json"},
+            )
+            try:
+                with urllib.request.urlopen(request, timeout=timeout) as response:
+                    yield pd.DataFrame({"reply": [response.read().decode("utf-8")], "error": [None]})
+            except Exception as exc:  # the reply or the failure is the result
+                yield pd.DataFrame({"reply": [None], "error": [f"{type(exc).__name__}: {exc}"]})
+
+    raw = spark.range(1).mapInPandas(call, "reply string, error string")
+    return raw.select(F.from_json("reply", schema).alias("stats"), "error")

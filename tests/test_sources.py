@@ -134,3 +134,14 @@ def test_monthly_table_replaces_only_named_months(spark, tmp_path):
     out = {r.k: r.month for r in table.read().collect()}
     assert out == {"a": "2024-09", "b": "2024-11", "c": "2024-11"}
     assert table.locate(spark.createDataFrame([("b",)], "k string"), "k").first().month == "2024-11"
+
+
+def test_newest_file_reads_metadata_only(spark, tmp_path):
+    import os
+
+    for i, name in enumerate(["a.json", "b.json", "c.txt"]):
+        path = tmp_path / name
+        path.write_text("{}")
+        os.utime(path, (1000 + i, 1000 + i))
+    newest = raw_json.newest_file(spark, str(tmp_path)).first()
+    assert newest.path.endswith("b.json")
