@@ -223,3 +223,23 @@ def read_workbook_files(spark, folder: str) -> DataFrame:
         .filter(F.lower(F.col("path")).rlike(r"\.xlsx?$"))
         .select("path", "content")
     )
+
+
+def sheets_from_pages(pages: DataFrame, timeout: float = 60.0, transport: Transport = http_get) -> tuple[DataFrame, DataFrame]:
+    """Index pages to decoded sheets: discover links, download each workbook once, decode it.
+
+    Returns ``(sheets, failures)``: sheets as ``(path, row_idx, cells, fetched_at)``
+    with the workbook URL as path, and one row per URL that could not be
+    downloaded or decoded, with the error.
+    """
+    links = workbook_links(pages.select("page_id", "url", "html"))
+    fetched_at = pages.agg(F.max("fetched_at").alias("fetched_at"))
+    fetched = fetch_urls(links.select("url").distinct(), timeout, transport)
+    decoded = decode_workbooks(fetched.filter(F.col("error").isNull()).select(F.col("url").alias("path"), "content"))
+    failures = fetched.filter(F.col("error").isNotNull()).select("url", "error").unionByName(
+        decoded.filter(F.col("error").isNotNull()).select(F.col("path").alias("url"), "error")
+    )
+    sheets = decoded.filter(F.col("error").isNull()).crossJoin(F.broadcast(fetched_at)).select(
+        "path", "row_idx", "cells", "fetched_at"
+    )
+    return sheets, failures

@@ -35,11 +35,25 @@ def _warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, warehouse_dir(spark))
 
 
-def export_batch_load(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> DataFrame:
-    """The daily export run; returns the stored export fact snapshot."""
+def export_batch_load(
+    spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF, transport: workbooks.Transport | None = None
+) -> DataFrame:
+    """The daily export run; returns the stored export fact snapshot.
+
+    By default the run reads the already decoded sheets of the folder.  With a
+    ``transport`` it downloads the workbooks linked from the index pages and
+    decodes them itself; URLs that fail are skipped and written to a report.
+    """
     wh = _warehouse(spark)
     pages = spark.read.parquet(f"{folder.rstrip('/')}/export_pages.parquet")
-    fact = wh.replace_snapshot("export_fact", export_fact(spark, folder, as_of), as_of)
+    if transport is None:
+        rows = export_fact(spark, folder, as_of)
+    else:
+        sheets, failures = workbooks.sheets_from_pages(pages, transport=transport)
+        sheets = sheets.checkpoint(eager=True)
+        wh.replace_snapshot("reports/workbook_failures", failures, as_of)
+        rows = ex.parse_export_rows(sheets, as_of)
+    fact = wh.replace_snapshot("export_fact", rows, as_of)
     stamp = parse_as_of(as_of).strftime("%Y%m%d_%H%M%S")
     run_together(
         lambda: wh.overwrite("reports/workbook_links", workbooks.workbook_links(pages)),

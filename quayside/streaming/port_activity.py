@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators import events as ev
+from quayside.session import shared_dir
 from quayside.sources.monthly import MONTH, MonthlyTable
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.sources import delivered_pages
@@ -80,6 +81,7 @@ class PortActivity:
         self.updates_path = store.path(f"{prefix}/updates")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        shared_dir(batch.sparkSession)  # checkpoints below need a reliable folder
         normalized = ev.normalize_feed(batch).filter(ev.passes_row_checks())
         incoming = ev.latest_delivery(normalized.select(*STATE.fieldNames())).checkpoint(eager=True)
         if incoming.isEmpty():
