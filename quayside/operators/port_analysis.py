@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,17 +139,11 @@ def _rank_countries(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # The input is one row per country (per run date), a set bounded by the
     # number of countries, so ranking it in one partition per run date is cheap.
     order = F.row_number().over(
-        _window(by).orderBy(F.col("TotalTradeHours").desc_nulls_last(), F.col("Country").asc())
+        Window.partitionBy(*by).orderBy(F.col("TotalTradeHours").desc_nulls_last(), F.col("Country").asc())
     )
     return summary.withColumn("TradeVolumeRank", order.cast(T.LongType()))
 
 
-def _window(by: Sequence[str]):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*by) if by else Window.partitionBy()
-
-
 def country_trade_summary(events: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Per port country in the period: ports, visits, vessels, trade hours, mean stay and rank."""
     period = country_visit_rows(events).filter(trailing_window(F.col("StartTime"), as_of, days))
