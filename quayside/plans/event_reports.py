@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import parse_as_of
-from quayside.operators import port_analysis, reports, scoring
+from quayside.operators import approximate, port_analysis, reports, scoring, signals
 from quayside.operators.sequencing import number_within_group
 from quayside.plans import defaults as D
 from quayside.plans.concurrent import run_together
 from quayside.session import use_utc, warehouse_dir
-from quayside.sources import tables
+from quayside.sources import delimited, tables
 from quayside.sources.warehouse import Warehouse
 
 
@@ -192,11 +192,9 @@ def country_visit_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def port_summary_stats(spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF) -> DataFrame:
     """Valid-visit summary per port location; also written as one delimited file with a header."""
-    from quayside.sources.delimited import write_single_csv
-
     rows = reports.port_summary_stats(reports.valid_port_visits(_events(spark, folder)), as_of)
     target = _warehouse(spark).path("port_summary_stats.csv")
-    write_single_csv(rows, target)
+    delimited.write_single_csv(rows, target)
     return rows
 
 
@@ -264,19 +262,15 @@ def event_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_port_vessels(spark: SparkSession, folder: str) -> DataFrame:
-    from quayside.operators.approximate import approx_port_vessels as estimate
-
-    return estimate(_events(spark, folder))
+    """Approximate distinct vessels per port and month (mergeable HLL sketches)."""
+    return approximate.approx_port_vessels(_events(spark, folder))
 
 
 def approx_stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    from quayside.operators.approximate import approx_stay_quantiles as estimate
-
-    return estimate(_events(spark, folder))
+    """Approximate median and 90th percentile stay per port."""
+    return approximate.approx_stay_quantiles(_events(spark, folder))
 
 
 def port_visit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Ports and days whose visit count or mean stay departs from the port's usual pattern."""
-    from quayside.operators.signals import port_visit_anomalies as flag
-
-    return flag(_events(spark, folder))
+    return signals.port_visit_anomalies(_events(spark, folder))

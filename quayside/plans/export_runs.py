@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.columns import parse_as_of
 from quayside.operators import exports as ex
-from quayside.operators import workbooks
+from quayside.operators import signals, workbooks
 from quayside.plans import defaults as D
 from quayside.plans.concurrent import run_together
 from quayside.schemas import SHEET_ROWS
@@ -150,13 +150,9 @@ def workbook_link_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal forecast of the next four weeks' volume per category and market."""
-    from quayside.operators.signals import export_volume_forecast as forecast
-
-    return forecast(export_fact(spark, folder))
+    return signals.export_volume_forecast(export_fact(spark, folder))
 
 
 def export_growth_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Markets whose volume grew by a quarter or more on the previous year."""
-    from quayside.operators.signals import export_growth_alerts as alerts
-
-    return alerts(export_fact(spark, folder), ["Category", "Market"])
+    return signals.export_growth_alerts(export_fact(spark, folder), ["Category", "Market"])
