@@ -3,11 +3,14 @@
 These outputs come with no prescribed method, so the methods here are
 deliberately simple, explainable and fully distributed:
 
-* ``export_volume_forecast``: seasonal forecast per (category, market).  The
-  base for a week is the mean current-week volume reported for that week
-  number; it is scaled by the market's recent year-on-year ratio (current over
-  previous-year volume in its last ``trend_weeks`` reported weeks).  Forecasts
-  cover the ``horizon`` weeks after the category's latest reported week.
+* ``export_volume_forecast``: per (category, market), the market's level (mean
+  of all its reported volumes, this year's and the previous year's) times a
+  seasonal index for the week number.  The index is pooled over the
+  category's markets and shrunk towards 1 by the share of its week-to-week
+  spread that exceeds sampling noise, so seasonality moves the forecast only
+  as far as the history supports it.  An optional year-on-year trend over the
+  last ``trend_weeks`` weeks scales it further.  Forecasts cover the
+  ``horizon`` weeks after the category's latest reported week.
 * ``port_visit_anomalies``: per port and day, visit counts and mean stays are
   compared with the port's own robust baseline (median and median absolute
   deviation over its days, from mergeable quantile sketches); a day is flagged
@@ -28,45 +31,73 @@ from pyspark.sql import types as T
 WEEKS_PER_YEAR = 53
 
 
-def export_volume_forecast(exports: DataFrame, horizon: int = 4, trend_weeks: int = 8) -> DataFrame:
-    weekly = exports.groupBy("Category", "Market", "Week").agg(
-        F.avg(F.col("Current_Week_Volume").cast(T.DoubleType())).alias("base"),
-        F.sum("Current_Week_Volume").alias("cur"),
-        F.sum("Previous_Year_Volume").alias("prev"),
+def export_volume_forecast(exports: DataFrame, horizon: int = 4, trend_weeks: int = 0) -> DataFrame:
+    # Every row observes its week number twice: this year's and the previous year's volume.
+    observations = exports.select(
+        "Category", "Market", "Week", F.col("Current_Week_Volume").cast(T.DoubleType()).alias("v")
+    ).unionByName(
+        exports.select("Category", "Market", "Week", F.col("Previous_Year_Volume").cast(T.DoubleType()).alias("v"))
     )
-    # Recent trend: the market's last `trend_weeks` reported week numbers.  The
-    # window runs over one market's weeks (at most 53 rows), never over a large group.
-    recent = Window.partitionBy("Category", "Market").orderBy(F.col("Week").desc())
-    trend = (
-        weekly.withColumn("_r", F.row_number().over(recent))
-        .filter(F.col("_r") <= trend_weeks)
-        .groupBy("Category", "Market")
-        .agg(F.try_divide(F.sum("cur").cast(T.DoubleType()), F.sum("prev").cast(T.DoubleType())).alias("trend"))
+    level = observations.groupBy("Category", "Market").agg(F.avg("v").alias("level"))
+    ratios = observations.join(level, ["Category", "Market"]).filter(F.col("level") > 0).select(
+        "Category", "Week", (F.col("v") / F.col("level")).alias("r")
     )
-    last_week = exports.groupBy("Category").agg(F.max("Week").alias("last_week"))
-    steps = F.sequence(F.lit(1), F.lit(horizon))
-    targets = last_week.select(
-        "Category",
-        F.explode(steps).alias("step"),
-        "last_week",
+    # Pooled seasonal index per (category, week number) and the noise of each estimate.
+    weekly = ratios.groupBy("Category", "Week").agg(
+        F.avg("r").alias("raw"), F.coalesce(F.var_samp("r") / F.count("r"), F.lit(0.0)).alias("noise")
+    )
+    # Shrink towards 1 by how much of the spread between weeks is more than noise.
+    spread = weekly.groupBy("Category").agg(
+        F.var_samp("raw").alias("between"), F.avg("noise").alias("within")
     ).select(
+        "Category",
+        F.when(F.col("between") > 0, F.greatest(F.lit(0.0), 1 - F.col("within") / F.col("between")))
+        .otherwise(F.lit(0.0))
+        .alias("weight"),
+    )
+    season = weekly.join(spread, "Category").select(
+        "Category", "Week", (1 + F.col("weight") * (F.col("raw") - 1)).alias("season")
+    )
+    trend = _recent_trend(exports, trend_weeks)
+
+    last_week = exports.groupBy("Category").agg(F.max("Week").alias("last_week"))
+    targets = last_week.select("Category", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "last_week")
+    targets = targets.select(
         "Category",
         "step",
         ((F.col("last_week") + F.col("step") - 1) % WEEKS_PER_YEAR + 1).cast(T.IntegerType()).alias("Week"),
     )
-    markets = weekly.select("Category", "Market").distinct()
-    grid = markets.join(targets, "Category")
-    joined = grid.join(weekly.select("Category", "Market", "Week", "base"), ["Category", "Market", "Week"], "left")
-    joined = joined.join(trend, ["Category", "Market"], "left")
+    grid = level.join(targets, "Category").join(season, ["Category", "Week"], "left")
+    grid = grid.join(trend, ["Category", "Market"], "left")
+    index = F.coalesce(F.col("season"), F.lit(1.0))
     factor = F.coalesce(F.col("trend"), F.lit(1.0))
-    return joined.select(
+    return grid.select(
         "Category",
         "Market",
         "step",
         "Week",
-        F.col("base").alias("seasonal_base"),
+        F.col("level").alias("market_level"),
+        index.alias("seasonal_index"),
         factor.alias("trend_factor"),
-        (F.col("base") * factor).alias("forecast_volume"),
+        (F.col("level") * index * factor).alias("forecast_volume"),
+    )
+
+
+def _recent_trend(exports: DataFrame, trend_weeks: int) -> DataFrame:
+    """Year-on-year ratio over each market's last ``trend_weeks`` reported weeks (none when 0)."""
+    schema = "Category string, Market string, trend double"
+    if trend_weeks <= 0:
+        return exports.sparkSession.createDataFrame([], schema)
+    weekly = exports.groupBy("Category", "Market", "Week").agg(
+        F.sum("Current_Week_Volume").alias("cur"), F.sum("Previous_Year_Volume").alias("prev")
+    )
+    # One market's weeks are at most 53 rows, so this window never holds a large group.
+    recent = Window.partitionBy("Category", "Market").orderBy(F.col("Week").desc())
+    return (
+        weekly.withColumn("_r", F.row_number().over(recent))
+        .filter(F.col("_r") <= trend_weeks)
+        .groupBy("Category", "Market")
+        .agg(F.try_divide(F.sum("cur").cast(T.DoubleType()), F.sum("prev").cast(T.DoubleType())).alias("trend"))
     )
 
 
