@@ -23,11 +23,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -41,8 +39,17 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    # Floats sort by a rounded form so that last-digit differences do not reorder rows.
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    if isinstance(x, tuple):
+        return str(tuple(_sortable(y) for y in x))
+    return str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, _sortable(x)) for x in row)
 
 
 def spark_rows(df) -> list[tuple]:
