@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.sources.warehouse import move_over
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -65,10 +67,10 @@ def write_single_file(df: DataFrame, path: str, fmt: str = "csv", quote_all: boo
     else:
         df.coalesce(1).write.mode("overwrite").json(staging.toString())
     parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
-    if fs.exists(target):
-        fs.delete(target, True)
-    fs.rename(parts[0], target)
-    fs.delete(staging, True)
+    if not fs.exists(target.getParent()):
+        fs.mkdirs(target.getParent())
+    move_over(spark, parts[0].toString(), target.toString())
+    fs.delete(staging, True)  # the staging folder was made above, in this run
 
 
 def write_single_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:

@@ -31,6 +31,19 @@ def snapshot_key(as_of: str | dt.datetime) -> str:
     return parse_as_of(as_of).astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file onto ``target``, replacing what is there (an overwriting rename)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
+    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = overwrite
+    context.rename(src, dst, options)
+
+
 class Warehouse:
     """A folder of named tables."""
 
@@ -39,6 +52,10 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     # -- file system helpers -------------------------------------------------
+    def move_over(self, source: str, target: str) -> None:
+        """Rename ``source`` to ``target``, replacing an existing file in one step."""
+        move_over(self.spark, source, target)
+
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -114,11 +131,6 @@ class Warehouse:
         writer.parquet(target)
         return self.read_version(table, rows.schema, number)
 
-    def drop_version(self, table: str, number: int) -> None:
-        """Delete one version folder (callers only drop versions they wrote themselves)."""
-        fs, hpath = self._fs_path(f"{self.path(table)}/{VERSION_PREFIX}{number:06d}")
-        fs.delete(hpath, True)
-
     def read_version(self, table: str, schema: T.StructType, number: int | None = None) -> DataFrame:
         if number is None:
             known = self.versions(table)
