@@ -148,7 +148,22 @@ def event_batch_load(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> Da
     batch = batch.checkpoint(eager=True)
     rejected = ev.with_row_reasons(normalized).filter(F.size("reasons") > 0)
     valid = reports.valid_port_visits(_valid_visit_columns(processed))
-    run_together(
+
+    def merge() -> DataFrame:
+        # ``batch`` holds one row per EventId (a grouped latest-delivery selection).
+        persistent = spark.conf.get("spark.quayside.eventFact", None)
+        if persistent:
+            table = MonthlyTable(spark, persistent, EVENT_FACT, "StartTime")
+            if not table.exists():
+                table.write_all(_fact(spark, folder))
+            stamp = as_of_literal(as_of)
+            merge_into_monthly_fact(table, batch.withColumn("_processed", stamp).withColumn("_created", stamp))
+            return table.read().select(*FACT_COLUMNS)
+        merged = ev.upsert_events(_fact(spark, folder), batch, as_of, check_keys=False)
+        return wh.commit_version("event_fact", merged).select(*FACT_COLUMNS)
+
+    # The run's reports do not depend on the merge: submit them alongside it.
+    *_, fact = run_together(
         lambda: wh.replace_snapshot("reports/null_profile", quality.null_profile(processed), as_of),
         lambda: wh.replace_snapshot("reports/quality_counts", quality.quality_counts(processed), as_of),
         lambda: wh.replace_snapshot("quarantine/events", rejected, as_of),
@@ -158,27 +173,20 @@ def event_batch_load(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> Da
         lambda: delimited.write_single_csv(
             quality.processing_report(processed, as_of), wh.path("reports/processing_report.csv")
         ),
+        merge,
+        max_parallel=6,
     )
 
-    persistent = spark.conf.get("spark.quayside.eventFact", None)
-    if persistent:
-        table = MonthlyTable(spark, persistent, EVENT_FACT, "StartTime")
-        if not table.exists():
-            table.write_all(_fact(spark, folder))
-        stamp = as_of_literal(as_of)
-        merge_into_monthly_fact(table, batch.withColumn("_processed", stamp).withColumn("_created", stamp))
-        fact = table.read().select(*FACT_COLUMNS)
-    else:
-        merged = ev.upsert_events(_fact(spark, folder), batch, as_of)
-        fact = wh.commit_version("event_fact", merged).select(*FACT_COLUMNS)
+    def ports_and_scores() -> None:
+        ports = wh.replace_snapshot("port_visit_analysis", port_analysis.port_visit_analysis(fact, as_of), as_of)
+        wh.replace_snapshot("investment_insights", scoring.investment_insights(ports, as_of), as_of)
 
-    ports = wh.replace_snapshot("port_visit_analysis", port_analysis.port_visit_analysis(fact, as_of), as_of)
     run_together(
+        ports_and_scores,
         lambda: wh.replace_snapshot(
             "vessel_activity_summary", port_analysis.vessel_activity_summary(fact, as_of), as_of
         ),
         lambda: wh.replace_snapshot("country_trade_summary", port_analysis.country_trade_summary(fact, as_of), as_of),
-        lambda: wh.replace_snapshot("investment_insights", scoring.investment_insights(ports, as_of), as_of),
     )
     return fact
 
