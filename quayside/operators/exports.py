@@ -52,15 +52,19 @@ def file_metadata(path: Column) -> tuple[Column, Column]:
 
 
 def measure(cells: Column, index: int) -> Column:
-    """A plain decimal number rounded half up to cents; anything else is 0."""
+    """A plain decimal number rounded half up to cents; anything else is 0.
+
+    A number too large for decimal(18,2) becomes NULL (flagged by the export
+    constraint check) instead of failing the whole job.
+    """
     text = F.get(cells, index)
-    value = F.round(text.try_cast(T.DecimalType(38, 10)), 2)
-    return F.when(text.rlike(PLAIN_DECIMAL), F.coalesce(value, F.lit(0))).otherwise(F.lit(0)).cast(MONEY)
+    value = F.round(text.try_cast(T.DecimalType(38, 10)), 2).try_cast(MONEY)
+    return F.when(text.rlike(PLAIN_DECIMAL), value).otherwise(F.lit(0).cast(MONEY))
 
 
 def growth_percent(current: Column, previous: Column) -> Column:
     """(current - previous) / previous x 100, half-even to cents; NULL when previous is 0."""
-    return F.bround(F.try_divide((current - previous) * F.lit(100), previous), 2).cast(MONEY)
+    return F.bround(F.try_divide((current - previous) * F.lit(100), previous), 2).try_cast(MONEY)
 
 
 def parse_export_rows(sheets: DataFrame, as_of) -> DataFrame:

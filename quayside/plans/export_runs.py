@@ -7,10 +7,12 @@ dashboard measures computed from its export fact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.columns import parse_as_of
 from quayside.operators import exports as ex
 from quayside.operators import signals, workbooks
+from quayside.operators.constraints import EXPORT_FACT_SPEC, constraint_reasons
 from quayside.plans import defaults as D
 from quayside.plans.concurrent import run_together
 from quayside.schemas import SHEET_ROWS
@@ -53,7 +55,11 @@ def export_batch_load(
         sheets = sheets.checkpoint(eager=True)
         wh.replace_snapshot("reports/workbook_failures", failures, as_of)
         rows = ex.parse_export_rows(sheets, as_of)
-    fact = wh.replace_snapshot("export_fact", rows, as_of)
+    # Rows the fact's columns cannot hold (a measure beyond decimal(18,2), an
+    # over-long market name) are quarantined with their reasons.
+    checked = constraint_reasons(rows, EXPORT_FACT_SPEC).checkpoint(eager=True)
+    wh.replace_snapshot("quarantine/export_fact", checked.filter(F.size("reasons") > 0), as_of)
+    fact = wh.replace_snapshot("export_fact", checked.filter(F.size("reasons") == 0).drop("reasons"), as_of)
     stamp = parse_as_of(as_of).strftime("%Y%m%d_%H%M%S")
     run_together(
         lambda: wh.overwrite("reports/workbook_links", workbooks.workbook_links(pages)),

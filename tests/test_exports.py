@@ -81,3 +81,24 @@ def test_price_alert_threshold(spark):
     rows = [["TOTALT"], ["A", "0", "12.00", "0", "10.00"], ["B", "0", "12.01", "0", "10.00"]]
     df = ex.parse_export_rows(sheet(spark, "raw/ukestat-laks-og-orret-uke-02.xlsx", rows), AS_OF)
     assert [r.Market for r in ex.price_alerts(df).collect()] == ["B"]
+
+
+def test_oversized_numbers_are_quarantined_not_fatal(spark):
+    from quayside.operators.constraints import EXPORT_FACT_SPEC, constraint_reasons
+
+    rows = [["TOTALT"], ["A", "12345678901234567890.5", "1"], ["B", "1", "1"], ["C" * 101, "1", "1"]]
+    df = ex.parse_export_rows(sheet(spark, "raw/ukestat-laks-og-orret-uke-02.xlsx", rows), AS_OF)
+    out = {r.Market[:3]: r.reasons for r in constraint_reasons(df, EXPORT_FACT_SPEC).collect()}
+    assert out["A"] == ["null:Current_Week_Volume"]
+    assert out["B"] == []
+    assert out["CCC"] == ["too_long:Market"]
+
+
+def test_constraint_reasons_flag_repeated_keys_and_overflow(spark):
+    from quayside.operators.constraints import TableSpec, constraint_reasons
+
+    df = spark.createDataFrame([("k1", 1.5), ("k1", 2.0), ("k2", 1e20)], "k string, v double")
+    spec = TableSpec(required=["k"], decimals={"v": (18, 2)}, key=["k"])
+    out = sorted((r.k, r.v, tuple(r.reasons)) for r in constraint_reasons(df, spec).collect())
+    assert out == [("k1", 1.5, ("duplicate_key",)), ("k1", 2.0, ("duplicate_key",)),
+                   ("k2", 1e20, ("decimal_overflow:v",))]
