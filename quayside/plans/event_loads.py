@@ -115,7 +115,7 @@ def event_upsert(spark: SparkSession, folder: str) -> DataFrame:
     newest = batch.agg(F.unix_micros(F.max("delivered_at"))).first()[0]
     as_of = dt.datetime.fromtimestamp(newest / 1_000_000, tz=dt.timezone.utc)
     merged = ev.upsert_events(_fact(spark, folder), batch.drop(*ev.DELIVERY_COLUMNS), as_of)
-    return _warehouse(spark).commit_version("event_fact", merged).select(*FACT_COLUMNS)
+    return _warehouse(spark).commit_version("event_fact", merged, sort_by=["StartTime"]).select(*FACT_COLUMNS)
 
 
 def _valid_visit_columns(processed: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def event_batch_load(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> Da
             merge_into_monthly_fact(table, batch.withColumn("_processed", stamp).withColumn("_created", stamp))
             return table.read().select(*FACT_COLUMNS)
         merged = ev.upsert_events(_fact(spark, folder), batch, as_of, check_keys=False)
-        return wh.commit_version("event_fact", merged).select(*FACT_COLUMNS)
+        return wh.commit_version("event_fact", merged, sort_by=["StartTime"]).select(*FACT_COLUMNS)
 
     # The run's reports do not depend on the merge: submit them alongside it.
     *_, fact = run_together(
@@ -196,7 +196,7 @@ def event_batch_load_lite(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF)
     wh = _warehouse(spark)
     batch = ev.latest_delivery(checked_batch(_feed(spark, folder), wh, as_of), earliest=True)
     merged = ev.insert_new_events(_fact(spark, folder), batch, as_of, LITE_COLUMNS)
-    fact = wh.commit_version("event_fact_lite", merged).select(*FACT_COLUMNS)
+    fact = wh.commit_version("event_fact_lite", merged, sort_by=["StartTime"]).select(*FACT_COLUMNS)
     ports = wh.replace_snapshot("port_visit_analysis", port_analysis.port_visit_analysis(fact, as_of), as_of)
     wh.replace_snapshot("investment_insights_lite", scoring.investment_insights(ports, as_of, lite=True), as_of)
     return fact

@@ -120,11 +120,19 @@ class Warehouse:
                 found.append(int(name[len(VERSION_PREFIX):]))
         return sorted(found)
 
-    def commit_version(self, table: str, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write a complete new version; it becomes visible only once fully written."""
+    def commit_version(
+        self, table: str, rows: DataFrame, partition_by: list[str] | None = None, sort_by: list[str] | None = None
+    ) -> DataFrame:
+        """Write a complete new version; it becomes visible only once fully written.
+
+        ``sort_by`` orders rows inside each file so Parquet statistics can skip
+        row groups for range predicates on those columns.
+        """
         known = self.versions(table)
         number = (known[-1] + 1) if known else 1
         target = f"{self.path(table)}/{VERSION_PREFIX}{number:06d}"
+        if sort_by:
+            rows = rows.sortWithinPartitions(*sort_by)
         writer = rows.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

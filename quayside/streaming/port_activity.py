@@ -84,8 +84,6 @@ class PortActivity:
         shared_dir(batch.sparkSession)  # checkpoints below need a reliable folder
         normalized = ev.normalize_feed(batch).filter(ev.passes_row_checks())
         incoming = ev.latest_delivery(normalized.select(*STATE.fieldNames())).checkpoint(eager=True)
-        if incoming.isEmpty():
-            return
         keys = incoming.select("EventId")
         located = [r[0] for r in self.state.locate(keys, "EventId").select(MONTH).distinct().collect()]
         stored = self.state.read_months(located).join(keys, "EventId", "left_semi")
@@ -105,9 +103,10 @@ class PortActivity:
         untouched = self.state.read_months(months).join(changed.select("EventId"), "EventId", "left_anti")
         self.state.replace_months(untouched.unionByName(changed).checkpoint(eager=True), months)
 
-        touched = _day_keys(replaced).unionByName(_day_keys(changed)).distinct().checkpoint(eager=True)
+        # Both are cheap to recompute from the stored winners and the state files.
+        touched = _day_keys(replaced).unionByName(_day_keys(changed)).distinct()
         day_months = self._months(touched, "visit_date")
-        refreshed = day_rows(_touched_state(self.state.read_months(day_months), touched)).checkpoint(eager=True)
+        refreshed = day_rows(_touched_state(self.state.read_months(day_months), touched))
         kept = self.days_table.read_months(day_months).join(touched, ["PortId", "visit_date"], "left_anti")
         self.days_table.replace_months(kept.unionByName(refreshed).checkpoint(eager=True), day_months)
         refreshed.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.updates_path)
