@@ -3,6 +3,7 @@
 from quayside.functions.columns import (
     as_of_literal,
     count_distinct_with_null,
+    database_text,
     exact_mean,
     hours_between,
     mean_as_double,
@@ -17,6 +18,7 @@ from quayside.functions.columns import (
 __all__ = [
     "as_of_literal",
     "count_distinct_with_null",
+    "database_text",
     "exact_mean",
     "hours_between",
     "mean_as_double",

@@ -98,3 +98,12 @@ def pct_change_or_zero(current: Column, previous: Column, scale: int = 2) -> Col
 def strip_unicode(text: Column) -> Column:
     """Trim Unicode white space (tabs, no-break spaces ...) from both ends."""
     return F.regexp_replace(text, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+
+
+# The reporting database compares text ignoring case and trailing spaces but not accents.
+DATABASE_COLLATION = "UNICODE_CI_RTRIM"
+
+
+def database_text(text: Column) -> Column:
+    """Text compared the way the reporting database compares it (case and trailing spaces ignored)."""
+    return F.collate(text, DATABASE_COLLATION)

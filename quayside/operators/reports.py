@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from quayside.functions.columns import (
     as_of_literal,
     count_distinct_with_null,
+    database_text,
     hours_between,
     mean_as_double,
     parse_as_of,
@@ -50,7 +51,17 @@ def data_overview(events: DataFrame) -> DataFrame:
     )
 
 
-def port_visit_stats(events: DataFrame) -> DataFrame:
+def _names(events: DataFrame, database_collation: bool, *columns: str) -> DataFrame:
+    """Optionally compare the given text columns as the reporting database does."""
+    if not database_collation:
+        return events
+    return events.select(*[database_text(F.col(c)).alias(c) if c in columns else F.col(c) for c in events.columns])
+
+
+def port_visit_stats(events: DataFrame, database_collation: bool = False) -> DataFrame:
+    """Per (PortName, PortId); with ``database_collation`` names differing only in case or
+    trailing spaces form one group, as in the reporting database."""
+    events = _names(events, database_collation, "PortName", "PortId")
     return (
         events.groupBy("PortName", "PortId")
         .agg(
@@ -239,7 +250,8 @@ def date_dimension(events: DataFrame) -> DataFrame:
     )
 
 
-def busiest_port_names(events: DataFrame, k: int = 10) -> DataFrame:
+def busiest_port_names(events: DataFrame, k: int = 10, database_collation: bool = False) -> DataFrame:
+    events = _names(events, database_collation, "PortName")
     per_name = events.groupBy("PortName").agg(
         F.count(F.lit(1)).alias("VisitCount"),
         F.count_distinct("VesselId").alias("UniqueVessels"),

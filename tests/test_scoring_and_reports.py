@@ -96,3 +96,14 @@ def test_trailing_window_includes_both_ends(spark):
                                "VesselId string, StartTime timestamp, DurationHours decimal(18,2)")
     out = port_analysis.port_visit_analysis(df, AS_OF, 30).first()
     assert out.PortVisitCount == 2
+
+
+def test_database_collation_merges_case_and_trailing_space_variants(spark):
+    df = spark.createDataFrame(
+        [("Port", "p1", "v1", Decimal("1.00")), ("PORT ", "p1", "v2", Decimal("3.00")), ("Pórt", "p1", "v3", None)],
+        "PortName string, PortId string, VesselId string, DurationHours decimal(18,2)",
+    )
+    exact = reports.port_visit_stats(df).collect()
+    merged = reports.port_visit_stats(df, database_collation=True).collect()
+    assert len(exact) == 3
+    assert sorted(r.VisitCount for r in merged) == [1, 2]  # accents still differ
