@@ -39,6 +39,27 @@ def trailing_window(ts: Column, as_of: str | dt.datetime, days: int) -> Column:
     return ts.between(F.lit(start).cast(T.TimestampType()), F.lit(end).cast(T.TimestampType()))
 
 
+def in_period(df, ts: str, start: dt.datetime | None, end: dt.datetime | None, end_inclusive: bool = True):
+    """Rows with ``start <= ts <= end`` (either bound optional).
+
+    On a month-partitioned table (a ``month`` column of 'yyyy-MM' values) the
+    same bounds also select the month folders, so whole months are skipped
+    without opening their files.
+    """
+    col = F.col(ts)
+    if start is not None:
+        df = df.filter(col >= F.lit(start).cast(T.TimestampType()))
+    if end is not None:
+        bound = F.lit(end).cast(T.TimestampType())
+        df = df.filter(col <= bound if end_inclusive else col < bound)
+    if "month" in df.columns:
+        if start is not None:
+            df = df.filter(F.col("month") >= F.lit(start.astimezone(UTC).strftime("%Y-%m")))
+        if end is not None:
+            df = df.filter(F.col("month") <= F.lit(end.astimezone(UTC).strftime("%Y-%m")))
+    return df
+
+
 def strict_utc_timestamp(text: Column) -> Column:
     """Parse only yyyy-MM-ddTHH:mm:ssZ as a UTC instant; anything else is NULL."""
     return F.when(

@@ -23,9 +23,9 @@ from pyspark.sql import types as T
 from quayside.functions.columns import (
     as_of_literal,
     exact_mean,
+    in_period,
     parse_as_of,
     round_half_up,
-    trailing_window,
 )
 from quayside.schemas import HOURS
 
@@ -42,6 +42,12 @@ def _period_columns(as_of, days: int) -> list[Column]:
     ]
 
 
+def _period(events: DataFrame, as_of, days: int) -> DataFrame:
+    """Rows with as_of - days <= StartTime <= as_of (and only the months they fall in)."""
+    end = parse_as_of(as_of)
+    return in_period(events, "StartTime", end - dt.timedelta(days=days), end)
+
+
 def port_visit_rows(events: DataFrame) -> DataFrame:
     """Port visits that count towards port analysis: a port id and a positive duration."""
     return events.filter(
@@ -63,7 +69,7 @@ def _port_measures() -> list[Column]:
 
 def port_visit_analysis(events: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Per port: visits, mean stay (rounded), trade hours and distinct vessels in the period."""
-    period = port_visit_rows(events).filter(trailing_window(F.col("StartTime"), as_of, days))
+    period = _period(port_visit_rows(events), as_of, days)
     return period.groupBy("PortId").agg(*_port_measures()).select(
         "PortId",
         "PortName",
@@ -89,7 +95,7 @@ def most_frequent_port(visits: DataFrame) -> DataFrame:
 
 def vessel_activity_summary(events: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Per vessel in the period: visits, ports, mean stay, fishing events, hours and favourite port."""
-    period = events.filter(trailing_window(F.col("StartTime"), as_of, days))
+    period = _period(events, as_of, days)
     is_visit = F.col("EventType") == PORT_VISIT
     visit_hours = F.when(is_visit, F.col("DurationHours"))
     summary = period.groupBy("VesselId").agg(
@@ -146,7 +152,7 @@ def _rank_countries(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def country_trade_summary(events: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Per port country in the period: ports, visits, vessels, trade hours, mean stay and rank."""
-    period = country_visit_rows(events).filter(trailing_window(F.col("StartTime"), as_of, days))
+    period = _period(country_visit_rows(events), as_of, days)
     summary = period.groupBy(F.col("PortCountry").alias("Country")).agg(*_country_measures())
     return _rank_countries(summary).select(
         "Country",
@@ -174,7 +180,7 @@ def tag_run_dates(rows: DataFrame, as_ofs: Sequence, days: int, ts: str = "Start
     span = F.expr(f"INTERVAL {int(days)} DAYS")
     candidates = F.array(*[F.lit(e).cast(T.TimestampType()) for e in ends])
     t = F.col(ts)
-    bounded = rows.filter(t.between(F.lit(lower).cast(T.TimestampType()), F.lit(ends[-1]).cast(T.TimestampType())))
+    bounded = in_period(rows, ts, lower, ends[-1])
     tagged = bounded.withColumn("run_dates", F.filter(candidates, lambda a: (t >= a - span) & (t <= a)))
     return tagged.filter(F.size("run_dates") > 0)
 

@@ -19,6 +19,7 @@ from quayside.functions.columns import (
     count_distinct_with_null,
     database_text,
     hours_between,
+    in_period,
     mean_as_double,
     parse_as_of,
 )
@@ -211,14 +212,15 @@ def sliced_event_kpis(events: DataFrame, by: list[str], **slicers) -> DataFrame:
     return event_slicers(events, **slicers).groupBy(*by).agg(*event_measures())
 
 
-def _since(as_of, days: int) -> Column:
-    return F.col("StartTime") >= F.lit(parse_as_of(as_of) - dt.timedelta(days=days)).cast(T.TimestampType())
+def _since(events: DataFrame, as_of, days: int) -> DataFrame:
+    """Rows with StartTime >= as_of - days, no upper bound (later rows are kept)."""
+    return in_period(events, "StartTime", parse_as_of(as_of) - dt.timedelta(days=days), None)
 
 
 def recent_event_detail(events: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Events since as_of - days (no upper bound) with date, hour and weekday, newest first."""
     return (
-        events.filter(_since(as_of, days))
+        _since(events, as_of, days)
         .select(
             "EventId",
             "EventType",
@@ -261,7 +263,7 @@ def busiest_port_names(events: DataFrame, k: int = 10, database_collation: bool
 
 
 def top_ports_recent(events: DataFrame, as_of, days: int = 7, k: int = 10) -> DataFrame:
-    return busiest_port_names(events.filter(_since(as_of, days)), k)
+    return busiest_port_names(_since(events, as_of, days), k)
 
 
 def top_ports(events: DataFrame, k: int = 10) -> DataFrame:

@@ -72,3 +72,17 @@ def test_trajectory_windows_never_hold_a_whole_vessel(spark, data_dir):
             assert "_bucket" in partition
         else:
             assert "_n#" in inputs
+
+
+def test_period_reports_skip_months_of_a_month_partitioned_fact(spark, events, tmp_path):
+    from quayside.schemas import EVENT_FACT
+    from quayside.sources.monthly import MonthlyTable
+
+    table = MonthlyTable(spark, str(tmp_path / "fact"), EVENT_FACT, "StartTime")
+    table.write_all(events)
+    stored = table.read()
+    text = formatted(port_analysis.port_visit_analysis(stored, AS_OF))
+    assert re.search(r"PartitionFilters: \[.*month.*\]", text)
+    flat = port_analysis.port_visit_analysis(events, AS_OF).collect()
+    assert sorted(port_analysis.port_visit_analysis(stored, AS_OF).collect()) == sorted(flat)
+    assert sorted(reports.top_ports_recent(stored, AS_OF).collect()) == sorted(reports.top_ports_recent(events, AS_OF).collect())
