@@ -1,7 +1,7 @@
 """Collects the DuckDB reference SQL of every job, keyed by job name.
 
-A constant ``<NAME>_SQL`` in one of the ``*_sql`` modules of this package is
-the reference for the job ``<name>``.  The SQL reads views named after the
+A constant ``<NAME>_SQL`` in one of the ``*_sql`` modules of this package states
+what the job ``<name>`` returns.  The SQL reads views named after the
 input tables (``event_fact``, ``event_feed``, ``sheet_rows``, ...).
 """
 
