@@ -54,10 +54,12 @@ def event_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_null_profile(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> DataFrame:
+    """NULL counts and shares of key fields for all events and for port visits."""
     return quality.null_profile(ev.processed_events(_feed(spark, folder), as_of))
 
 
 def event_quality_counts(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> DataFrame:
+    """Rows with a port, invalid durations and distinct events, vessels and ports."""
     return quality.quality_counts(ev.processed_events(_feed(spark, folder), as_of))
 
 

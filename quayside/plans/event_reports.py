@@ -62,6 +62,10 @@ def investment_insights_lite(
 def vessel_activity_summary(
     spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF, days: int = D.PERIOD_DAYS
 ) -> DataFrame:
+    """Per vessel over the period: visits, ports, mean stay, fishing events, hours, favourite port.
+
+    Replaces the as_of snapshot.
+    """
     rows = port_analysis.vessel_activity_summary(_events(spark, folder), as_of, days)
     return _warehouse(spark).replace_snapshot("vessel_activity_summary", rows, as_of)
 
@@ -69,6 +73,10 @@ def vessel_activity_summary(
 def country_trade_summary(
     spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF, days: int = D.PERIOD_DAYS
 ) -> DataFrame:
+    """Per port country over the period: ports, visits, vessels, trade hours, mean stay and rank.
+
+    Replaces the as_of snapshot.
+    """
     rows = port_analysis.country_trade_summary(_events(spark, folder), as_of, days)
     return _warehouse(spark).replace_snapshot("country_trade_summary", rows, as_of)
 
@@ -106,11 +114,13 @@ def port_analysis_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_investments(spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF) -> DataFrame:
+    """The ten best-scored HIGH-priority ports with country, trade hours and expected return."""
     ports, insights = _scored(spark, folder, as_of, D.PERIOD_DAYS, lite=False)
     return reports.top_investments(insights, ports)
 
 
 def priority_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ports whose priority changed between the previous and the current monthly snapshot."""
     previous, current = run_together(
         lambda: investment_insights(spark, folder, D.PREVIOUS_REPORT_AS_OF),
         lambda: investment_insights(spark, folder, D.REPORT_AS_OF),
@@ -119,11 +129,13 @@ def priority_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def port_investment_map(spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF) -> DataFrame:
+    """Each scored port's latest known position with its priority and expected return."""
     insights = investment_insights(spark, folder, as_of)
     return reports.port_investment_map(insights, _events(spark, folder), as_of)
 
 
 def top_vessels(spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF) -> DataFrame:
+    """The twenty vessels with most port visits in the 30-day vessel summary."""
     return reports.top_vessels(vessel_activity_summary(spark, folder, as_of))
 
 
@@ -131,62 +143,77 @@ def top_vessels(spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF) -> DataF
 
 
 def data_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: events, distinct vessels and ports, first and last start."""
     return reports.data_overview(_events(spark, folder))
 
 
 def port_visit_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per port name and id: events, distinct vessels, mean duration; busiest first."""
     return reports.port_visit_stats(_events(spark, folder))
 
 
 def vessel_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel: events, distinct ports, total duration; most active first."""
     return reports.vessel_stats(_events(spark, folder))
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC start date: events, active vessels and ports; newest first."""
     return reports.daily_trend(_events(spark, folder))
 
 
 def port_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per port name: mean, least, greatest and sample deviation of durations."""
     return reports.port_duration_stats(_events(spark, folder))
 
 
 def vessel_frequency_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessels per activity band of their event count."""
     return reports.vessel_frequency_bands(_events(spark, folder))
 
 
 def event_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard measures per event type and month (NULL counted as a distinct value)."""
     return reports.event_kpis(_events(spark, folder))
 
 
 def sliced_event_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard measures per port country under the default date and type slicers."""
     return reports.sliced_event_kpis(_events(spark, folder), ["PortCountry"], **D.EVENT_SLICE)
 
 
 def top_ports_recent(spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF) -> DataFrame:
+    """The ten busiest port names of the last seven days."""
     return reports.top_ports_recent(_events(spark, folder), as_of, D.RECENT_DAYS)
 
 
 def top_ports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest port names of all time."""
     return reports.top_ports(_events(spark, folder))
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar of every UTC date from the first to the last event start."""
     return reports.date_dimension(_events(spark, folder))
 
 
 def stay_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Port visits per six-hour duration bucket."""
     return reports.stay_histogram(_events(spark, folder))
 
 
 def activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Port visits and distinct vessels per one-degree cell."""
     return reports.activity_heatmap(_events(spark, folder))
 
 
 def data_freshness(spark: SparkSession, folder: str, as_of=D.FRESHNESS_AS_OF) -> DataFrame:
+    """Age in hours of the newest event start and the newest load."""
     return reports.data_freshness(_events(spark, folder), as_of)
 
 
 def country_visit_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per port country over valid visits: visits, ports, vessels, mean and total duration."""
     return reports.country_visit_stats(reports.valid_port_visits(_events(spark, folder)))
 
 
@@ -226,6 +253,7 @@ def vessel_trajectory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_event_detail(spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF) -> DataFrame:
+    """Dashboard table of recent events with date, hour and weekday; rewritten on each run."""
     rows = reports.recent_event_detail(_events(spark, folder), as_of, D.PERIOD_DAYS)
     return _warehouse(spark).overwrite("dashboard/recent_event_detail", rows).orderBy(
         F.col("StartTime").desc(), F.col("EventId").asc()
@@ -233,14 +261,17 @@ def recent_event_detail(spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF)
 
 
 def port_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard port table: events, vessels, mean duration, first and last start; rewritten on each run."""
     return _warehouse(spark).overwrite("dashboard/port_view", reports.port_view(_events(spark, folder)))
 
 
 def vessel_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard vessel table: events, ports, total duration, first and last activity; rewritten on each run."""
     return _warehouse(spark).overwrite("dashboard/vessel_view", reports.vessel_view(_events(spark, folder)))
 
 
 def daily_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard daily table: events, vessels, ports, mean duration; rewritten on each run."""
     rows = reports.daily_view(_events(spark, folder))
     return _warehouse(spark).overwrite("dashboard/daily_view", rows).orderBy(F.col("EventDate").desc())
 

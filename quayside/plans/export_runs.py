@@ -76,6 +76,7 @@ def export_batch_load(
 
 
 def export_insights(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> DataFrame:
+    """One-row export snapshot (totals, growth, prices, leaders, counts); replaces the as_of snapshot."""
     rows = ex.export_insights(export_fact(spark, folder, as_of), as_of)
     return _warehouse(spark).replace_snapshot("export_insights", rows, as_of)
 
@@ -89,54 +90,67 @@ def export_run_insights(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) ->
 
 
 def market_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market: volume, mean price, share and mean growth; replaces the whole table."""
     return _warehouse(spark).overwrite("market_summary", ex.market_summary(export_fact(spark, folder)))
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: volume, mean price and share; replaces the whole table."""
     return _warehouse(spark).overwrite("category_summary", ex.category_summary(export_fact(spark, folder)))
 
 
 def weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week number: volumes, mean prices and their changes; replaces the whole table."""
     return _warehouse(spark).overwrite("weekly_summary", ex.weekly_summary(export_fact(spark, folder)))
 
 
 def export_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard export measures per category and market."""
     return ex.export_kpis(export_fact(spark, folder), ["Category", "Market"])
 
 
 def category_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard export measures per category and week number."""
     return ex.export_kpis(export_fact(spark, folder), ["Category", "Week"])
 
 
 def ytd_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date volume and growth per category from the stored cumulative columns."""
     return ex.ytd_growth(export_fact(spark, folder))
 
 
 def market_share_in_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected markets' share of their category in the first half year."""
     return ex.market_share_in_context(export_fact(spark, folder), D.SHARE_WEEKS, D.SHARE_MARKET_FIRST_LETTERS)
 
 
 def sliced_export_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Export measures per category under the default dashboard slicers."""
     return ex.export_kpis(ex.export_slicers(export_fact(spark, folder), **D.EXPORT_SLICE), ["Category"])
 
 
 def top_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten markets with the largest current-week volume."""
     return ex.top_markets(export_fact(spark, folder))
 
 
 def top_market_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest market of each category."""
     return ex.top_market_by_group(export_fact(spark, folder), "Category")
 
 
 def export_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row quality report of the export fact."""
     return ex.export_quality(export_fact(spark, folder))
 
 
 def price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines whose price rose more than 20 percent on the previous year."""
     return ex.price_alerts(export_fact(spark, folder))
 
 
 def volume_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Category-market groups below 80 percent of the previous year's volume."""
     return ex.volume_drop_alerts(export_fact(spark, folder), ["Category", "Market"])
 
 
@@ -149,6 +163,7 @@ def export_csv_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_link_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook link on the downloaded index pages."""
     use_utc(spark)
     pages = spark.read.parquet(f"{folder.rstrip('/')}/export_pages.parquet")
     return workbooks.workbook_links(pages)

@@ -23,38 +23,47 @@ def _quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def failed_run_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """High-severity alert for each failed run of the export pipeline."""
     return mon.failed_run_alerts(_runs(spark, folder), D.EXPORT_PIPELINE)
 
 
 def low_record_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Medium-severity alert for each run with fewer than 1,000 records."""
     return mon.low_record_alerts(_runs(spark, folder))
 
 
 def slow_run_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Low-severity alert for each run longer than one hour."""
     return mon.slow_run_alerts(_runs(spark, folder))
 
 
 def hourly_run_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean export-pipeline run duration per hour of log time."""
     return mon.hourly_run_duration(_runs(spark, folder), D.EXPORT_PIPELINE)
 
 
 def error_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed runs per error message."""
     return mon.error_counts(_runs(spark, folder))
 
 
 def quality_score_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality records per score for the monitored source system."""
     return mon.quality_score_counts(_quality(spark, folder), D.QUALITY_SOURCE)
 
 
 def run_success_rate(spark: SparkSession, folder: str, as_of=D.MONITOR_AS_OF) -> DataFrame:
+    """Share of runs that succeeded in the 24 hours before the run time."""
     return mon.run_success_rate(_runs(spark, folder), as_of)
 
 
 def record_volume_trend(spark: SparkSession, folder: str, as_of=D.MONITOR_AS_OF) -> DataFrame:
+    """Records processed per day over the seven days before the run time."""
     return mon.record_volume_trend(_runs(spark, folder), as_of)
 
 
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most recently started runs."""
     return mon.recent_runs(_runs(spark, folder))
 
 

@@ -25,6 +25,7 @@ def _run_dirs(spark: SparkSession, name: str) -> tuple[Warehouse, str, str]:
 
 
 def streaming_run_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run alerts raised as run records arrive, each (alert, run) once."""
     store, table, checkpoint = _run_dirs(spark, "run_alerts")
     query = log_streams.stream_run_alerts(
         spark, f"{folder.rstrip('/')}/pipeline_runs.parquet", store, table, D.EXPORT_PIPELINE, checkpoint
@@ -34,6 +35,7 @@ def streaming_run_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts and mean score per source system and hour."""
     store, table, checkpoint = _run_dirs(spark, "quality_counts")
     query = log_streams.stream_quality_counts(spark, f"{folder.rstrip('/')}/quality_log.parquet", store, table, checkpoint)
     query.awaitTermination()
