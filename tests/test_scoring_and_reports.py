@@ -107,3 +107,28 @@ def test_database_collation_merges_case_and_trailing_space_variants(spark):
     merged = reports.port_visit_stats(df, database_collation=True).collect()
     assert len(exact) == 3
     assert sorted(r.VisitCount for r in merged) == [1, 2]  # accents still differ
+
+
+def test_most_frequent_port_rules(spark):
+    schema = "VesselId string, PortName string"
+    visits = spark.createDataFrame([
+        ("a", None), ("a", None), ("a", "X"),        # the NULL group wins on count
+        ("b", None), ("b", "Y"),                     # a tie goes to the named port
+        ("c", "Zed"), ("c", "Alpha"),                # a tie between names goes to the least
+    ], schema)
+    out = {r.VesselId: r.MostFrequentPort for r in port_analysis.most_frequent_port(visits).collect()}
+    assert out == {"a": None, "b": "Y", "c": "Alpha"}
+
+
+def test_vessel_summary_without_visits_has_no_port(spark):
+    schema = "VesselId string, VesselName string, VesselFlag string, VesselClass string, EventType string, " \
+             "PortId string, PortName string, StartTime timestamp, DurationHours decimal(18,2)"
+    t = dt.datetime(2024, 10, 20, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([
+        ("v", "B", "NOR", "x", "fishing", None, None, t, Decimal("2.00")),
+        ("v", "A", None, "y", "fishing", None, None, t, None),
+    ], schema)
+    row = port_analysis.vessel_activity_summary(df, AS_OF).first()
+    assert (row.VesselName, row.VesselFlag, row.TotalPortVisits, row.TotalFishingEvents) == ("B", "NOR", 0, 2)
+    assert row.MostFrequentPort is None and row.AvgPortStayHours is None
+    assert row.TotalActivityHours == Decimal("2.00")
