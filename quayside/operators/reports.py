@@ -22,6 +22,7 @@ from quayside.functions.columns import (
     in_period,
     mean_as_double,
     parse_as_of,
+    strip_unicode,
 )
 from quayside.schemas import HOURS
 
@@ -409,3 +410,24 @@ def preview_rows(df: DataFrame, order: list[Column], n: int = 10) -> DataFrame:
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of one column, NULL included, sorted (NULL first)."""
     return df.select(column).distinct().orderBy(F.col(column).asc_nulls_first())
+
+
+def port_name_variants(events: DataFrame) -> DataFrame:
+    """Per port id: the name variants in use and a canonical display name.
+
+    Variants are compared after collapsing inner white space and trimming; the
+    canonical name is the most used raw spelling of the most used variant
+    (ties: the least by code point).  Two grouped aggregations, both combined
+    on the map side, so a hub port costs no more than any other.
+    """
+    named = events.filter(F.col("PortId").isNotNull() & F.col("PortName").isNotNull())
+    spelled = named.groupBy("PortId", "PortName").agg(F.count(F.lit(1)).alias("n"))
+    tidy = F.regexp_replace(strip_unicode(F.col("PortName")), r"\p{IsWhite_Space}+", " ")
+    pick = F.struct((-F.col("n")).alias("neg_n"), F.col("PortName"))
+    return spelled.groupBy("PortId").agg(
+        F.min_by("PortName", pick).alias("canonical_name"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.count_distinct(F.lower(tidy)).alias("variants_ignoring_case_and_spaces"),
+        F.sum("n").alias("named_events"),
+        F.sort_array(F.collect_list("PortName")).alias("names"),
+    )

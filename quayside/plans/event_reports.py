@@ -305,3 +305,8 @@ def approx_stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def port_visit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Ports and days whose visit count or mean stay departs from the port's usual pattern."""
     return signals.port_visit_anomalies(_events(spark, folder))
+
+
+def port_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per port id: spellings of its name in use and the canonical display name."""
+    return reports.port_name_variants(_events(spark, folder))

@@ -132,3 +132,17 @@ def test_vessel_summary_without_visits_has_no_port(spark):
     assert (row.VesselName, row.VesselFlag, row.TotalPortVisits, row.TotalFishingEvents) == ("B", "NOR", 0, 2)
     assert row.MostFrequentPort is None and row.AvgPortStayHours is None
     assert row.TotalActivityHours == Decimal("2.00")
+
+
+def test_port_name_variants_match_brute_force(spark, data_dir):
+    events = tables.event_fact(spark, f"{data_dir}/odd")
+    got = {r.PortId: r for r in reports.port_name_variants(events).collect()}
+    rows = events.filter("PortId IS NOT NULL AND PortName IS NOT NULL").select("PortId", "PortName").toPandas()
+    for port, group in rows.groupby("PortId"):
+        counts = group["PortName"].value_counts()
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+        tidy = {" ".join(n.split()).lower() for n in counts.index}
+        r = got[port]
+        assert (r.canonical_name, r.spellings, r.named_events) == (best, len(counts), len(group))
+        assert r.variants_ignoring_case_and_spaces == len(tidy)
+        assert r.names == sorted(counts.index)
