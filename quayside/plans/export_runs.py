@@ -175,5 +175,12 @@ def export_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_growth_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Markets whose volume grew by a quarter or more on the previous year."""
-    return signals.export_growth_alerts(export_fact(spark, folder), ["Category", "Market"])
+    """Markets, and whole categories, whose volume grew by a quarter or more on the previous year."""
+    fact = export_fact(spark, folder)
+    markets = signals.export_growth_alerts(fact, ["Category", "Market"]).withColumn("level", F.lit("market"))
+    categories = (
+        signals.export_growth_alerts(fact, ["Category"])
+        .withColumn("Market", F.lit(None).cast("string"))
+        .withColumn("level", F.lit("category"))
+    )
+    return markets.unionByName(categories).select("level", *markets.columns[:-1])

@@ -45,15 +45,18 @@ def test_stay_quantiles_are_observed_values_near_exact_ranks(spark, data_dir):
 
 
 def test_growth_alerts_match_brute_force(spark, data_dir):
+    from quayside.plans.export_runs import export_growth_alerts
+
     fact = export_fact(spark, f"{data_dir}/sf0.01")
-    got = {(r.Category, r.Market) for r in signals.export_growth_alerts(fact, ["Category", "Market"]).collect()}
+    got = {(r.level, r.Category, r.Market) for r in export_growth_alerts(spark, f"{data_dir}/sf0.01").collect()}
     rows = fact.select("Category", "Market", "Current_Week_Volume", "Previous_Year_Volume").toPandas()
-    sums = rows.groupby(["Category", "Market"]).sum().reset_index()
     expected = set()
-    for r in sums.itertuples():
-        cur, prev = float(r.Current_Week_Volume), float(r.Previous_Year_Volume)
-        if prev > 0 and cur >= 10 and (cur - prev) / prev * 100 >= 25:
-            expected.add((r.Category, r.Market))
+    for level, keys in (("market", ["Category", "Market"]), ("category", ["Category"])):
+        sums = rows.groupby(keys)[["Current_Week_Volume", "Previous_Year_Volume"]].sum().reset_index()
+        for r in sums.itertuples():
+            cur, prev = float(r.Current_Week_Volume), float(r.Previous_Year_Volume)
+            if prev > 0 and cur >= 10 and (cur - prev) / prev * 100 >= 25:
+                expected.add((level, r.Category, getattr(r, "Market", None)))
     assert got == expected
 
 
