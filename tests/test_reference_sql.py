@@ -37,3 +37,16 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     con = duck_connection(path)
     problem = diff(find_job(name)(spark, path), con, SQL[name])
     assert problem is None, problem
+
+
+TIME_SENSITIVE = ["daily_trend", "event_kpis", "date_dimension", "recent_event_detail", "hourly_run_duration",
+                  "record_volume_trend", "port_analysis_backfill", "event_upsert"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_reference_sql_does_not_depend_on_the_sql_session_zone(spark, data_dir, name):
+    path = f"{data_dir}/sf0.001"
+    con = duck_connection(path)
+    con.execute("SET TimeZone = 'America/New_York'")
+    problem = diff(find_job(name)(spark, path), con, SQL[name])
+    assert problem is None, problem
