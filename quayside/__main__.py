@@ -30,8 +30,27 @@ def find_job(name: str):
     raise SystemExit(f"unknown job: {name}")
 
 
+def job_names() -> list[str]:
+    """Every public job of the plan modules."""
+    import inspect
+
+    names = set()
+    for module_name in JOB_MODULES:
+        module = importlib.import_module(module_name)
+        for name, value in vars(module).items():
+            if inspect.isfunction(value) and value.__module__ == module_name and not name.startswith("_"):
+                params = list(inspect.signature(value).parameters)
+                if params[:2] == ["spark", "folder"]:
+                    names.add(name)
+    return sorted(names)
+
+
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m quayside")
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["--list"]:
+        print("\n".join(job_names()))
+        return 0
+    parser = argparse.ArgumentParser(prog="python -m quayside", epilog="python -m quayside --list shows the jobs")
     parser.add_argument("job")
     parser.add_argument("folder")
     parser.add_argument("--master", default=None, help="e.g. local[8]; omit under spark-submit")
