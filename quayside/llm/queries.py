@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, fingerprints, language_id, mixing, quality, secret_scan, url_filter
+from quayside.llm import bpe, fingerprints, language_id, language_model, mixing, quality, secret_scan, substring_dedup, url_filter
 from quayside.sources.tables import read_table
 
 
@@ -42,6 +42,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_quality(docs, quality.fit_quality(docs, read_table(spark, folder, "labels")))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out from learning."""
+    return language_model.score_texts(_documents(spark, folder), remainder("doc_id", 7) == 2)
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that no earlier document has in a passage of 50 words."""
+    return substring_dedup.remove_repeated_passages(_documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's address."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"))
