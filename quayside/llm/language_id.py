@@ -11,15 +11,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.texts import hash_sample, map_batches, slices
+from quayside.session import ship_package
 
 PROFILE = 400
 LABELLED_ROWS = 20_000
 UNKNOWN = "und"
+LEAST_SCORE = 0.2  # texts further from every profile are in none of the languages
 BLOCK_CHARS = 1 << 20
 _LETTERS = np.frompyfunc(lambda c: chr(c).isalpha(), 1, 1)
 
@@ -112,3 +115,18 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
             )
 
     return map_batches(docs.select("doc_id", "text"), identify, "doc_id long, lang_pred string, score double")
+
+
+def keep_known_languages(docs: DataFrame, profiles: Profiles, least: float = LEAST_SCORE) -> DataFrame:
+    """``docs`` in one of the learnt languages, with that language in ``lang``; other columns unchanged.
+
+    Texts that are null, have no letter or resemble no profile are dropped.
+    """
+    ship_package(docs.sparkSession)
+
+    @F.pandas_udf("string")
+    def language(texts):
+        found = [profiles.identify(text or "") for text in texts]
+        return pd.Series([name if score >= least and name != UNKNOWN else None for name, score in found], dtype=object)
+
+    return docs.withColumn("lang", language("text")).where("lang is not null").select(docs.columns)

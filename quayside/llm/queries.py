@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, fingerprints, language_id, language_model, mixing, quality, secret_scan, substring_dedup, url_filter
+from quayside.llm import bpe, fingerprints, jaccard_join, language_id, language_model, mixing, quality, secret_scan, substring_dedup, url_filter
 from quayside.sources.tables import read_table
 
 
@@ -85,6 +85,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return jaccard_join.group_alike(_documents(spark, folder))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
     mixed = mixing.mix_sources(_documents(spark, folder))
