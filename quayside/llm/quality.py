@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.boosting import Trees, fit
-from quayside.llm.texts import WordHashes, hash_sample, map_batches, slices, window_hashes
+from quayside.llm.texts import hash_sample, map_batches, slices, window_hashes, word_hashes
 
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
@@ -29,18 +29,20 @@ _DIGITS = bytes(range(0x30, 0x3A))
 _MARKS = b"!?=+_~^@{}[]\\/"
 
 
-def text_statistics(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+def text_statistics(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Counts (columns as in ``COUNTS``) and features (as in ``FEATURES``) of UTF-8 texts."""
     counts, shares = np.zeros((len(texts), len(COUNTS)), np.int64), np.zeros((len(texts), len(FEATURES)))
+    hashes, numbers = word_hashes(texts)
+    ends = np.cumsum(numbers)
     for row, text in enumerate(texts):
-        words = text.split()
-        if not words:
+        words = hashes[ends[row] - numbers[row] : ends[row]]
+        if not len(words):
             counts[row, 2] = len(text) - len(text.translate(None, _SYMBOLS))
             continue
         lines = [line for line in text.split(b"\n") if line.strip()]
         without = lambda marks: len(text) - len(text.translate(None, marks))
         chars = len(text.translate(None, _INSIDE + _SPACE))
-        counts[row] = len(words), chars, without(_SYMBOLS), len(lines) - len(set(lines)), repeated_words(hashes.of(words))
+        counts[row] = len(words), chars, without(_SYMBOLS), len(lines) - len(set(lines)), repeated_words(words)
         shares[row] = (
             np.log1p(len(words)), chars / len(words), counts[row, 2] / chars, counts[row, 3] / len(lines), counts[row, 4] / len(words),
             without(_CAPITALS) / chars, without(_DIGITS) / chars, without(_MARKS) / chars,
@@ -68,9 +70,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS)
     rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for part, texts in slices(batches):
-            features = pa.array(text_statistics(texts, hashes)[1].tolist(), pa.list_(pa.float64()))
+            features = pa.array(text_statistics(texts)[1].tolist(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), features], ["doc_id", "quality", "features"])
 
     table = map_batches(rows, measure, "doc_id long, quality int, features array<double>").toPandas().sort_values("doc_id", kind="stable")
@@ -85,9 +86,8 @@ def judge_quality(docs: DataFrame, trees: Trees) -> DataFrame:
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for part, texts in slices(batches):
-            counts, features = text_statistics(texts, hashes)
+            counts, features = text_statistics(texts)
             failed = (counts[:, 0] < LEAST_WORDS) | (counts[:, 4] > MOST_REPEATED * counts[:, 0])
             quality = trees.probability(features)
             columns = [*counts.T, failed, quality, ~failed & (quality >= LEAST_QUALITY)]

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.texts import WordHashes, map_batches, mixed, slices, store, window_hashes
+from quayside.llm.texts import map_batches, mixed, slices, store, window_hashes, word_hashes
 
 WINDOW = 50
-ANCHOR = 8
+ANCHOR = 16
 _OTHER_STEP = 0xD6E8FEB86659FD93
 
 
@@ -64,12 +64,11 @@ def index_blocks(docs: DataFrame) -> DataFrame:
     """(row, place, first, last, anchor, content) of every block of every document, in words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for part, texts in slices(batches):
-            words = [text.split() for text in texts]
-            ends = np.cumsum([len(w) for w in words])
-            document, first, last, anchor, content = blocks_of(hashes.of([w for own in words for w in own]), ends)
-            offset = (ends - [len(w) for w in words])[document]
+            words, numbers = word_hashes(texts)
+            ends = np.cumsum(numbers)
+            document, first, last, anchor, content = blocks_of(words, ends)
+            offset = (ends - numbers)[document]
             columns = [part.column(0).take(pa.array(document)), part.column(1).take(pa.array(document))]
             columns += [pa.array((x - offset).astype(np.int32)) for x in (first, last)] + [pa.array(x.view(np.int64)) for x in (anchor, content)]
             yield pa.RecordBatch.from_arrays(columns, ["row", "place", "first", "last", "anchor", "content"])
@@ -93,10 +92,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     ends = factors.where("not copied").groupBy("row", "place").agg(F.collect_list(span).alias("spans"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for part, texts in slices(batches):
             for row, place, spans, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(3).to_pylist(), texts):
-                words = hashes.of(text.split())
+                words = word_hashes([text])[0]
                 starts = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans])
                 one, two = (window_hashes(words, WINDOW, *step)[starts].view(np.int64) for step in ((), (_OTHER_STEP,)))
                 same = len(starts)

@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,17 +59,32 @@ def _values(texts: pa.Array, first: int, last: int) -> list[bytes]:
     return [text or b"" for text in texts.slice(first, last - first).to_pylist()]
 
 
-class WordHashes(dict):
-    """64-bit hashes of words (bytes), kept for words seen before; the memory is bounded."""
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of several texts, one after another, and the number of words of each text.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    All bytes are hashed together: with prefix sums of a polynomial, a word's
+    hash is the difference of two of them, moved to the same power.
+    """
+    data = b"\n".join([*texts, b""])
+    codes = np.frombuffer(data, np.uint8)
+    space = _IS_SPACE[codes]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1 if len(space) else np.empty(0, np.int64)
+    if len(space) and not space[0]:
+        edges = np.r_[0, edges]
+    edges = edges[: len(edges) // 2 * 2]
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    numbers = np.diff(np.searchsorted(starts, offsets))
+    parts, at = [], 0
+    while at < len(starts):  # about SLICE_BYTES at a time, whole words
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, side="right")))
+        low, high = int(starts[at]), int(ends[to - 1])
+        powers, inverses = _powers(high - low)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[codes[low:high]] * powers[: high - low], out=sums[1:])
+        parts.append((sums[ends[at:to] - low] - sums[starts[at:to] - low]) * inverses[starts[at:to] - low])
+        at = to
+    return mixed(np.concatenate(parts)) if parts else np.empty(0, np.uint64), numbers
 
 
 _STEP = 0x9E3779B97F4A7C15
@@ -96,6 +110,17 @@ def window_hashes(items: np.ndarray, width: int, step: int = _STEP) -> np.ndarra
     return mixed(out)
 
 
+_TABLES: list[np.ndarray] = []
+
+
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the byte polynomial's base and of its inverse, kept for later calls."""
+    if not _TABLES or len(_TABLES[0]) < count:
+        size = max(count, SLICE_BYTES + 4096)
+        _TABLES[:] = [np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)]) for base in (_BASE, pow(_BASE, -1, 1 << 64))]
+    return _TABLES[0], _TABLES[1]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -103,6 +128,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+_BASE = 0xC2B2AE3D27D4EB4F
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
+_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
+
 def hash_sample(rows: DataFrame, limit: int, key: str) -> DataFrame:
     """About ``limit`` rows, chosen by a hash of ``key``: the same rows on every run; all if there are fewer."""
     count = rows.count()
