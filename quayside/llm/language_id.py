@@ -96,7 +96,7 @@ def fit_profiles(labelled: DataFrame, size: int = PROFILE, limit: int = LABELLED
 
     counted = map_batches(rows.select("text", "lang"), count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
-    top = counted.withColumn("place", place).where(F.col("place") < size).select("lang", "gram", "place").toPandas()
+    top = counted.withColumn("place", place).where(F.col("place") < size).select("lang", "gram", "place").toArrow().to_pandas()
     languages = sorted(top["lang"].unique())
     grams = np.unique(top["gram"].to_numpy(np.int64))
     places = np.full((len(grams), len(languages)), size)

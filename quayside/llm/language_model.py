@@ -50,7 +50,7 @@ class Counts:
 def count_tokens(table: DataFrame, texts: int) -> Counts:
     """Sums over all counted words, and the most frequent of them."""
     total = table.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    top = table.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    top = table.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow().to_pandas()
     return Counts((total.n or 0) + texts, total.v + (texts > 0), texts, [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64))
 
 
@@ -96,7 +96,7 @@ def class_contexts(encoded: DataFrame, classes: np.ndarray) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
-    sums = map_batches(encoded.where("not held_out").select("units"), count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    sums = map_batches(encoded.where("not held_out").select("units"), count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     out = np.zeros(len(classes) * width)
     out[sums["cell"].to_numpy(np.int64)] = sums["n"]
     return out.reshape(len(classes), width)

@@ -74,7 +74,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS)
             features = pa.array(text_statistics(texts)[1].tolist(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), features], ["doc_id", "quality", "features"])
 
-    table = map_batches(rows, measure, "doc_id long, quality int, features array<double>").toPandas().sort_values("doc_id", kind="stable")
+    table = map_batches(rows, measure, "doc_id long, quality int, features array<double>").toArrow().to_pandas().sort_values("doc_id", kind="stable")
     features = np.array(table["features"].tolist(), float).reshape(-1, len(FEATURES))
     return fit(features, table["quality"].to_numpy(float), MONOTONE)
 

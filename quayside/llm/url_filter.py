@@ -54,7 +54,7 @@ def fit_urls(labelled: DataFrame, limit: int = LABELLED_ROWS) -> tuple[Trees, di
 
     ``labelled`` has url, host, path and verdict; about ``limit`` of its rows are used.
     """
-    table = hash_sample(labelled.select("url", "host", "path", "verdict"), limit, "url").toPandas().sort_values("url", kind="stable")
+    table = hash_sample(labelled.select("url", "host", "path", "verdict"), limit, "url").toArrow().to_pandas().sort_values("url", kind="stable")
     blocked = (table["verdict"] == "block").to_numpy(float)
     ends = table["host"].map(lambda host: ".".join(host.split(".")[-2:]))
     stats = pd.DataFrame({"end": ends, "blocked": blocked}).groupby("end")["blocked"].agg(["sum", "count"])
