@@ -22,21 +22,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected
-from quayside.llm.texts import WordHashes, map_batches, mixed, slices, store, window_hashes
+from quayside.llm.texts import map_batches, mixed, slices, store, window_hashes, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
 COMMON = 100_000  # most frequent shingles, which come last in the order; others are taken for rare
 PIVOTS = 256
 _COUNTED = 2_000_000
+MARKS = 1 << 24
 
 
-def shingles(text: bytes, hashes: WordHashes) -> np.ndarray:
-    """Sorted hashes of the distinct runs of 5 lower-case words; fewer words are one run; no words, none."""
-    words = hashes.of(text.lower().split())
-    if 0 < len(words) < SHINGLE:
-        return mixed(window_hashes(words, len(words)) + np.uint64(len(words)))
-    return np.unique(window_hashes(words, SHINGLE))
+def shingles(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """For each text the sorted hashes of its distinct runs of 5 lower-case words; fewer words are one run; no words, none."""
+    words, numbers = word_hashes([text.lower() for text in texts])
+    runs = window_hashes(words, SHINGLE)
+    end = 0
+    for number in numbers.tolist():
+        start, end = end, end + number
+        if 0 < number < SHINGLE:
+            yield mixed(window_hashes(words[start:end], number) + np.uint64(number))
+        else:
+            yield np.unique(runs[start : max(start, end - SHINGLE + 1)])
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -51,18 +57,18 @@ def common_shingles(docs: DataFrame, limit: int = COMMON) -> tuple[np.ndarray, n
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, parts, size = WordHashes(), [], 0
+        parts, size = [], 0
         for _, texts in slices(batches):
-            for text in texts:
-                parts.append(shingles(text, hashes))
-                size += len(parts[-1])
+            for own in shingles(texts):
+                parts.append(own)
+                size += len(own)
             if size > _COUNTED:
                 yield _repeated(parts)
                 parts, size = [], 0
         yield _repeated(parts)
 
     top = map_batches(docs.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(limit)
-    table = top.toPandas().sort_values(["n", "shingle"])
+    table = top.toArrow().to_pandas().sort_values(["n", "shingle"])
     values = table["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(values)
     return values[order], order
@@ -93,11 +99,10 @@ def shingle_nodes(docs: DataFrame) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen = WordHashes(), set()
+        seen = set()
         for part, texts in slices(batches):
             sizes, nodes, columns = [], [], []
-            for text in texts:
-                own = shingles(text, hashes)
+            for own in shingles(texts):
                 node = xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
                 sizes.append(len(own))
                 nodes.append(node)
@@ -109,6 +114,19 @@ def shingle_nodes(docs: DataFrame) -> DataFrame:
     return map_batches(_keyed(docs), measure, "row long, doc_id long, n_shingles long, node long, columns array<long>")
 
 
+def shared_columns(nodes: DataFrame) -> DataFrame:
+    """(shingle, place, n_shingles, node): the columns that several documents enter."""
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # in order of shingles; the first and last row may go on in the next batch
+            same = np.diff(batch.column(0).to_numpy()) == 0
+            yield batch.filter(pa.array(np.r_[True, same] | np.r_[same, True]))
+
+    entries = nodes.select(F.posexplode("columns").alias("place", "shingle"), F.col("n_shingles").cast("int").alias("n_shingles"), "node")
+    dealt = entries.select("shingle", "place", "n_shingles", "node").repartition("shingle").sortWithinPartitions("shingle")
+    return map_batches(dealt, shared, "shingle long, place int, n_shingles int, node long")
+
+
 def column_pairs(entries: DataFrame, skip: int = 0, pivots: int = 1) -> DataFrame:
     """Pairs (a, b) in the same column whose overlap can suffice, of which one is a pivot.
 
@@ -120,11 +138,8 @@ def column_pairs(entries: DataFrame, skip: int = 0, pivots: int = 1) -> DataFram
         current = last = None
         count, held = 0, []
         for batch in batches:
-            shingle = batch.column(0).to_numpy()
-            alone = np.zeros(len(shingle), bool)
-            alone[1:-1] = (shingle[1:-1] != shingle[:-2]) & (shingle[1:-1] != shingle[2:])
             a, b = [], []
-            for value, outside, place, size, node, component in zip(*(c.to_pylist() for c in batch.filter(pa.array(~alone)).columns)):
+            for value, outside, place, size, node, component in zip(*(c.to_pylist() for c in batch.columns)):
                 if value != current:
                     current, last, count, held = value, None, 0, []
                 if node == last:
@@ -146,18 +161,33 @@ def column_pairs(entries: DataFrame, skip: int = 0, pivots: int = 1) -> DataFram
     return map_batches(ordered, pair, "a long, b long").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full overlap is at least 80 percent of their union."""
-    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    chosen = nodes.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node")
+def node_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, shingles): the whole sets of the ``wanted`` nodes.
+
+    A table of ``MARKS`` bits tells tasks which rows can be among them, so that only
+    their sets are shuffled and no texts.
+    """
+    chosen = store(nodes.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node"), "chosen")
+    mark = F.pmod("row", F.lit(MARKS))
+    table = chosen.groupBy((mark / 32).cast("int").alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(row, {MARKS}) % 32 as int))")).alias("bits")).toArrow().to_pandas()
+    bits = np.zeros(MARKS // 32, np.uint32)
+    bits[table["at"]] = table["bits"]
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for part, texts in slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([shingles(t, hashes).tobytes() for t in texts], pa.binary())], ["node", "shingles"])
+        for batch in batches:
+            at = batch.column(0).to_numpy() % MARKS
+            marked = batch.filter(pa.array((sent.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 > 0))
+            for part, texts in slices(iter([marked])):
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([own.tobytes() for own in shingles(texts)], pa.binary())], ["row", "shingles"])
+
+    sets = map_batches(_keyed(docs).select("row", "text"), collect, "row long, shingles binary")
+    return store(sets.join(chosen, "row").dropDuplicates(["row"]).select("node", "shingles"), "shingle-sets")
 
-    texts = _keyed(docs).join(chosen, "row").dropDuplicates(["row"]).select("node", "text")
-    sets = store(map_batches(texts, collect, "node long, shingles binary"), "shingle-sets")
+
+def alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose full overlap is at least 80 percent of their union."""
+    sets = node_sets(docs, nodes, pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct())
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,15 +205,13 @@ def alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
 def find_groups(docs: DataFrame) -> DataFrame:
     """(row, doc_id, n_shingles, group): the component of every row's set; null without words."""
     nodes = store(shingle_nodes(docs), "nodes")
-    entries = nodes.select(F.posexplode("columns").alias("place", "shingle"), "n_shingles", "node")
+    entries = store(shared_columns(nodes), "columns")
     first = entries.withColumns({"outside": F.lit(False), "component": F.col("node")})
     links = alike(docs, nodes, store(column_pairs(first), "pairs"))
     groups = connected(links)
 
     # What is left: columns with several components, of which all but the first node's are compared with all others.
-    shared = entries.groupBy("shingle").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y").select("shingle")
-    placed = entries.join(shared, "shingle").join(groups, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
-    placed = store(placed, "columns")
+    placed = entries.join(groups, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
     centre = placed.groupBy("shingle").agg(F.min_by("component", F.struct("place", "n_shingles", "node")).alias("centre"), F.min("component").alias("x"), F.max("component").alias("y"))
     open_ = store(placed.join(centre.where("x != y"), "shingle").withColumn("outside", F.col("component") != F.col("centre")).drop("centre", "x", "y"), "open")
     most = open_.where("outside").groupBy("shingle").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
