@@ -162,7 +162,7 @@ def column_pairs(entries: DataFrame, skip: int = 0, pivots: int = 1) -> DataFram
 
 
 def node_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, shingles): the whole sets of the ``wanted`` nodes.
+    """(node, shingles, size, part): the whole sets of the ``wanted`` nodes, and the quarter with the least hashes.
 
     A table of ``MARKS`` bits tells tasks which rows can be among them, so that only
     their sets are shuffled and no texts.
@@ -179,10 +179,14 @@ def node_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame
             at = batch.column(0).to_numpy() % MARKS
             marked = batch.filter(pa.array((sent.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 > 0))
             for part, texts in slices(iter([marked])):
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([own.tobytes() for own in shingles(texts)], pa.binary())], ["row", "shingles"])
+                own = list(shingles(texts))
+                sets = [[s.tobytes() for s in own], [s[s < np.uint64(1 << 62)].tobytes() for s in own]]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(s) for s in own], pa.int64()), *(pa.array(x, pa.binary()) for x in sets)], ["row", "size", "shingles", "part"]
+                )
 
-    sets = map_batches(_keyed(docs).select("row", "text"), collect, "row long, shingles binary")
-    return store(sets.join(chosen, "row").dropDuplicates(["row"]).select("node", "shingles"), "shingle-sets")
+    sets = map_batches(_keyed(docs).select("row", "text"), collect, "row long, size long, shingles binary, part binary")
+    return store(sets.join(chosen, "row").dropDuplicates(["row"]).select("node", "size", "shingles", "part"), "shingle-sets")
 
 
 def alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -192,14 +196,18 @@ def alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             enough = []
-            for one, other in zip(batch.column(2), batch.column(3)):
+            for size, other_size, one, other in zip(*(batch.column(i).to_pylist() for i in (2, 3)), batch.column(4), batch.column(5)):
                 one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                enough.append(100 * common >= PERCENT * (len(one) + len(other) - common))
+                # Hashes outside the given parts can be common too, at most as many as the smaller set has.
+                common = len(np.intersect1d(one, other, assume_unique=True)) + min(size - len(one), other_size - len(other))
+                enough.append(100 * common >= PERCENT * (size + other_size - common))
             yield batch.filter(pa.array(enough, pa.bool_())).select([0, 1])
 
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").select("a", "b", "one", "other")
-    return store(map_batches(both, overlap, "a long, b long"), "alike")
+    for column, name in (("part", "likely"), ("shingles", "alike")):  # most pairs fail on a quarter of the hashes
+        one, other = (sets.select(F.col("node").alias(node), F.col("size").alias(f"size_{node}"), F.col(column).alias(f"set_{node}")) for node in "ab")
+        both = pairs.join(one, "a").join(other, "b").select("a", "b", "size_a", "size_b", "set_a", "set_b")
+        pairs = store(map_batches(both, overlap, "a long, b long"), name)
+    return pairs
 
 
 def find_groups(docs: DataFrame) -> DataFrame:
