@@ -19,7 +19,7 @@ from quayside.llm.texts import store
 
 MOST_COPIES = 2
 WORDS = r"[^\x20\x09-\x0D]+"
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 STEPS = 60
 
 
