@@ -58,7 +58,7 @@ def measure(cells: Column, index: int) -> Column:
     constraint check) instead of failing the whole job.
     """
     text = F.get(cells, index)
-    value = F.round(text.try_cast(T.DecimalType(38, 10)), 2).try_cast(MONEY)
+    value = F.round(text.try_cast(T.DecimalType(38, 18)), 2).try_cast(MONEY)
     return F.when(text.rlike(PLAIN_DECIMAL), value).otherwise(F.lit(0).cast(MONEY))
 
 

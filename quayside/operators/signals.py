@@ -10,14 +10,15 @@ deliberately simple, explainable and fully distributed:
   spread that exceeds sampling noise, so seasonality moves the forecast only
   as far as the history supports it.  An optional year-on-year trend over the
   last ``trend_weeks`` weeks scales it further.  Forecasts cover the
-  ``horizon`` weeks after the category's latest reported week.
+  ``horizon`` weeks after the category's latest sheet.
 * ``port_visit_anomalies``: per port and day, visit counts and mean stays are
   compared with the port's own robust baseline (median and median absolute
   deviation over its days, from mergeable quantile sketches); a day is flagged
-  when its robust z-score exceeds ``threshold``.
+  when its robust z-score exceeds ``threshold``.  The deviation has a floor, so
+  ports whose days are nearly all alike can be flagged too.
 * ``export_growth_alerts``: (category, market) groups whose summed volume grew
-  by at least ``min_growth_percent`` on the previous year, with at least
-  ``min_volume`` current volume so that tiny markets do not fire.
+  by at least ``min_growth_percent`` on the previous year, or that are new;
+  below ``min_volume`` the severity is low.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ def export_volume_forecast(exports: DataFrame, horizon: int = 4, trend_weeks: in
     )
     trend = _recent_trend(exports, trend_weeks)
 
-    last_week = exports.groupBy("Category").agg(F.max("Week").alias("last_week"))
+    # Week numbers carry no year: the latest sheet is the one with the newest path.
+    last_week = exports.groupBy("Category").agg(F.max_by("Week", "Source_Path").alias("last_week"))
     targets = last_week.select("Category", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "last_week")
     targets = targets.select(
         "Category",
@@ -112,7 +114,6 @@ def port_visit_anomalies(events: DataFrame, threshold: float = 3.5, accuracy: in
     medians = daily.groupBy("PortId").agg(
         F.percentile_approx("visits", 0.5, accuracy).alias("med_visits"),
         F.percentile_approx("mean_stay", 0.5, accuracy).alias("med_stay"),
-        F.count(F.lit(1)).alias("days"),
     )
     spread = (
         daily.join(medians, "PortId")
@@ -124,10 +125,13 @@ def port_visit_anomalies(events: DataFrame, threshold: float = 3.5, accuracy: in
     )
     # 1.4826 x MAD estimates the standard deviation for normally distributed data.
     scale = 1.4826
-    # Ports with fewer than a week of active days have no usable baseline.
-    scored = daily.join(medians, "PortId").join(spread, "PortId").filter(F.col("days") >= 7)
-    z_visits = F.try_divide(F.col("visits") - F.col("med_visits"), F.col("mad_visits") * scale)
-    z_stay = F.try_divide(F.col("mean_stay") - F.col("med_stay"), F.col("mad_stay") * scale)
+    scored = daily.join(medians, "PortId").join(spread, "PortId")
+    # Most days of a small port are alike, and a port can have few days: counts then
+    # spread by the square root of the median at least, stays by a quarter of it.
+    visits_spread = F.greatest(F.col("mad_visits") * scale, F.sqrt(F.greatest("med_visits", F.lit(1))))
+    stay_spread = F.greatest(F.col("mad_stay") * scale, F.col("med_stay") / 4)
+    z_visits = F.try_divide(F.col("visits") - F.col("med_visits"), visits_spread)
+    z_stay = F.try_divide(F.col("mean_stay") - F.col("med_stay"), stay_spread)
     flagged = scored.select(
         "PortId",
         "visit_date",
@@ -156,12 +160,11 @@ def export_growth_alerts(
     growth = F.try_divide(
         ((F.col("cur") - F.col("prev")) * F.lit(100)).cast(T.DoubleType()), F.col("prev").cast(T.DoubleType())
     )
-    fired = sums.filter(
-        (F.col("prev") > 0)
-        & (F.col("cur") >= F.lit(Decimal(str(min_volume))))
-        & (growth >= F.lit(min_growth_percent))
-    )
-    severity = F.when(growth >= 4 * min_growth_percent, F.lit("High")).when(
+    # Without a previous volume there is no percentage, but the volume is new.
+    new = (F.coalesce("prev", F.lit(0)) == 0) & (F.col("cur") > 0)
+    fired = sums.filter(new | (growth >= F.lit(min_growth_percent)))
+    small = F.col("cur") < F.lit(Decimal(str(min_volume)))
+    severity = F.when(small, F.lit("Low")).when(new, F.lit("Medium")).when(growth >= 4 * min_growth_percent, F.lit("High")).when(
         growth >= 2 * min_growth_percent, F.lit("Medium")
     ).otherwise(F.lit("Low"))
     return fired.select(

@@ -155,7 +155,7 @@ def first_sheet_rows(content: bytes, width: int = 11) -> list[tuple[int, list[st
     """Rows of the first worksheet of an .xlsx file as (0-based row index, cells).
 
     Shared strings, inline strings and numbers are returned as text; missing
-    cells are None.  Rows are padded or cut to ``width`` cells.
+    cells are None.  Rows have ``width`` cells at least, and more if the sheet does.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         names = set(book.namelist())
@@ -179,8 +179,8 @@ def first_sheet_rows(content: bytes, width: int = 11) -> list[tuple[int, list[st
             if not match:
                 continue
             col = _column_index(match.group(1))
-            if col >= width:
-                continue
+            if col >= len(cells):
+                cells.extend([None] * (col + 1 - len(cells)))
             kind = c.get("t")
             if kind == "inlineStr":
                 value = _text(c)

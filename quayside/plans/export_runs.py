@@ -55,11 +55,11 @@ def export_batch_load(
         sheets = sheets.checkpoint(eager=True)
         wh.replace_snapshot("reports/workbook_failures", failures, as_of)
         rows = ex.parse_export_rows(sheets, as_of)
-    # Rows the fact's columns cannot hold (a measure beyond decimal(18,2), an
-    # over-long market name) are quarantined with their reasons.
+    # Rows that a database with the declared column sizes would refuse (a measure
+    # beyond decimal(18,2), an over-long market name) are reported, and stay in the fact.
     checked = constraint_reasons(rows, EXPORT_FACT_SPEC).checkpoint(eager=True)
-    wh.replace_snapshot("quarantine/export_fact", checked.filter(F.size("reasons") > 0), as_of)
-    fact = wh.replace_snapshot("export_fact", checked.filter(F.size("reasons") == 0).drop("reasons"), as_of)
+    wh.replace_snapshot("reports/export_constraints", checked.filter(F.size("reasons") > 0), as_of)
+    fact = wh.replace_snapshot("export_fact", checked.drop("reasons"), as_of)
     stamp = parse_as_of(as_of).strftime("%Y%m%d_%H%M%S")
     run_together(
         lambda: wh.overwrite("reports/workbook_links", workbooks.workbook_links(pages)),

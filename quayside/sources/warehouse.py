@@ -128,8 +128,9 @@ class Warehouse:
         ``sort_by`` orders rows inside each file so Parquet statistics can skip
         row groups for range predicates on those columns.
         """
-        known = self.versions(table)
-        number = (known[-1] + 1) if known else 1
+        # Past every folder, also those of writes that never finished.
+        taken = [int(n[len(VERSION_PREFIX):]) for n in self.children(self.path(table)) if n.startswith(VERSION_PREFIX)]
+        number = max(taken, default=0) + 1
         target = f"{self.path(table)}/{VERSION_PREFIX}{number:06d}"
         if sort_by:
             rows = rows.sortWithinPartitions(*sort_by)

@@ -83,7 +83,7 @@ def test_price_alert_threshold(spark):
     assert [r.Market for r in ex.price_alerts(df).collect()] == ["B"]
 
 
-def test_oversized_numbers_are_quarantined_not_fatal(spark):
+def test_oversized_numbers_are_reported_not_fatal(spark):
     from quayside.operators.constraints import EXPORT_FACT_SPEC, constraint_reasons
 
     rows = [["TOTALT"], ["A", "12345678901234567890.5", "1"], ["B", "1", "1"], ["C" * 101, "1", "1"]]

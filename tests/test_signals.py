@@ -55,7 +55,7 @@ def test_growth_alerts_match_brute_force(spark, data_dir):
         sums = rows.groupby(keys)[["Current_Week_Volume", "Previous_Year_Volume"]].sum().reset_index()
         for r in sums.itertuples():
             cur, prev = float(r.Current_Week_Volume), float(r.Previous_Year_Volume)
-            if prev > 0 and cur >= 10 and (cur - prev) / prev * 100 >= 25:
+            if (prev == 0 and cur > 0) or (prev > 0 and (cur - prev) / prev * 100 >= 25):
                 expected.add((level, r.Category, getattr(r, "Market", None)))
     assert got == expected
 
@@ -75,18 +75,37 @@ def test_anomalies_match_brute_force(spark, data_dir):
 
     expected = set()
     for port, g in daily.groupby("PortId"):
-        if len(g) < 7:
-            continue
         for col in ("visits", "stay"):
             med = lower_median(g[col].tolist())
             mad = lower_median((g[col] - med).abs().tolist())
-            if mad == 0:
-                continue
-            z = (g[col] - med) / (mad * 1.4826)
+            z = (g[col] - med) / max(mad * 1.4826, math.sqrt(max(med, 1)) if col == "visits" else med / 4)
             expected |= {(port, day) for day, score in zip(g["day"], z) if abs(score) > 3.5}
     assert got == expected
 
 
+def test_a_quiet_port_with_one_busy_day_is_flagged(spark):
+    days = [1] * 20 + [50] + [1] * 3
+    rows = [("p", "port_visit", f"2024-03-{day:02d} 08:00:00", 5.0) for day, n in enumerate(days, 1) for _ in range(n)]
+    events = spark.createDataFrame(rows, "PortId string, EventType string, StartTime string, DurationHours double").withColumn(
+        "StartTime", F.to_timestamp("StartTime")
+    )
+    found = signals.port_visit_anomalies(events).collect()
+    assert [(r.visits, r.reason) for r in found] == [(50, "visits")]
+
+
+def test_growth_alerts_cover_small_and_new_markets(spark):
+    rows = spark.createDataFrame([("c", "small", 3.0, 1.0), ("c", "new", 30.0, 0.0), ("c", "flat", 30.0, 30.0)], "Category string, Market string, cur double, prev double")
+    exports = rows.select("Category", "Market", *(F.col(a).cast("decimal(18,2)").alias(b) for a, b in (("cur", "Current_Week_Volume"), ("prev", "Previous_Year_Volume"))))
+    assert {r.Market: r.severity for r in signals.export_growth_alerts(exports).collect()} == {"small": "Low", "new": "Medium"}
+
+
+def test_forecast_starts_after_the_latest_sheet(spark, data_dir):
+    fact = export_fact(spark, f"{data_dir}/sf0.01")
+    latest = {r.Category: r.week for r in fact.groupBy("Category").agg(F.max_by("Week", "Source_Path").alias("week")).collect()}
+    for r in signals.export_volume_forecast(fact, horizon=1).select("Category", "Week").distinct().collect():
+        assert r.Week == latest[r.Category] % signals.WEEKS_PER_YEAR + 1
+
+
 def test_forecast_beats_a_flat_guess_on_held_out_weeks(spark, data_dir):
     # Hold out each category's latest sheet (its newest fetch); forecast every week number
     # from the rest and score the weeks of the held-out sheets.

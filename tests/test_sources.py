@@ -117,7 +117,7 @@ def test_workbook_decoding_handles_gaps_and_string_kinds(spark):
     )
     rows = {(r.path, r.row_idx): r for r in workbooks.decode_workbooks(files).collect()}
     assert rows[("good.xlsx", 1)].cells[2:5] == ["TOTALT", "12.5", "x"]
-    assert len(rows[("good.xlsx", 1)].cells) == 11  # the cell in column M is outside the 11 kept
+    assert len(rows[("good.xlsx", 1)].cells) == 13 and rows[("good.xlsx", 1)].cells[12] == "9"
     assert rows[("good.xlsx", 4)].cells[0] == "Norge"
     assert rows[("bad.xls", None)].error is not None
 
