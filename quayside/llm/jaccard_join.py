@@ -14,6 +14,7 @@ column of thousands of near copies costs about one comparison for each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,11 @@ from quayside.llm.texts import map_batches, mixed, slices, store, window_hashes,
 
 SHINGLE = 5
 PERCENT = 80
-COMMON = 100_000  # most frequent shingles, which come last in the order; others are taken for rare
+COMMON = 500_000  # most frequent shingles, which come last in the order; others are taken for rare
 PIVOTS = 256
 _COUNTED = 2_000_000
 MARKS = 1 << 24
+QUARTER = np.uint64(1 << 62)
 
 
 def shingles(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -45,6 +47,11 @@ def shingles(texts: list[bytes]) -> Iterator[np.ndarray]:
             yield np.unique(runs[start : max(start, end - SHINGLE + 1)])
 
 
+def _node(own: np.ndarray) -> int:
+    """The hash that stands for a whole set."""
+    return xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
 
@@ -54,6 +61,7 @@ def common_shingles(docs: DataFrame, limit: int = COMMON) -> tuple[np.ndarray, n
 
     Each task reports the shingles that several of its documents share.  The
     counts only set the order of shingles; any order finds the same links.
+    At most ``limit`` are returned: those above the least count that so many reach.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,11 +75,13 @@ def common_shingles(docs: DataFrame, limit: int = COMMON) -> tuple[np.ndarray, n
                 parts, size = [], 0
         yield _repeated(parts)
 
-    top = map_batches(docs.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(limit)
-    table = top.toArrow().to_pandas().sort_values(["n", "shingle"])
+    counts = store(map_batches(docs.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")), "shingle-counts")
+    reached = counts.groupBy("n").agg(F.count("*").alias("shingles")).toArrow().to_pandas().sort_values("n", ascending=False)
+    kept = reached["n"][reached["shingles"].cumsum() <= limit]
+    table = counts.where(F.col("n") >= int(kept.min() if len(kept) else 1 << 62)).toArrow().to_pandas().sort_values(["n", "shingle"])
     values = table["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(values)
-    return values[order], order
+    return values[order], order.astype(np.int32)
 
 
 def _repeated(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -103,7 +113,7 @@ def shingle_nodes(docs: DataFrame) -> DataFrame:
         for part, texts in slices(batches):
             sizes, nodes, columns = [], [], []
             for own in shingles(texts):
-                node = xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
+                node = _node(own) if len(own) else None
                 sizes.append(len(own))
                 nodes.append(node)
                 columns.append(rarest(own, common.value).view(np.int64) if node is not None and node not in seen else ())
@@ -161,15 +171,16 @@ def column_pairs(entries: DataFrame, skip: int = 0, pivots: int = 1) -> DataFram
     return map_batches(ordered, pair, "a long, b long").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def node_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, shingles, size, part): the whole sets of the ``wanted`` nodes, and the quarter with the least hashes.
+def node_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, whole: bool) -> DataFrame:
+    """(node, size, part): for the ``wanted`` nodes the size of the set and its hashes.
+
+    Unless ``whole`` is set, ``part`` has only the least quarter of them, cut to 32 bits.
 
     A table of ``MARKS`` bits tells tasks which rows can be among them, so that only
-    their sets are shuffled and no texts.
+    parts of their sets are shuffled and no texts.
     """
-    chosen = store(nodes.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node"), "chosen")
-    mark = F.pmod("row", F.lit(MARKS))
-    table = chosen.groupBy((mark / 32).cast("int").alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(row, {MARKS}) % 32 as int))")).alias("bits")).toArrow().to_pandas()
+    chosen = nodes.groupBy("node").agg(F.min("row").alias("row")).join(wanted, "node").select(F.pmod("row", F.lit(MARKS)).cast("int").alias("mark"))
+    table = chosen.groupBy((F.col("mark") / 32).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, mark % 32)")).alias("bits")).toArrow().to_pandas()
     bits = np.zeros(MARKS // 32, np.uint32)
     bits[table["at"]] = table["bits"]
     sent = docs.sparkSession.sparkContext.broadcast(bits)
@@ -178,35 +189,36 @@ def node_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame
         for batch in batches:
             at = batch.column(0).to_numpy() % MARKS
             marked = batch.filter(pa.array((sent.value[at // 32] >> (at % 32).astype(np.uint32)) & 1 > 0))
-            for part, texts in slices(iter([marked])):
-                own = list(shingles(texts))
-                sets = [[s.tobytes() for s in own], [s[s < np.uint64(1 << 62)].tobytes() for s in own]]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in own], pa.int64()), *(pa.array(x, pa.binary()) for x in sets)], ["row", "size", "shingles", "part"]
-                )
+            for _, texts in slices(iter([marked])):
+                own = [s for s in shingles(texts) if len(s)]
+                parts = [(s if whole else s[s < QUARTER].astype(np.uint32)).tobytes() for s in own]
+                arrays = [pa.array([_node(s) for s in own], pa.int64()), pa.array([len(s) for s in own], pa.int64()), pa.array(parts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, ["node", "size", "part"])
 
-    sets = map_batches(_keyed(docs).select("row", "text"), collect, "row long, size long, shingles binary, part binary")
-    return store(sets.join(chosen, "row").dropDuplicates(["row"]).select("node", "size", "shingles", "part"), "shingle-sets")
+    sets = map_batches(_keyed(docs).select("row", "text"), collect, "node long, size long, part binary")
+    return sets.dropDuplicates(["node"])  # rows that share a mark with a wanted one can repeat its set
 
 
 def alike(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full overlap is at least 80 percent of their union."""
-    sets = node_sets(docs, nodes, pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct())
 
-    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def overlap(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             enough = []
             for size, other_size, one, other in zip(*(batch.column(i).to_pylist() for i in (2, 3)), batch.column(4), batch.column(5)):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                # Hashes outside the given parts can be common too, at most as many as the smaller set has.
+                one, other = (np.frombuffer(x.as_buffer(), kind) for x in (one, other))
+                # Hashes outside the given parts can be common too, at most as many as the smaller set has;
+                # short hashes can only agree more often.
                 common = len(np.intersect1d(one, other, assume_unique=True)) + min(size - len(one), other_size - len(other))
                 enough.append(100 * common >= PERCENT * (size + other_size - common))
             yield batch.filter(pa.array(enough, pa.bool_())).select([0, 1])
 
-    for column, name in (("part", "likely"), ("shingles", "alike")):  # most pairs fail on a quarter of the hashes
-        one, other = (sets.select(F.col("node").alias(node), F.col("size").alias(f"size_{node}"), F.col(column).alias(f"set_{node}")) for node in "ab")
-        both = pairs.join(one, "a").join(other, "b").select("a", "b", "size_a", "size_b", "set_a", "set_b")
-        pairs = store(map_batches(both, overlap, "a long, b long"), name)
+    for name, kind in (("likely", np.uint32), ("alike", np.uint64)):  # most pairs fail on a quarter of the hashes
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = node_sets(docs, nodes, wanted, kind == np.uint64)
+        one, other = (sets.select(F.col("node").alias(node), F.col("size").alias(f"size_{node}"), F.col("part").alias(f"part_{node}")) for node in "ab")
+        both = pairs.join(one, "a").join(other, "b").select("a", "b", "size_a", "size_b", "part_a", "part_b")
+        pairs = store(map_batches(both, partial(overlap, kind=kind), "a long, b long"), name)
     return pairs
 
 
