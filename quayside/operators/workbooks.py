@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.session import ship_package
+from quayside.session import shared_dir, ship_package
 
 WORKBOOK_SUFFIXES = (".xlsx", ".xls")
 
@@ -114,20 +114,24 @@ def http_get(url: str, timeout: float) -> bytes:
 
 
 def fetch_urls(urls: DataFrame, timeout: float = 60.0, transport: Transport = http_get) -> DataFrame:
-    """Download every URL of column ``url``; each row records the bytes or the error."""
+    """Download every URL of column ``url``; each row records the bytes or the error.
+
+    URLs are dealt over as many tasks as a shuffle has, and a task holds one file at a time.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for url in pdf["url"]:
                 try:
-                    rows.append((url, transport(url, timeout), None))
+                    row = (url, transport(url, timeout), None)
                 except Exception as exc:  # any failure skips only this file
-                    rows.append((url, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=FETCHED.fieldNames())
+                    row = (url, None, f"{type(exc).__name__}: {exc}")
+                yield pd.DataFrame([row], columns=FETCHED.fieldNames())
 
-    ship_package(urls.sparkSession)
-    return urls.select("url").mapInPandas(run, FETCHED)
+    spark = urls.sparkSession
+    ship_package(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return urls.select("url").repartition(tasks).mapInPandas(run, FETCHED)
 
 
 # -- decoding ---------------------------------------------------------------------------------
@@ -234,7 +238,8 @@ def sheets_from_pages(pages: DataFrame, timeout: float = 60.0, transport: Transp
     """
     links = workbook_links(pages.select("page_id", "url", "html"))
     fetched_at = pages.agg(F.max("fetched_at").alias("fetched_at"))
-    fetched = fetch_urls(links.select("url").distinct(), timeout, transport)
+    shared_dir(pages.sparkSession)  # the downloads are kept there, so each URL is requested once
+    fetched = fetch_urls(links.select("url").distinct(), timeout, transport).checkpoint(eager=True)
     decoded = decode_workbooks(fetched.filter(F.col("error").isNull()).select(F.col("url").alias("path"), "content"))
     failures = fetched.filter(F.col("error").isNotNull()).select("url", "error").unionByName(
         decoded.filter(F.col("error").isNotNull()).select(F.col("path").alias("url"), "error")

@@ -7,15 +7,17 @@ For each micro-batch of landed pages:
 1. each event's latest delivery in the batch is compared with its stored
    delivery, found by reading only the key and month columns; it wins when its
    (landing time, page, position) is greater;
-2. the months holding a winner's old or new row are rewritten in the state;
-3. the (port, day) keys touched by a winner, under its old and its new values,
-   are recomputed from the state, and only the months of those days are
-   rewritten in the day table; the updated day rows are also appended to an
-   updates log for downstream consumers.
-
-Replaying a batch after a restart changes nothing (its deliveries no longer
-win), so the checkpoint plus the stored tables give the same result as an
-uninterrupted run.
+2. the (port, day) keys touched by a winner, under its old and its new values,
+   are saved for the batch;
+3. the months holding a winner's old or new row are rewritten in the state;
+4. the saved keys are recomputed from the state, and only the months of those
+   days are rewritten in the day table; the updated day rows are also appended
+   to an updates log for downstream consumers.
+
+A batch that stopped between these steps is replayed after a restart.  Its
+deliveries may no longer win, but the keys saved before the state changed are
+recomputed, so the day table ends as after an uninterrupted run.  The updates
+log can then hold the same day rows twice.
 """
 
 from __future__ import annotations
@@ -55,6 +57,8 @@ DAYS = T.StructType(
     ]
 )
 
+DAY_KEYS = T.StructType(DAYS.fields[:2])
+
 
 def _day_keys(rows: DataFrame) -> DataFrame:
     visits = rows.filter((F.col("EventType") == "port_visit") & F.col("PortId").isNotNull())
@@ -79,6 +83,7 @@ class PortActivity:
         self.state = MonthlyTable(spark, store.path(f"{prefix}/events"), STATE, "StartTime")
         self.days_table = MonthlyTable(spark, store.path(f"{prefix}/days"), DAYS, "visit_date")
         self.updates_path = store.path(f"{prefix}/updates")
+        self.touched_path = store.path(f"{prefix}/touched")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         shared_dir(batch.sparkSession)  # checkpoints below need a reliable folder
@@ -92,23 +97,26 @@ class PortActivity:
         stamp = F.struct("delivered_at", "file_name", "position")
         old_stamp = F.struct("old_delivered_at", "old_file_name", "old_position")
         winners = compared.filter(F.col("old_EventId").isNull() | (stamp > old_stamp)).checkpoint(eager=True)
-        if winners.isEmpty():
+        saved = f"{self.touched_path}/batch={batch_id}"
+        if not winners.isEmpty():
+            replaced = winners.filter(F.col("old_EventId").isNotNull()).select(
+                *[F.col(f"old_{c}").alias(c) for c in STATE.fieldNames()]
+            )
+            changed = winners.select(*STATE.fieldNames())
+            keys_touched = _day_keys(replaced).unionByName(_day_keys(changed)).distinct()
+            keys_touched.write.mode("append").parquet(saved)
+
+            months = self._months(replaced.unionByName(changed), "StartTime")
+            untouched = self.state.read_months(months).join(changed.select("EventId"), "EventId", "left_anti")
+            self.state.replace_months(untouched.unionByName(changed), months)
+        elif not self.store.exists(saved):
             return
-        replaced = winners.filter(F.col("old_EventId").isNotNull()).select(
-            *[F.col(f"old_{c}").alias(c) for c in STATE.fieldNames()]
-        )
-        changed = winners.select(*STATE.fieldNames())
-
-        months = self._months(replaced.unionByName(changed), "StartTime")
-        untouched = self.state.read_months(months).join(changed.select("EventId"), "EventId", "left_anti")
-        self.state.replace_months(untouched.unionByName(changed).checkpoint(eager=True), months)
 
-        # Both are cheap to recompute from the stored winners and the state files.
-        touched = _day_keys(replaced).unionByName(_day_keys(changed)).distinct()
+        touched = batch.sparkSession.read.schema(DAY_KEYS).parquet(saved).distinct()
         day_months = self._months(touched, "visit_date")
         refreshed = day_rows(_touched_state(self.state.read_months(day_months), touched))
         kept = self.days_table.read_months(day_months).join(touched, ["PortId", "visit_date"], "left_anti")
-        self.days_table.replace_months(kept.unionByName(refreshed).checkpoint(eager=True), day_months)
+        self.days_table.replace_months(kept.unionByName(refreshed), day_months)
         refreshed.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.updates_path)
 
     def _months(self, rows: DataFrame, column: str) -> list[str]:
