@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected
-from quayside.llm.texts import map_batches, mixed, slices, store, window_hashes, word_hashes
+from quayside.llm.texts import UNSURE, map_batches, mixed, settled, slices, store, window_hashes, word_hashes
 
 SHINGLE = 5
 PERCENT = 80
@@ -264,5 +264,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     rows = find_groups(docs)
     least = rows.where("group is not null").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     kept = least.select("first.row").unionByName(rows.where("group is null").select("row"))
-    own = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"))
-    return own.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
+    both = rows.select("row", F.lit(1).alias("n"), F.lit(0).alias("kept")).unionByName(kept.select("row", F.lit(0).alias("n"), F.lit(1).alias("kept")))
+    counted = both.groupBy("row").agg(F.sum("n").alias("n"), F.max("kept").alias("kept"))
+    # Repeated rows of which one stays have no single answer.
+    values = store(counted.select("row", F.when((F.col("kept") == 0) | (F.col("n") == 1), F.col("kept")).alias("value")), "kept")
+    own = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row")).withColumn("value", settled(values)("row"))
+    unsure = own.where(F.col("value") == UNSURE).join(values.where("value is null or value = 1"), "row", "left_semi").dropDuplicates(["row"])
+    return own.where("value = 1").unionByName(unsure.select(own.columns)).select("document.*")

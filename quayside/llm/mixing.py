@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.texts import store
+from quayside.llm.texts import UNSURE, settled, store
 
 MOST_COPIES = 2
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -28,8 +28,8 @@ def sized(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", _size().alias("size"))
 
 
-def _size() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
+def _size(text: str = "text") -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
 
 
 def share_out(sizes: dict, weights: dict, total: float) -> dict:
@@ -129,6 +129,10 @@ def take_copies(docs: DataFrame, **options) -> DataFrame:
     Rows with the same ``doc_id`` and word count all get the copies of the one with the fewest.
     """
     copies = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(F.min("copies").alias("copies"))
-    own = docs.select(F.struct("*").alias("row"), "doc_id", _size().alias("size"))
-    joined = own.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("size") == F.col("_size")))
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*")
+    copies = store(copies, "copies")
+    look_up = settled(copies.select(F.xxhash64("_id").alias("row"), F.col("copies").alias("value")))
+    own = docs.select(F.struct("*").alias("row"), "doc_id", look_up(F.xxhash64("doc_id")).alias("value"))
+    unsure = own.where(F.col("value") == UNSURE).select("row", "doc_id", _size("row.text").alias("size"))
+    joined = unsure.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("size") == F.col("_size")))
+    taken = own.where(F.col("value").isin(1, 2)).select("row", F.col("value").alias("copies")).unionByName(joined.select("row", "copies"))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*")

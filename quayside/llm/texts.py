@@ -11,14 +11,17 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.session import shared_dir, ship_package
 
 SLICE_BYTES = 2 << 20
 CACHED_WORDS = 300_000
+PLACES = 1 << 26
+UNSURE = 3
 
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -133,6 +136,32 @@ _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
+def settled(values: DataFrame, size: int = PLACES) -> Callable[[Column], Column]:
+    """A function that gives the value of most rows without a join.
+
+    ``values`` has ``row`` (a 64-bit hash) and ``value`` (0, 1, 2 or null).  Rows share
+    ``size`` places of two bits, by default 16 MB, which every task gets whatever the size of the data.  A place
+    whose rows all have one value holds it; any other holds ``UNSURE``, and the
+    caller has to join those rows.
+    """
+    value = F.coalesce("value", F.lit(UNSURE)).cast("long")
+    places = values.groupBy(F.pmod("row", F.lit(size)).alias("place")).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    held = places.select("place", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(UNSURE).cast("long").alias("held"))
+    packed = held.groupBy(F.shiftright("place", 5).alias("at")).agg(F.bit_or(F.expr("shiftleft(held, cast(2 * (place % 32) as int))")).alias("bits"))
+    found = packed.toArrow().to_pandas()
+    table = np.zeros(size // 32, np.uint64)
+    table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    sent = values.sparkSession.sparkContext.broadcast(table)
+    ship_package(values.sparkSession)
+
+    @F.pandas_udf("int")
+    def look_up(rows):
+        place = rows.to_numpy(np.int64) % size
+        return pd.Series((sent.value[place // 32] >> (2 * (place % 32)).astype(np.uint64) & np.uint64(3)).astype(np.int32))
+
+    return look_up
+
+
 def hash_sample(rows: DataFrame, limit: int, key: str) -> DataFrame:
     """About ``limit`` rows, chosen by a hash of ``key``: the same rows on every run; all if there are fewer."""
     count = rows.count()
