@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import zipfile
 
+from pyspark.sql import functions as F
 
 from quayside.operators import workbooks
 from quayside.sources import delimited, raw_json
@@ -66,6 +67,14 @@ def test_raw_landing_round_trip(spark, data_dir, tmp_path):
     back = raw_json.read_documents(spark, str(tmp_path / "raw"))
     fields = ["event_id", "event_type", "vessel", "port", "start", "end", "duration_hours"]
     assert sorted(map(repr, back.select(*fields).collect())) == sorted(map(repr, feed.select(*fields).collect()))
+    raw_json.land_documents(feed, str(tmp_path / "pages"), per_page=True)
+    pages = spark.read.schema(raw_json.RAW_DOCUMENT).option("multiLine", "true").json(str(tmp_path / "pages"))
+    found = pages.select("_metadata.file_name", F.posexplode("events").alias("at", "e")).select("file_name", "at", "e.event_id").collect()
+    rows = sorted({(r.file_name, r.position): r.event_id for r in feed.collect()}.items())
+    wanted: dict = {}
+    for (name, _), event in rows:
+        wanted.setdefault(name.rsplit("/", 1)[-1], []).append(event)
+    assert sorted(map(tuple, found), key=lambda r: r[:2]) == [(n, i, e) for n in sorted(wanted) for i, e in enumerate(wanted[n])]
 
 
 def test_links_are_found_resolved_and_kept_in_order():
