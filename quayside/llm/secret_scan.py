@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(rb"[0-9a-f]{32,}")
 CONTEXT = re.compile(
-    rb"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|(?:api|access|private|client)[_-]?key)["']?\x20*[:=]\x20*["']?([^\x00-\x20"'<>]{8,256})""",
+    rb"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|(?:api|access|private|client)[_-]?key)["']?\x20*[:=]\x20*["']?([^\x00-\x20"'<>]{8,})""",
     re.I,
 )
 HINTS = (b"pass", b"pwd", b"secret", b"token", b"credential", b"auth", b"key")
@@ -32,6 +32,7 @@ _HEX_MARKS = bytes(0x78 if chr(b) in "0123456789abcdef" else 0x20 for b in range
 _CONTINUATION = bytes(range(0x80, 0xC0))
 
 COMMON_WORDS = 20_000
+LONGEST_WORD = 20
 GUESSES = 10.0  # decimal exponent from which a value counts as a secret
 DATE = re.compile(r"(?:19|20)\d\d[-/.]?[01]\d[-/.]?[0-3]\d|[0-3]\d[-/.]?[01]\d[-/.]?(?:19|20)\d\d|(?:19|20)\d\d")
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -51,40 +52,63 @@ def _neighbours() -> dict[str, set[str]]:
 NEAR = _neighbours()
 
 
-def guess_cost(value: str, ranks: dict[str, int]) -> float:
-    """Decimal exponent of the guesses that the cheapest segmentation of ``value`` needs.
+def _run_ends(value: str, joined: Callable[[str, str], bool]) -> list[int]:
+    """For each position, where the run of characters ends that are each ``joined`` to the one before."""
+    ends = [len(value)] * len(value)
+    for i in range(len(value) - 2, -1, -1):
+        ends[i] = ends[i + 1] if joined(value[i], value[i + 1]) else i + 1
+    return ends
+
+
+def _stops(start: int, least: int, end: int) -> Iterator[int]:
+    """Where a segment of a run that ends at ``end`` may stop.
+
+    Stops in the middle of a long run are left out: the next segment would lie in the
+    run too, and one longer segment is cheaper than both.
+    """
+    yield from range(start + least, min(end, start + 2 * LONGEST_WORD) + 1)
+    yield from range(max(start + 2 * LONGEST_WORD + 1, end - LONGEST_WORD), end + 1)
+
+
+def guess_cost(value: str, ranks: dict[str, int], enough: float = math.inf) -> float:
+    """Decimal exponent of the guesses that the cheapest segmentation of ``value`` needs; infinite from ``enough`` on.
 
     ``ranks`` gives common words their place in order of frequency.  Each position
     takes the least of: the best cost before a segment, plus the segment's own.
+    The search ends as soon as no segmentation below ``enough`` is left, so a long
+    random value is settled by its first characters.
     """
-    low = value.lower()
     size = len(value)
+    low = value.lower()[:size]  # a few letters become two
+    same = _run_ends(value, lambda a, b: a == b)
+    walk = _run_ends(low, lambda a, b: b in NEAR.get(a, ()))
     best = [0.0] + [math.inf] * size
+    reach = 0
     for start in range(size):
+        if start > reach:
+            break
         base = best[start]
+        if base == math.inf:
+            continue
 
         def offer(end: int, cost: float, base: float = base) -> None:
-            if base + cost < best[end]:
+            nonlocal reach
+            if base + cost < min(best[end], enough):
                 best[end] = base + cost
+                reach = max(reach, end)
 
         c = value[start]
         offer(start + 1, 1.0 if c.isdigit() else math.log10(26) if c.islower() else math.log10(52) if c.isalpha() else math.log10(95))
-        for end in range(start + 3, min(size, start + 20) + 1):
+        for end in range(start + 3, min(size, start + LONGEST_WORD) + 1):
             rank = ranks.get(low[start:end])
             if rank:
                 offer(end, math.log10(rank + 1) + (0.3 if value[start:end] != low[start:end] else 0))
         if date := DATE.match(value, start):
             offer(date.end(), math.log10(200 * 366) if len(date[0]) > 4 else math.log10(200))
-        end = start + 1
-        while end < size and value[end] == c:
-            end += 1
-            if end - start >= 3:
-                offer(end, math.log10(95 * (end - start)))
-        end = start + 1
-        while end < size and low[end] in NEAR.get(low[end - 1], ()):
-            end += 1
-            if end - start >= 4:
-                offer(end, math.log10(47 * 4 * (end - start)))
+        for end in _stops(start, 3, same[start]):
+            offer(end, math.log10(95 * (end - start)))
+        for end in _stops(start, 4, walk[start]):
+            offer(end, math.log10(47 * 4 * (end - start)))
     return best[size]
 
 
@@ -98,11 +122,9 @@ def find_secrets(text: bytes, ranks: dict[str, int]) -> list[tuple[int, int, str
     low = text.lower()
     if any(hint in low for hint in HINTS):
         found += [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-        fixed = sorted(found)
-        for m in CONTEXT.finditer(text):
-            if not any(start < m.end(1) and m.start(1) < end for start, end, _ in fixed):
-                if guess_cost(m[1].decode("utf-8", "replace"), ranks) >= GUESSES:
-                    found.append((m.start(1), m.end(1), 3))
+        for m in CONTEXT.finditer(text):  # also where a pattern has found part of the value
+            if guess_cost(m[1].decode("utf-8", "replace"), ranks, GUESSES) >= GUESSES:
+                found.append((m.start(1), m.end(1), 3))
     out = []
     at = points = 0
     for place in sorted({p for start, end, _ in found for p in (start, end)}):
