@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.texts import hash_sample, map_batches, slices
@@ -22,7 +22,9 @@ from quayside.session import ship_package
 PROFILE = 400
 LABELLED_ROWS = 20_000
 UNKNOWN = "und"
-LEAST_SCORE = 0.2  # texts further from every profile are in none of the languages
+HELD_OUT_ROWS = 4_000
+CUTS = (8, 16, 32, 64, 128, 256, 512)  # held-out texts are also scored when cut to so many characters
+BANDS = np.array([1 / 32, 1 / 16, 1 / 8, 1 / 4, 3 / 8, 1 / 2, 3 / 4, 1])  # text lengths, as distinct n-grams for each place of a profile
 BLOCK_CHARS = 1 << 20
 _LETTERS = np.frompyfunc(lambda c: chr(c).isalpha(), 1, 1)
 
@@ -69,16 +71,23 @@ class Profiles:
     places: np.ndarray
     size: int
 
-    def identify(self, text: str) -> tuple[str, float]:
-        """The nearest language and a score: 1 for its very profile, 0 for no common n-gram; ``und`` without letters."""
+    def scores(self, text: str) -> tuple[int, np.ndarray]:
+        """Length band of a text and its score for each language: 1 for its very profile, 0 for no common n-gram."""
         own = most_frequent(*ngram_counts(text), self.size)
         if not len(own) or not self.languages:
-            return UNKNOWN, 0.0
+            return 0, np.zeros(0)
         at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
         places = np.where((self.grams[at] == own)[:, None], self.places[at], self.size)
         distance = np.where(places < self.size, np.abs(places - np.arange(len(own))[:, None]), self.size).sum(0)
-        best = int(distance.argmin())
-        return self.languages[best], 1 - float(distance[best]) / (self.size * len(own))
+        return int(np.searchsorted(BANDS * self.size, len(own), side="right")), 1 - distance / (self.size * len(own))
+
+    def identify(self, text: str, least: np.ndarray | None = None) -> tuple[str, float]:
+        """The nearest language and its score; ``und`` without letters, or if the score is under ``least`` of the text's band."""
+        band, scores = self.scores(text)
+        if not len(scores):
+            return UNKNOWN, 0.0
+        best = int(scores.argmax())
+        return self.languages[best] if least is None or scores[best] >= least[band] else UNKNOWN, float(scores[best])
 
 
 def fit_profiles(labelled: DataFrame, size: int = PROFILE, limit: int = LABELLED_ROWS) -> Profiles:
@@ -117,16 +126,54 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), identify, "doc_id long, lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, least: float = LEAST_SCORE) -> DataFrame:
+def held_out(key: str = "doc_id") -> Column:
+    """A fifth of the documents, to be left out of the profiles and given to ``fit_least_scores``."""
+    return F.pmod(F.xxhash64(F.lit("held out"), F.col(key)), F.lit(5)) == 0
+
+
+def fit_least_scores(labelled: DataFrame, profiles: Profiles, limit: int = HELD_OUT_ROWS) -> np.ndarray:
+    """The score, by length band, that a text needs to count as one of the learnt languages.
+
+    Labelled texts that the profiles were not learnt from show what texts score for their own
+    language, and for the nearest other one, which is how a language without a profile looks.
+    """
+    rows = hash_sample(labelled.where(F.col("lang").isin(profiles.languages) & F.col("text").isNotNull()).select("doc_id", "text", "lang"), limit, "doc_id")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in slices(batches):
+            out = []
+            for language, text in zip(part.column(1).to_pylist(), texts):
+                text = text.decode("utf-8", "replace")
+                for cut in (*(c for c in CUTS if c < len(text)), len(text)):
+                    band, scores = profiles.scores(text[:cut])
+                    if len(scores):
+                        at = profiles.languages.index(language)
+                        out.append((band, float(scores[at]), float(np.delete(scores, at).max(initial=0))))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 3, (pa.int32(), pa.float64(), pa.float64()))], ["band", "own", "other"])
+
+    return least_scores(map_batches(rows.select("text", "lang"), score, "band int, own double, other double").toArrow().to_pandas())
+
+
+def least_scores(found: pd.DataFrame) -> np.ndarray:
+    """For each band, half-way from the high scores for other languages to the low ones for the own, if that keeps nearly all texts."""
+    bands = found.groupby("band")
+    own, other = bands["own"].quantile(0.01), bands["other"].quantile(0.99)
+    least = np.minimum((own + other) / 2, bands["own"].quantile(0.002))
+    return np.interp(np.arange(len(BANDS) + 1), least.index, least) if len(least) else np.zeros(len(BANDS) + 1)
+
+
+def keep_known_languages(docs: DataFrame, profiles: Profiles, least: np.ndarray | None = None) -> DataFrame:
     """``docs`` in one of the learnt languages, with that language in ``lang``; other columns unchanged.
 
-    Texts that are null, have no letter or resemble no profile are dropped.
+    Texts that are null, have no letter or resemble no profile are dropped.  ``least`` is
+    what ``fit_least_scores`` returns, by default for the labelled ones of ``docs``.
     """
+    least = fit_least_scores(docs, profiles) if least is None else least
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("string")
     def language(texts):
-        found = [profiles.identify(text or "") for text in texts]
-        return pd.Series([name if score >= least and name != UNKNOWN else None for name, score in found], dtype=object)
+        found = [profiles.identify(text or "", least)[0] for text in texts]
+        return pd.Series([name if name != UNKNOWN else None for name in found], dtype=object)
 
     return docs.withColumn("lang", language("text")).where("lang is not null").select(docs.columns)
