@@ -3,8 +3,9 @@
 A shingle is a run of ``SHINGLE`` bytes of UTF-8 text.  The threshold is the same for every
 document, so the fingerprint of a union is the union of fingerprints, and the
 share of common hashes estimates how much of the smaller text the larger one
-contains, however unequal their sizes.  The least hash is always kept, so a
-short text has a fingerprint too.
+contains, however unequal their sizes.  Shingles are short and a quarter of them is
+kept, so that near copies of a single line have hashes in common too.  The least hash
+is always kept, so every text that is not empty has a fingerprint.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.texts import map_batches, slices, window_hashes
 
-SHINGLE = 24
-FRACTION = 1 / 32
+SHINGLE = 8
+FRACTION = 1 / 4
 BLOCK = 1 << 20
 
 
