@@ -1,9 +1,12 @@
 """Class-based bigram language model: score how likely each text is.
 
-Frequent words are units of their own; every other word belongs to the unit of its ending.
-Exchange clustering moves units between classes as long as that makes the
-corpus likelier.  A token's probability is that of its class after the class
-before, times that of its unit in the class, times that of the word in the unit.
+Every word used ``LEAST_USES`` times is a unit of its own; rarer and unknown ones belong to
+the unit of their ending.  Exchange clustering moves units between classes as long as that
+makes the corpus likelier.  It starts with the most frequent words, whose neighbours one table
+of fixed size can count.  All other words have their neighbours' classes in a table by word,
+and tasks move each to its best class, given how often classes follow each other.
+A token's probability is that of its class after the class before, times that of
+its unit in the class, times that of the word in the unit.
 """
 
 from __future__ import annotations
@@ -17,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.texts import map_batches, slices, store, word_counts
+from quayside.llm.texts import map_batches, slices, store, word_counts, word_hashes
 
 OWN_UNITS = 6_000
 ENDINGS = 1_000
 CLASSES = 64
 SWEEPS = 4
+LEAST_USES = 5
+WORD_SWEEPS = 2  # how often all words outside the first units choose their class
+MEMBERS = OWN_UNITS + 1 + ENDINGS  # from here on, one unit stands for all other words of a class
 KNOWN_WORDS = 300_000  # words whose counts every task holds; all others are joined
 BACKOFF = 20.0
 
@@ -55,34 +61,140 @@ def count_tokens(table: DataFrame, texts: int) -> Counts:
 
 
 def encode_units(docs: DataFrame, held_out: Column, counts: Counts) -> DataFrame:
-    """Units of every text with what is known of its word counts; words that are not held by the task are listed in ``rest``."""
+    """Units of every text, and which words are behind those that are no frequent word.
+
+    ``listed`` has their places among the known words, or -1; the hashes of the latter are in ``rest``.
+    """
     sent = docs.sparkSession.sparkContext.broadcast((b" ".join(counts.words), counts.counts, counts.units()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         joined, numbers, units = sent.value
         place = {word: i for i, word in enumerate(joined.split())}
         logs = np.log10(numbers + 1.0)
-        own = min(OWN_UNITS, len(place))
         for part, texts in slices(batches):
             out = []
             for text in texts:
                 words = text.lower().split()
-                at = np.fromiter((place.get(w, -1) for w in words), np.int64, len(words))
+                at = np.fromiter((place.get(w, -1) for w in words), np.int32, len(words))
                 rest = [words[i] for i in np.flatnonzero(at < 0).tolist()]
                 code = np.zeros(len(words) + 1, np.int16)
                 code[:-1] = units[at] if len(units) else 0
                 code[:-1][at < 0] = [ending(w) for w in rest]
                 known = at[at >= 0]
-                out.append((len(words) + 1, len(known), float(logs[known].sum()), float(logs[known[known >= own]].sum()), code.tobytes(), rest))
-            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary())))]
-            yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(3)), *columns], ["row", "doc_id", "held_out", "n_tokens", "n_known", "known_logs", "listed_logs", "units", "rest"])
+                hashes = word_hashes([b" ".join(rest)])[0].view(np.int64) if rest else None
+                out.append((len(words) + 1, len(known), float(logs[known].sum()), code.tobytes(), at[code[:-1] > OWN_UNITS].tobytes(), hashes))
+            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary(), pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(3)), *columns], ["row", "doc_id", "held_out", "n_tokens", "n_known", "known_logs", "units", "listed", "rest"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text")
     return map_batches(
-        rows, encode, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, known_logs double, listed_logs double, units binary, rest array<binary>"
+        rows, encode, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, known_logs double, units binary, listed binary, rest array<long>"
     )
 
 
+def word_contexts(encoded: DataFrame, classes: np.ndarray) -> DataFrame:
+    """(known, word, unit, around): classes before and after the uses of each word that is no frequent one, in parts.
+
+    ``word`` is a place among the known words or a hash.  ``around`` has two bytes
+    for each use: the class before, and ``CLASSES`` plus the class after.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for units, listed, rest in zip(*(batch.column(i) for i in range(3))):
+                units = np.frombuffer(units.as_py(), np.int16)
+                at = np.flatnonzero(units > OWN_UNITS)
+                word = np.frombuffer(listed.as_py(), np.int32).astype(np.int64)
+                known = word >= 0
+                word[~known] = rest.values.to_numpy() if rest.is_valid else 0
+                group = classes[units]
+                parts.append((known, word, units[at], np.column_stack([np.where(at > 0, group[at - 1], classes[0]), CLASSES + group[at + 1]]).astype(np.uint8)))
+            if not parts:
+                continue
+            known, word, unit, around = (np.concatenate(p) for p in zip(*parts))
+            order = np.lexsort((word, known))
+            known, word, unit, around = known[order], word[order], unit[order], around[order]
+            first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (known[1:] != known[:-1])][: len(word)])
+            ends = np.r_[first, len(word)].astype(np.int32) * 2
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(known[first]), pa.array(word[first]), pa.array(unit[first].astype(np.int32)), pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(around.tobytes())])],
+                ["known", "word", "unit", "around"],
+            )
+
+    return map_batches(encoded.where("not held_out").select("units", "listed", "rest"), count, "known boolean, word long, unit int, around binary")
+
+
+def choose_classes(around: DataFrame, contexts: np.ndarray, classes: np.ndarray) -> DataFrame:
+    """(known, word, unit, n, class) of each word in ``word_contexts``: its uses and best class; -1 for too rare ones."""
+    neighbours, bias = class_gains(contexts, classes)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:  # sorted by word; the last word of a batch may go on in the next
+            whole = pa.Table.from_batches([*kept, batch]).combine_chunks()
+            known, word = (whole[c].to_numpy() for c in ("known", "word"))
+            new = np.flatnonzero((word[1:] != word[:-1]) | (known[1:] != known[:-1])) + 1
+            cut = int(new[-1]) if len(new) else 0
+            if cut:
+                yield best(whole.slice(0, cut))
+            kept = whole.slice(cut).to_batches()
+        if kept:
+            yield best(pa.Table.from_batches(kept))
+
+    def best(rows: pa.Table) -> pa.RecordBatch:
+        known, word, unit = (rows[c].to_numpy() for c in ("known", "word", "unit"))
+        parts = rows["around"].to_pylist()
+        first = np.r_[True, (word[1:] != word[:-1]) | (known[1:] != known[:-1])]
+        place = np.repeat(np.cumsum(first) - 1, [len(p) for p in parts])
+        cells = np.bincount(place * 2 * CLASSES + np.frombuffer(b"".join(parts), np.uint8), minlength=int(first.sum()) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+        uses = cells[:, :CLASSES].sum(1)
+        chosen = np.where(uses >= LEAST_USES, (cells @ neighbours + uses[:, None] * bias).argmax(1), -1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(known[first]), pa.array(word[first]), pa.array(unit[first]), pa.array(uses), pa.array(chosen.astype(np.int32))], ["known", "word", "unit", "n", "class"]
+        )
+
+    dealt = around.repartition("known", "word").sortWithinPartitions("known", "word")
+    return map_batches(dealt, choose, "known boolean, word long, unit int, n long, class int")
+
+
+def place_words(encoded: DataFrame, chosen: DataFrame, counts: Counts) -> DataFrame:
+    """``encoded`` with words of a class of their own choice under the unit of that class's members.
+
+    Adds to each text: ``more_known`` and ``more_logs`` of words that only ``chosen`` has, and ``word_logs``, the part of
+    the probability that depends on a word's uses.
+    """
+    own = np.full(len(counts.words), -1, np.int16)
+    found = chosen.where("known and class >= 0").select("word", "class").toArrow().to_pandas()
+    own[found["word"].to_numpy(np.int64)] = found["class"]
+    sent = encoded.sparkSession.sparkContext.broadcast((own, counts.counts))
+    others = chosen.where("not known").select("word", "n", "class")
+    rest = encoded.select("row", F.posexplode("rest").alias("at", "word")).join(others, "word").groupBy("row").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
+    columns = encoded.columns[: encoded.columns.index("rest") + 1]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, numbers = sent.value
+        for batch in batches:
+            out = []
+            for units, listed, found in zip(*(batch.column(batch.schema.get_field_index(c)) for c in ("units", "listed", "found"))):
+                units, word = np.frombuffer(units.as_py(), np.int16).copy(), np.frombuffer(listed.as_py(), np.int32)
+                group = np.where(word >= 0, own[word], -1) if len(own) else np.full(len(word), -1)
+                uses = np.where(word >= 0, numbers[word], 0) if len(own) else np.zeros(len(word), np.int64)
+                more = 0.0
+                if found.is_valid:
+                    at, n, chosen = (found.values.field(i).to_numpy() for i in range(3))
+                    at = np.flatnonzero(word < 0)[at]
+                    group[at], uses[at], more = chosen, n, float(np.log10(n + 1.0).sum())
+                spot = np.flatnonzero(units > OWN_UNITS)
+                units[spot[group >= 0]] = MEMBERS + group[group >= 0]
+                out.append((units.tobytes(), len(found.values) if found.is_valid else 0, more, float(np.log10(uses + np.where(group >= 0, 0.5, 1.0)).sum())))
+            new = [pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, (pa.binary(), pa.int64(), pa.float64(), pa.float64()))]
+            yield pa.RecordBatch.from_arrays([new[0] if c == "units" else batch.column(i) for i, c in enumerate(columns)] + new[1:], [*columns, "more_known", "more_logs", "word_logs"])
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.select(columns).schema)
+    return map_batches(encoded.select(columns).join(rest, "row", "left"), place, f"{schema}, more_known long, more_logs double, word_logs double")
+
+
 def class_contexts(encoded: DataFrame, classes: np.ndarray) -> np.ndarray:
     """How often each unit comes before and after each class: one sum over all training texts."""
     width = 2 * CLASSES
@@ -115,19 +227,27 @@ def slices_of_units(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.frombuffer(b"".join(parts), np.int16).astype(np.int64)
 
 
+def class_gains(contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each class gains from one neighbour before and after, and from one use."""
+    before, after = contexts[:, CLASSES:], contexts[:, :CLASSES]
+    member = np.zeros((CLASSES, len(classes)))
+    member[classes, np.arange(len(classes))] = 1
+    follow, precede, total = member @ after + 0.1, member @ before + 0.1, member @ before.sum(1) + 1
+    # Beyond its neighbours, a unit pays for its share of the class and gains what the class is frequent.
+    bias = np.log(total / total.sum()) - np.log(total)
+    return np.vstack([np.log(precede / precede.sum(1, keepdims=True)).T, np.log(follow / follow.sum(1, keepdims=True)).T]), bias
+
+
 def exchange(contexts: np.ndarray, classes: np.ndarray, rounds: int = 10) -> np.ndarray:
     """Move every unit to the class under which its neighbours are likeliest, until few moves are left."""
-    after, before = contexts[:, :CLASSES], contexts[:, CLASSES:]
-    size = before.sum(1)
+    around = np.hstack([contexts[:, CLASSES:], contexts[:, :CLASSES]])
+    size = contexts[:, CLASSES:].sum(1)
     for _ in range(rounds):
-        member = np.zeros((CLASSES, len(classes)))
-        member[classes, np.arange(len(classes))] = 1
-        follow, precede, total = member @ after + 0.1, member @ before + 0.1, member @ size + 1
-        gain = after @ np.log(follow / follow.sum(1, keepdims=True)).T + before @ np.log(precede / precede.sum(1, keepdims=True)).T
-        # Beyond its neighbours, a unit pays for its share of the class and gains what the class is frequent.
-        gain += size[:, None] * (np.log(total / total.sum()) - np.log(total))
+        neighbours, bias = class_gains(contexts, classes)
+        gain = around @ neighbours + size[:, None] * bias
         best = np.where(size > 0, gain.argmax(1), classes)
         best[0] = 0  # the end of a text stays in the first class
+        best[MEMBERS:] = classes[MEMBERS:]  # their words choose one by one
         moved = (best != classes).sum()
         classes = best
         if moved <= len(classes) // 200:
@@ -135,13 +255,20 @@ def exchange(contexts: np.ndarray, classes: np.ndarray, rounds: int = 10) -> np.
     return classes
 
 
-def learn_classes(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each unit, and the class contexts under these classes."""
-    units = np.arange(OWN_UNITS + 1 + ENDINGS)
-    classes = np.where(units < CLASSES // 2, units, CLASSES // 2 + units % (CLASSES // 2))
+def learn_classes(encoded: DataFrame, counts: Counts) -> tuple[DataFrame, DataFrame, np.ndarray, np.ndarray]:
+    """Texts with all words placed, the words' choices, the class of each unit, and the class contexts under these classes."""
+    units = np.arange(MEMBERS)
+    classes = np.r_[np.where(units < CLASSES // 2, units, CLASSES // 2 + units % (CLASSES // 2)), np.arange(CLASSES)]
     for _ in range(SWEEPS):
         classes = exchange(class_contexts(encoded, classes), classes)
-    return classes, class_contexts(encoded, classes)
+    contexts = class_contexts(encoded, classes)
+    for _ in range(WORD_SWEEPS):
+        chosen = store(choose_classes(word_contexts(encoded, classes), contexts, classes), "word-classes")
+        encoded = store(place_words(encoded, chosen, counts), "placed-units")
+        contexts = class_contexts(encoded, classes)
+        classes = exchange(contexts, classes)
+        contexts = class_contexts(encoded, classes)
+    return encoded, chosen, classes, contexts
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -155,7 +282,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     table = store(word_counts(training), "word-counts")
     counts = count_tokens(table, training.count())
     encoded = store(encode_units(docs, held_out, counts), "units")
-    classes, contexts = learn_classes(encoded)
+    encoded, chosen, classes, contexts = learn_classes(encoded, counts)
 
     uses = contexts[:, CLASSES:].sum(1)
     member = np.zeros((CLASSES, len(classes)))
@@ -163,13 +290,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     pairs, size = member @ contexts[:, :CLASSES], member @ uses
     share = (size + 1) / (size + 1).sum()
     move = np.log10((pairs + BACKOFF * share) / (pairs.sum(1, keepdims=True) + BACKOFF))
-    emit = np.log10((uses + 0.5) / (size + 0.5 * member.sum(1))[classes])
+    number = member[:, :MEMBERS].sum(1)  # units of each class
+    for r in chosen.where("class >= 0").groupBy("class").count().collect():
+        number[r["class"]] += r["count"]
+    emit = np.log10(uses + 0.5)
+    emit[MEMBERS:] = 0  # each of these words has its own share, in word_logs
+    emit -= np.log10(size + 0.5 * number)[classes]
     spread = np.zeros(len(classes))  # words and distinct words of an ending share its probability
-    listed = table.join(F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in counts.words[:OWN_UNITS]], "word binary")), "word", "left_anti")
-    unit = F.lit(OWN_UNITS + 1) + F.crc32(F.expr("substring(word, greatest(octet_length(word) - 2, 1), 3)")) % ENDINGS
-    for r in listed.groupBy(unit.cast("int").alias("unit")).agg(F.sum(F.col("n") + 1).alias("n")).collect():
+    for r in chosen.where("class < 0").groupBy("unit").agg(F.sum(F.col("n") + 1).alias("n")).collect():
         spread[r.unit] = r.n
-    emit[OWN_UNITS + 1 :] -= np.log10(spread[OWN_UNITS + 1 :] + 1)
+    emit[OWN_UNITS + 1 : MEMBERS] -= np.log10(spread[OWN_UNITS + 1 : MEMBERS] + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,21 +311,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.float64())], ["row", "score"])
 
     end = float(np.log10(counts.texts + 1))
-    rest = (
-        encoded.select("row", F.explode("rest").alias("word"))
-        .join(table, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
-    )
     scored = map_batches(encoded.select("row", "units"), score, "row long, score double")
-    more = F.coalesce("more_logs", F.lit(0.0))
     floor = float(np.log10(counts.tokens + counts.distinct + 1))
     return (
-        encoded.drop("units", "rest").join(scored, "row").join(rest, "row", "left").select(
+        encoded.drop("units", "listed", "rest").join(scored, "row").select(
             "doc_id", "held_out", "n_tokens",
-            (F.col("n_known") + F.coalesce("more_known", F.lit(0)) + int(counts.texts > 0)).alias("n_known"),
+            (F.col("n_known") + F.col("more_known") + int(counts.texts > 0)).alias("n_known"),
             F.lit(counts.tokens).cast("long").alias("train_tokens"),
-            (F.col("known_logs") + more + end - F.col("n_tokens") * floor).alias("base_score"),
-            (F.col("score") + F.col("listed_logs") + more).alias("score"),
+            (F.col("known_logs") + F.col("more_logs") + end - F.col("n_tokens") * floor).alias("base_score"),
+            (F.col("score") + F.col("word_logs")).alias("score"),
         )
     )
