@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, fingerprints, jaccard_join, language_id, language_model, mixing, quality, secret_scan, substring_dedup, url_filter
+from quayside.llm import bpe, fingerprints, jaccard_join, language_id, language_model, mixing, quality, secret_scan, substring_dedup, toxicity, url_filter
 from quayside.sources.tables import read_table
 
 
@@ -94,3 +94,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
     mixed = mixing.mix_sources(_documents(spark, folder))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document and where it lies; a fifth of the documents is held out from learning."""
+    docs = _documents(spark, folder)
+    held_out = remainder("doc_id", 5) == 0
+    field = toxicity.fit_toxicity(docs.where(~held_out), read_table(spark, folder, "labels").where(~held_out))
+    found = toxicity.score_toxicity(docs, field)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
