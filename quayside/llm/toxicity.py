@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 
 from quayside.llm.texts import CACHED_WORDS, hash_sample, map_batches, slices
 
-LABELLED_ROWS = 4_000
-LABELLED_CHARS = 50_000
+LABELLED_ROWS = 3_000
+LABELLED_CHARS = 20_000
 FEATURES = 1 << 17
 WINDOW = 8
 LEAST_CHANCE = 0.3
@@ -105,48 +104,51 @@ def marginals(odds: np.ndarray, first: np.ndarray, steps: np.ndarray, starts: np
     return (forward[:, :, 1] / forward.sum(2)).T.reshape(-1)[: len(odds)]
 
 
-def telling_words(texts: list[list[bytes]], toxic: np.ndarray) -> dict[bytes, float]:
-    """1 for words in clearly more places of toxic texts than their share of all places explains, 0 for other words of clean texts.
+def telling_words(texts: list[np.ndarray], toxic: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` numbered words: 1 if it is in clearly more places of toxic texts than their share of all explains.
 
     A place is the word before the first use in a text: neither copies of a text nor repeats in one add places.
+    Of the others, words of clean texts get 0 and words of toxic texts alone -1: these may be either.
     """
-    places: dict[bytes, tuple[set, set]] = defaultdict(lambda: (set(), set()))
+    places = [np.empty(0, np.int64)]
     for words, label in zip(texts, toxic.tolist()):
-        for word, before in dict(zip(reversed(words), [*reversed(words[:-1]), b""])).items():
-            places[word][label].add(before)
-    counts = np.array([[len(clean), len(bad)] for clean, bad in places.values()], float).reshape(-1, 2)
+        used, first = np.unique(words, return_index=True)
+        before = np.where(first > 0, words[first - 1], count) if len(words) else first
+        places.append((used * (count + 1) + before) * 2 + label)
+    places = np.unique(np.concatenate(places))
+    counts = np.stack([np.bincount(places[places % 2 == label] // (2 * count + 2), minlength=count) for label in (0, 1)], 1).astype(float)
     share = counts.sum(0) / max(counts.sum(), 1)
-    total = counts.sum(1)
     with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = np.nansum(counts * np.log(counts / (total[:, None] * share)), 1)
-    chosen = (surprise > np.log(len(places) + 1) + 2) & (counts[:, 1] > 5 * share[1] / max(share[0], 1e-9) * counts[:, 0]) & (counts[:, 1] >= 3)
-    return {word: float(is_in) for word, is_in, clean in zip(places, chosen.tolist(), counts[:, 0].tolist()) if is_in or clean}
+        surprise = np.nansum(counts * np.log(counts / (counts.sum(1)[:, None] * share)), 1)
+    chosen = (surprise > np.log(count + 1) + 2) & (counts[:, 1] > 5 * share[1] / max(share[0], 1e-9) * counts[:, 0]) & (counts[:, 1] >= 3)
+    return np.where(chosen, 1, np.where(counts[:, 0] > 0, 0, -1))
 
 
 def fit_field(texts: list[bytes], toxic: np.ndarray, clean_weight: float = 1.0, passes: int = 40, rate: float = 0.3) -> ToxicField:
     """Learn from texts and their labels 0 and 1; ``clean_weight`` is how many texts each clean one stands for."""
-    split = [split_words(text) for text in texts]
-    telling = telling_words(split, toxic)
-    windows, answers = [], []  # of toxic texts, words that are neither telling nor in a clean text may be either: they teach nothing
+    numbers: dict[bytes, int] = {b"": 0}
+    split = [np.array([numbers.setdefault(word, len(numbers)) for word in split_words(text)], np.int64) for text in texts]
+    telling = telling_words(split, toxic, len(numbers))
+    windows, answers = [], []
     for place, words in enumerate(split):
-        hits = [at for at, word in enumerate(words) if telling.get(word)] if toxic[place] else []
-        for at in hits[:20] or [zlib.crc32(texts[place]) % max(len(words), 1)]:
+        hits = np.flatnonzero(telling[words] > 0)[:20] if toxic[place] else words[:0]
+        for at in hits if len(hits) else [zlib.crc32(texts[place]) % max(len(words), 1)]:
             window = words[max(at - WINDOW // 2, 0) :][:WINDOW]
-            windows.append(window + [b""] * (WINDOW - len(window)))
-            answers.append([telling.get(word, -1.0) if toxic[place] else 0.0 for word in windows[-1]])
-    wanted = np.array(answers, float).reshape(-1)
-    taught = wanted >= 0
-    wanted = np.maximum(wanted, 0)
-    known = [features(word) for window in windows for word in window]
-    owner, used = np.repeat(np.arange(len(known)), [len(each) for each in known]), np.array([f for each in known for f in each], int)
+            windows.append(np.pad(window, (0, WINDOW - len(window))))
+            answers.append(telling[windows[-1]] if toxic[place] else np.zeros(WINDOW, int))
+    used, window = np.unique(np.concatenate([np.empty(0, np.int64), *windows]), return_inverse=True)
+    forms = np.array(list(numbers), object)[used]
+    known = np.array([(features(word) or [FEATURES] * 4) for word in forms], int).reshape(-1, 4)[window]  # the last weight, of no word, stays 0
+    taught, wanted = (np.concatenate([np.empty(0, int), *answers]) >= 0), np.maximum(np.concatenate([np.empty(0, int), *answers]), 0)
     first = np.arange(len(wanted)) % WINDOW == 0
-    weights, moves = np.zeros(FEATURES), np.zeros((3, 2))  # the last row of moves: from the start of a text
-    weights_seen, moves_seen = np.full(FEATURES, 1e-3), np.full((3, 2), 1e-3)
-    before = np.where(first, 2, np.r_[0, wanted[:-1]]).astype(int)
+    weights, moves = np.zeros(FEATURES + 1), np.zeros((3, 2))  # the last row of moves: from the start of a text
+    weights_seen, moves_seen = np.full(FEATURES + 1, 1e-3), np.full((3, 2), 1e-3)
+    before = np.where(first, 2, np.r_[0, wanted[:-1]]).astype(int) if len(wanted) else wanted
     for _ in range(passes if len(wanted) else 0):
-        odds = np.bincount(owner, weights[used], len(wanted))
+        odds = weights[known].sum(1)
         chance = marginals(odds, first, moves[:2], moves[2])
-        slope = np.bincount(used, (taught * (wanted - chance))[owner], FEATURES) - 0.01 * weights
+        slope = np.bincount(known.ravel(), np.repeat(taught * (wanted - chance), 4), FEATURES + 1) - 0.01 * weights
+        slope[FEATURES] = 0
         weights_seen += slope**2
         weights += rate * slope / np.sqrt(weights_seen)
         expected = moves[before] + np.stack([np.zeros(len(odds)), odds], 1)  # next state, given the labelled one before
@@ -154,9 +156,10 @@ def fit_field(texts: list[bytes], toxic: np.ndarray, clean_weight: float = 1.0,
         slope = np.bincount(before, taught * (wanted - toxic_next), 3)[:, None] * np.array([-0.5, 0.5]) - 0.1 * moves
         moves_seen += slope**2
         moves += rate * slope / np.sqrt(moves_seen)
-    field = ToxicField(weights, moves[:2], moves[2], np.zeros(2))
-    amount = toxic_words(word_chances(field, WordOdds(weights), texts))
-    field.line = _fit_line(np.log1p(4 * amount), toxic, np.where(toxic > 0, 1.0, clean_weight))
+    field = ToxicField(weights[:FEATURES], moves[:2], moves[2], np.zeros(2))
+    odds = WordOdds(field.weights)
+    amounts = [toxic_words(word_chances(field, odds, texts[at : at + 100])) for at in range(0, len(texts), 100)]
+    field.line = _fit_line(np.log1p(4 * np.concatenate([np.empty(0), *amounts])), toxic, np.where(toxic > 0, 1.0, clean_weight))
     return field
 
 
