@@ -37,3 +37,19 @@ def number_within_group(
     return numbered.withColumn(out, (F.col("_offset") + F.col("_local")).cast(T.IntegerType())).drop(
         "_bucket", "_local", "_offset"
     )
+
+
+def with_previous(df: DataFrame, group: str, order: list[Column], bucket: Column, columns: list[str]) -> DataFrame:
+    """Add ``previous``: ``columns`` of the row before, per ``group`` in ``order``; NULL for the first.
+
+    ``bucket`` must never decrease along ``order``.  The last row of each bucket is carried to the next bucket that has
+    rows, by a window over one row per bucket.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    values = F.struct(*columns)
+    last = tagged.groupBy(group, "_bucket").agg(F.max_by(values, F.struct(*order)).alias("_last"))
+    carried = last.select(group, "_bucket", F.lag("_last").over(Window.partitionBy(group).orderBy("_bucket")).alias("_carried"))
+    before = F.lag(values).over(Window.partitionBy(group, "_bucket").orderBy(*order))
+    return tagged.withColumn("_before", before).join(carried, [group, "_bucket"]).withColumn(
+        "previous", F.coalesce("_before", "_carried")
+    ).drop("_bucket", "_before", "_carried")

@@ -89,6 +89,20 @@ def processed_events_csv(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -
     return delimited.read_delimited(spark, target, rows.schema)
 
 
+def port_visit_dataset(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> DataFrame:
+    """Valid port visits with date columns, written as delimited text with a header and read back."""
+    visits = ev.with_visit_dates(ev.processed_events(_feed(spark, folder), as_of).filter(quality.is_valid_visit()))
+    target = _warehouse(spark).path("processed/port_visits.csv")
+    delimited.write_delimited(visits, target)
+    return delimited.read_delimited(spark, target, visits.schema)
+
+
+def load_reconciliation(spark: SparkSession, folder: str, fact: DataFrame | None = None) -> DataFrame:
+    """Delivered events that the event fact (by default the folder's) lacks or holds with other values."""
+    latest = ev.latest_delivery(checked_batch(_feed(spark, folder)))
+    return ev.compare_with_fact(latest, _fact(spark, folder) if fact is None else fact)
+
+
 def raw_json_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land one enveloped JSON document per landing second, then read the documents back."""
     raw_dir = _warehouse(spark).path(f"raw/fishing-events/{uuid.uuid4().hex}")
@@ -109,11 +123,14 @@ def checked_batch(feed: DataFrame, quarantine: Warehouse | None = None, as_of=No
 
 
 def event_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the newest delivery day into the fact by EventId, written as a new table version."""
+    """Merge the newest delivery day into the fact by EventId, written as a new table version.
+
+    An event delivered more than once that day enters with its latest delivery.
+    """
     feed = _feed(spark, folder)
     last_day = feed.agg(F.date_format(F.max("delivered_at"), "yyyy-MM-dd")).first()[0]
     day = feed.filter(F.to_date("delivered_at") == F.lit(last_day).cast("date"))
-    batch = checked_batch(day).dropDuplicates()
+    batch = ev.latest_delivery(checked_batch(day))
     newest = batch.agg(F.unix_micros(F.max("delivered_at"))).first()[0]
     as_of = dt.datetime.fromtimestamp(newest / 1_000_000, tz=dt.timezone.utc)
     merged = ev.upsert_events(_fact(spark, folder), batch.drop(*ev.DELIVERY_COLUMNS), as_of)

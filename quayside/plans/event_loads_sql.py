@@ -167,11 +167,12 @@ SELECT * EXCLUDE (rn, file_name, position, delivered_at) FROM (
 EVENT_BATCH_LOAD_SQL = _merge(_LATEST, LOAD_AS_OF)
 
 _LAST_DAY = f"""
-SELECT DISTINCT * EXCLUDE (file_name, position, delivered_at) FROM (
-  SELECT DISTINCT * FROM ({NORMALIZED})
+SELECT * EXCLUDE (rn, file_name, position, delivered_at) FROM (
+  SELECT *, row_number() OVER (PARTITION BY EventId ORDER BY delivered_at DESC, file_name DESC, position DESC) AS rn
+  FROM ({NORMALIZED})
   WHERE CAST(timezone('UTC', delivered_at) AS DATE)
         = (SELECT CAST(timezone('UTC', max(delivered_at)) AS DATE) FROM event_feed)
-    AND {_ROW_OK})"""
+    AND {_ROW_OK}) WHERE rn = 1"""
 
 EVENT_UPSERT_SQL = _merge(
     _LAST_DAY,
@@ -190,3 +191,25 @@ UNION ALL
 SELECT top.m + row_number() OVER (ORDER BY e.EventId), e.EventId, e.EventType, e.VesselId, NULL, NULL, NULL,
        e.PortId, e.PortName, NULL, NULL, NULL, e.StartTime, NULL, e.DurationHours, {LOAD_AS_OF}, {LOAD_AS_OF}
 FROM e, top WHERE e.EventId NOT IN (SELECT EventId FROM event_fact)"""
+
+PORT_VISIT_DATASET_SQL = f"""
+SELECT *, strftime(timezone('UTC', start_time), '%Y-%m-%d') AS visit_date, strftime(timezone('UTC', start_time), '%Y-%m') AS visit_month,
+       CAST(year(timezone('UTC', start_time)) AS INTEGER) AS visit_year, duration_hours / 24 AS duration_days
+FROM ({PROCESSED}) WHERE {_VALID}"""
+
+_COMPARED = [
+    "EventType", "VesselId", "VesselName", "VesselFlag", "VesselClass", "PortId", "PortName", "PortCountry",
+    "PortLatitude", "PortLongitude", "StartTime", "EndTime", "DurationHours",
+]
+_DIFFERENCES = ", ".join(f"CASE WHEN d.{c} IS DISTINCT FROM f.{c} THEN '{c}' END" for c in _COMPARED)
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH d AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY EventId ORDER BY delivered_at DESC, file_name DESC, position DESC) AS rn
+    FROM ({NORMALIZED}) WHERE {_ROW_OK}) WHERE rn = 1),
+j AS (
+  SELECT d.EventId, f.EventId IS NULL AS missing, list_filter([{_DIFFERENCES}], lambda x: x IS NOT NULL) AS differ, d.delivered_at, d.file_name
+  FROM d LEFT JOIN event_fact f ON d.EventId = f.EventId)
+SELECT EventId, CASE WHEN missing THEN 'missing' ELSE 'stale' END AS status, CASE WHEN missing THEN [] ELSE differ END AS changed, delivered_at, file_name
+FROM j WHERE missing OR len(differ) > 0"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import parse_as_of
-from quayside.operators import approximate, port_analysis, reports, scoring, signals
+from quayside.operators import approximate, port_analysis, port_traffic, reports, scoring, signals
 from quayside.operators.sequencing import number_within_group
 from quayside.plans import defaults as D
 from quayside.plans.concurrent import run_together
@@ -225,11 +225,28 @@ def port_summary_stats(spark: SparkSession, folder: str, as_of=D.REPORT_AS_OF) -
     return rows
 
 
+def _port_calls(spark: SparkSession, folder: str) -> DataFrame:
+    return _events(spark, folder).filter((F.col("EventType") == reports.PORT_VISIT) & F.col("PortId").isNotNull())
+
+
+def port_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Most vessels in port at the same time, per port and day."""
+    return port_traffic.port_occupancy(reports.valid_port_visits(_events(spark, folder)))
+
+
+def conflicting_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits that put one vessel in two ports at once."""
+    return port_traffic.conflicting_visits(reports.valid_port_visits(_events(spark, folder)))
+
+
+def voyage_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Voyages, vessels and sailing time between each pair of ports."""
+    return port_traffic.voyage_network(_port_calls(spark, folder))
+
+
 def vessel_trajectory(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's port calls in time order, numbered without a per-vessel single task."""
-    calls = _events(spark, folder).filter(
-        (F.col("EventType") == reports.PORT_VISIT) & F.col("PortId").isNotNull()
-    )
+    calls = _port_calls(spark, folder)
     numbered = number_within_group(
         calls,
         "VesselId",

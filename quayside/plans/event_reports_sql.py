@@ -322,3 +322,39 @@ SELECT 'recent_event_detail' AS table_name, (SELECT count(*) FROM ({RECENT_EVENT
 UNION ALL SELECT 'port_view', (SELECT count(*) FROM ({PORT_VIEW_SQL}))
 UNION ALL SELECT 'vessel_view', (SELECT count(*) FROM ({VESSEL_VIEW_SQL}))
 UNION ALL SELECT 'daily_view', (SELECT count(*) FROM ({DAILY_VIEW_SQL}))"""
+
+_STAYS = """
+SELECT PortId, VesselId, EventId, epoch_us(StartTime) AS s, epoch_us(StartTime) + CAST(DurationHours * 100 AS BIGINT) * 36000000 AS e, StartTime
+FROM event_fact
+WHERE EventType = 'port_visit' AND PortId IS NOT NULL AND PortName IS NOT NULL AND DurationHours > 0 AND DurationHours <= 8760"""
+
+# Occupancy changes only when a stay begins, or at midnight: the vessels there are counted at each such moment.
+PORT_OCCUPANCY_SQL = f"""
+WITH v AS ({_STAYS}),
+d AS (SELECT PortId, VesselId, day, greatest(s, day * 86400000000) AS s, least(e, (day + 1) * 86400000000) AS e
+      FROM (SELECT *, unnest(range(s // 86400000000, (e - 1) // 86400000000 + 1)) AS day FROM v)),
+m AS (SELECT DISTINCT PortId, day, s AS t FROM d),
+p AS (SELECT m.PortId, m.day, m.t, count(DISTINCT d.VesselId) AS n
+      FROM m JOIN d ON m.PortId = d.PortId AND m.day = d.day AND d.s <= m.t AND m.t < d.e GROUP BY ALL),
+u AS (SELECT PortId, day, VesselId, greatest(s, coalesce(max(e) OVER (PARTITION BY PortId, day, VesselId ORDER BY s, e
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS s, e FROM d),
+h AS (SELECT PortId, day, count(DISTINCT VesselId) AS vessels, sum(greatest(e - s, 0)) / 3600000000.0 AS hours FROM u GROUP BY ALL)
+SELECT PortId, DATE '1970-01-01' + CAST(day AS INTEGER) AS port_day, max(n) AS peak_vessels, any_value(vessels) AS vessels,
+       CAST(any_value(hours) AS DOUBLE) AS vessel_hours
+FROM p JOIN h USING (PortId, day) GROUP BY PortId, day"""
+
+CONFLICTING_VISITS_SQL = f"""
+WITH v AS ({_STAYS})
+SELECT a.VesselId, a.EventId AS first_event, b.EventId AS second_event, a.PortId AS first_port, b.PortId AS second_port,
+       b.StartTime AS overlap_start, (least(a.e, b.e) - b.s) / 3600000000.0 AS overlap_hours
+FROM v a JOIN v b ON a.VesselId = b.VesselId AND a.PortId <> b.PortId AND (a.s, a.EventId) < (b.s, b.EventId) AND b.s < a.e"""
+
+VOYAGE_NETWORK_SQL = """
+WITH c AS (SELECT *, epoch_us(StartTime) AS s FROM event_fact WHERE EventType = 'port_visit' AND PortId IS NOT NULL),
+l AS (SELECT VesselId, PortId, StartTime, s, lag(PortId) OVER w AS port, lag(DurationHours) OVER w AS stay,
+             lag(s) OVER w + CAST(lag(DurationHours) OVER w * 100 AS BIGINT) * 36000000 AS gone
+      FROM c WINDOW w AS (PARTITION BY VesselId ORDER BY StartTime, EventId))
+SELECT port AS from_port, PortId AS to_port, count(*) AS voyages, count(DISTINCT VesselId) AS vessels,
+       min(StartTime) AS first_arrival, max(StartTime) AS last_arrival,
+       avg((s - gone) / 3600000000.0) FILTER (WHERE stay > 0 AND gone <= s) AS mean_sailing_hours
+FROM l WHERE port <> PortId GROUP BY ALL"""
