@@ -97,6 +97,69 @@ def parse_export_rows(sheets: DataFrame, as_of) -> DataFrame:
     )
 
 
+def is_total(market: Column) -> Column:
+    """Whether a market cell names a total, whatever its case and spacing."""
+    return strip_unicode(market).rlike(r"(?i)^totalt(\p{IsWhite_Space}|$)")
+
+
+def sheet_reconciliation(sheets: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each named sheet's stated total against the sum of its markets, and the total rows that the fact holds as markets."""
+    week, category = file_metadata(F.col("path"))
+    market = F.get(F.col("cells"), MARKET_CELL)
+    stated = sheets.withColumn("Week", week).withColumn("Category", category).filter("Week IS NOT NULL AND Category IS NOT NULL")
+    stated = stated.groupBy("path", "Week", "Category").agg(
+        F.min_by(F.when(is_total(market), F.struct(measure(F.col("cells"), FIRST_MEASURE_CELL).alias("v"))), F.when(is_total(market), F.col("row_idx"))).alias("total")
+    )
+    total = is_total(F.col("Market"))
+    held = fact.groupBy(F.col("Source_Path").alias("path")).agg(
+        F.count_if(total).alias("removed_rows"),
+        F.count_if(~total).alias("market_rows"),
+        F.sum(F.when(~total, F.col("Current_Week_Volume"))).alias("Market_Volume"),
+    )
+    zero = lambda name, kind: F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+    rows = stated.join(held, "path", "left").select(
+        "path", "Week", "Category", F.col("total.v").alias("Stated_Volume"), zero("removed_rows", "long"), zero("market_rows", "long"), zero("Market_Volume", SUM)
+    )
+    return rows.withColumn("Difference", (F.col("Stated_Volume") - F.col("Market_Volume")).cast(SUM))
+
+
+def import_outcomes(files: DataFrame, errors: DataFrame, fact: DataFrame) -> DataFrame:
+    """One row per file of (file_id, url, missing): what became of it, and the count and volumes of its ``fact`` rows."""
+    week, category = file_metadata(F.col("url"))
+    held = fact.groupBy("file_id").agg(
+        F.count("*").alias("market_rows"), F.sum("Current_Week_Volume").alias("Total_Volume"), F.sum("Previous_Year_Volume").alias("Previous_Year_Volume")
+    )
+    outcome = F.when(F.col("missing"), "failed").when(F.col("error").isNotNull(), "unreadable")
+    outcome = outcome.when(F.col("Week").isNull() | F.col("Category").isNull(), "skipped").otherwise("loaded")
+    known = files.withColumn("Week", week).withColumn("Category", category).join(errors, "file_id", "left").join(held, "file_id", "left")
+    return known.select(
+        "file_id", "url", outcome.alias("outcome"), "Week", "Category", F.coalesce("market_rows", F.lit(0)).cast("long").alias("market_rows"),
+        *(F.coalesce(c, F.lit(0)).cast(SUM).alias(c) for c in ("Total_Volume", "Previous_Year_Volume")),
+    )
+
+
+def export_history(sheets: DataFrame, fact: DataFrame) -> DataFrame:
+    """One weekly series per category and market, with the year that file names leave out.
+
+    A week belongs to the latest year in which it had begun when its sheet was fetched.  Of several
+    sheets for one week the newest counts.  ``Revision`` is what later sheets changed about last year's volume.
+    """
+    fetched = sheets.groupBy(F.col("path").alias("Source_Path")).agg(F.max("fetched_at").alias("fetched_at"))
+    year = F.extract(F.lit("YEAROFWEEK"), F.col("fetched_at")) - F.when(F.col("Week") > F.weekofyear("fetched_at"), 1).otherwise(0)
+    rows = fact.filter(~is_total(F.col("Market"))).join(fetched, "Source_Path").withColumn("Year", year.cast("int"))
+    week = ["Category", "Year", "Week"]
+    newest = rows.groupBy(*week).agg(F.max(F.struct("fetched_at", "Source_Path")).alias("sheet")).select(*week, "sheet.Source_Path")
+    series = rows.join(newest, [*week, "Source_Path"]).groupBy(*week, F.lower("Market").alias("Market")).agg(
+        F.sum("Current_Week_Volume").cast(SUM).alias("Volume"),
+        mean_as_double(F.col("Current_Week_Price")).alias("Price"),
+        F.sum("Previous_Year_Volume").cast(SUM).alias("Reported_Last_Year"),
+    )
+    before = series.select("Category", (F.col("Year") + 1).alias("Year"), "Week", "Market", F.col("Volume").alias("Published_Last_Year"))
+    return series.join(before, [*week, "Market"], "left").select(
+        *week, "Market", "Volume", "Price", "Reported_Last_Year", "Published_Last_Year", (F.col("Reported_Last_Year") - F.col("Published_Last_Year")).cast(SUM).alias("Revision")
+    )
+
+
 # -- snapshot insights ---------------------------------------------------------------------
 
 

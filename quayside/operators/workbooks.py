@@ -134,6 +134,14 @@ def fetch_urls(urls: DataFrame, timeout: float = 60.0, transport: Transport = ht
     return urls.select("url").repartition(tasks).mapInPandas(run, FETCHED)
 
 
+def recorded_downloads(urls: DataFrame, files: DataFrame) -> DataFrame:
+    """``fetch_urls`` from a table of downloads (file_id, url, fetched_at, content): the newest of each URL."""
+    newest = files.groupBy("url").agg(F.max_by("file_id", F.struct("fetched_at", "file_id")).alias("file_id"))
+    found = urls.select("url").join(newest, "url", "left").join(files.select("file_id", "content"), "file_id", "left")
+    error = F.when(F.col("file_id").isNull(), "no download of this URL").when(F.col("content").isNull(), "download failed")
+    return found.select("url", "content", error.alias("error"))
+
+
 # -- decoding ---------------------------------------------------------------------------------
 
 _NS = {
@@ -229,9 +237,13 @@ def read_workbook_files(spark, folder: str) -> DataFrame:
     )
 
 
-def sheets_from_pages(pages: DataFrame, timeout: float = 60.0, transport: Transport = http_get) -> tuple[DataFrame, DataFrame]:
+def sheets_from_pages(
+    pages: DataFrame, timeout: float = 60.0, transport: Transport = http_get, files: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Index pages to decoded sheets: discover links, download each workbook once, decode it.
 
+    With ``files`` the workbooks come from this table of earlier downloads.
+
     Returns ``(sheets, failures)``: sheets as ``(path, row_idx, cells, fetched_at)``
     with the workbook URL as path, and one row per URL that could not be
     downloaded or decoded, with the error.
@@ -239,8 +251,9 @@ def sheets_from_pages(pages: DataFrame, timeout: float = 60.0, transport: Transp
     links = workbook_links(pages.select("page_id", "url", "html"))
     fetched_at = pages.agg(F.max("fetched_at").alias("fetched_at"))
     shared_dir(pages.sparkSession)  # the downloads are kept there, so each URL is requested once
-    fetched = fetch_urls(links.select("url").distinct(), timeout, transport).checkpoint(eager=True)
-    decoded = decode_workbooks(fetched.filter(F.col("error").isNull()).select(F.col("url").alias("path"), "content"))
+    urls = links.select("url").distinct()
+    fetched = (fetch_urls(urls, timeout, transport) if files is None else recorded_downloads(urls, files)).checkpoint(eager=True)
+    decoded = decode_workbooks(fetched.filter(F.col("error").isNull()).select(F.col("url").alias("path"), "content")).checkpoint(eager=True)
     failures = fetched.filter(F.col("error").isNotNull()).select("url", "error").unionByName(
         decoded.filter(F.col("error").isNotNull()).select(F.col("path").alias("url"), "error")
     )

@@ -14,6 +14,11 @@ MONITOR_AS_OF = "2024-06-30T00:00:00Z"
 PERIOD_DAYS = 30
 RECENT_DAYS = 7
 
+# Events requested from the events service, and its page size.
+FETCH_FIRST_DAY = "2024-10-01"
+FETCH_END_DAY = "2025-01-01"
+FETCH_PAGE = 1_000
+
 # Pipeline whose failures and durations are monitored.
 EXPORT_PIPELINE = "ExportStatsDaily"
 # Source system whose quality scores are counted.

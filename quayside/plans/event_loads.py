@@ -22,7 +22,7 @@ from quayside.functions.columns import as_of_literal
 from quayside.plans.concurrent import run_together
 from quayside.schemas import EVENT_FACT, EVENT_FEED, FACT_COLUMNS
 from quayside.session import use_utc, warehouse_dir
-from quayside.sources import delimited, raw_json, tables
+from quayside.sources import delimited, raw_json, rest, tables
 from quayside.sources.monthly import MonthlyTable
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.event_ingest import merge_into_monthly_fact
@@ -103,6 +103,18 @@ def load_reconciliation(spark: SparkSession, folder: str, fact: DataFrame | None
     return ev.compare_with_fact(latest, _fact(spark, folder) if fact is None else fact)
 
 
+def rest_event_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Port visits and fishing events of three months, in pages as the events service answers; from recorded deliveries."""
+    return rest.recorded_events(_feed(spark, folder), ["port_visit", "fishing"], D.FETCH_FIRST_DAY, D.FETCH_END_DAY, D.FETCH_PAGE)
+
+
+def rest_stats_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily port visits with confidence 3 and 4 over two years, from the newest recorded answer of the statistics service."""
+    use_utc(spark)
+    body = rest.stats_request(["port-visits-events:latest"], [3, 4], "2023-01-01", "2025-01-01")
+    return rest.recorded_stats(tables.read_table(spark, folder, "stats_responses"), body)
+
+
 def raw_json_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land one enveloped JSON document per landing second, then read the documents back."""
     raw_dir = _warehouse(spark).path(f"raw/fishing-events/{uuid.uuid4().hex}")

@@ -213,3 +213,21 @@ j AS (
   FROM d LEFT JOIN event_fact f ON d.EventId = f.EventId)
 SELECT EventId, CASE WHEN missing THEN 'missing' ELSE 'stale' END AS status, CASE WHEN missing THEN [] ELSE differ END AS changed, delivered_at, file_name
 FROM j WHERE missing OR len(differ) > 0"""
+
+REST_EVENT_FETCH_SQL = """
+SELECT event_id, event_type, vessel, port, start, "end", duration_hours, substr(start, 1, 10) AS slice_start,
+       CAST((row_number() OVER (PARTITION BY substr(start, 1, 10) ORDER BY file_name, position) - 1) // 1000 * 1000 AS INTEGER) AS page_offset
+FROM (SELECT DISTINCT ON (file_name, position) * FROM event_feed)
+WHERE lower(event_type) IN ('port_visit', 'fishing') AND regexp_matches(start, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND substr(start, 1, 10) >= '2024-10-01' AND substr(start, 1, 10) < '2025-01-01'"""
+
+REST_STATS_FETCH_SQL = """
+WITH a AS (
+  SELECT received_at, body FROM stats_responses
+  WHERE status = 200 AND list_sort(CAST(request->'$.confidences' AS VARCHAR[])) = ['3', '4'] AND request->>'$.startDate' = '2023-01-01'
+    AND CAST(request->'$.datasets' AS VARCHAR[]) = ['port-visits-events:latest']
+    AND request->>'$.endDate' = '2025-01-01' AND request->>'$.timeseriesInterval' = 'DAY'
+  ORDER BY received_at DESC, response_id DESC LIMIT 1)
+SELECT CAST(p->>'$.date' AS DATE) AS date, CAST(p->>'$.value' AS BIGINT) AS value,
+       CAST(body->>'$.numEvents' AS BIGINT) AS numEvents, CAST(body->>'$.numVessels' AS BIGINT) AS numVessels, received_at
+FROM (SELECT *, unnest(CAST(body->'$.timeseries' AS JSON[])) AS p FROM a)"""

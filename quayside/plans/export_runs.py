@@ -16,7 +16,7 @@ from quayside.operators.constraints import EXPORT_FACT_SPEC, constraint_reasons
 from quayside.plans import defaults as D
 from quayside.plans.concurrent import run_together
 from quayside.schemas import SHEET_ROWS
-from quayside.session import use_utc, warehouse_dir
+from quayside.session import shared_dir, use_utc, warehouse_dir
 from quayside.sources import delimited
 from quayside.sources.warehouse import Warehouse
 
@@ -37,24 +37,77 @@ def _warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, warehouse_dir(spark))
 
 
+def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/workbook_files.parquet")
+
+
+def workbook_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Content or error of every workbook that the index pages link to."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/export_pages.parquet")
+    return workbooks.recorded_downloads(workbooks.workbook_links(pages).select("url").distinct(), _workbook_files(spark, folder))
+
+
+def _decoded_files(files: DataFrame) -> DataFrame:
+    """Rows of the first sheet of each file; ``path`` is the file's number and URL, as URLs repeat."""
+    return workbooks.decode_workbooks(files.select(F.concat_ws("/", "file_id", "url").alias("path"), "content"))
+
+
+def workbook_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered rows of cells of every downloaded workbook's first sheet, or the error of an unreadable file."""
+    decoded = _decoded_files(_workbook_files(spark, folder))
+    file_id = F.substring_index("path", "/", 1)
+    return decoded.select(file_id.cast("long").alias("file_id"), F.expr("substr(path, instr(path, '/') + 1)").alias("url"), "row_idx", "cells", "error")
+
+
+def workbook_import(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> DataFrame:
+    """Outcome and totals of every downloaded workbook; market rows and failures are written to tables."""
+    wh = _warehouse(spark)
+    use_utc(spark)
+    files = _workbook_files(spark, folder)
+    shared_dir(spark)  # decoded once, used three times
+    decoded = _decoded_files(files).checkpoint(eager=True)
+    parsed = ex.parse_export_rows(decoded.filter("error IS NULL").drop("error"), as_of)
+    file_id = F.substring_index("Source_Path", "/", 1).cast("long")
+    parsed = parsed.withColumn("file_id", file_id).withColumn("Source_Path", F.expr("substr(Source_Path, instr(Source_Path, '/') + 1)"))
+    fact = wh.replace_snapshot("imported_workbooks", parsed, as_of)
+    errors = decoded.filter("error IS NOT NULL").select(F.substring_index("path", "/", 1).cast("long").alias("file_id"), "error")
+    result = ex.import_outcomes(files.select("file_id", "url", F.col("content").isNull().alias("missing")), errors, fact)
+    report = result.join(errors, "file_id").select("file_id", "url", "outcome", "error")
+    wh.replace_snapshot("reports/workbook_import_failures", report, as_of)
+    return result
+
+
+def sheet_reconciliation(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> DataFrame:
+    """Stated total and summed markets of each sheet; the fact without total rows is written as a snapshot."""
+    fact = export_fact(spark, folder, as_of)
+    _warehouse(spark).replace_snapshot("export_fact_markets", fact.filter(~ex.is_total(F.col("Market"))), as_of)
+    return ex.sheet_reconciliation(_sheets(spark, folder), fact)
+
+
+def export_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly volumes and prices per category and market over the years, written as a table."""
+    return _warehouse(spark).overwrite("export_history", ex.export_history(_sheets(spark, folder), export_fact(spark, folder)))
+
+
 def export_batch_load(
     spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF, transport: workbooks.Transport | None = None
 ) -> DataFrame:
     """The daily export run; returns the stored export fact snapshot.
 
-    By default the run reads the already decoded sheets of the folder.  With a
-    ``transport`` it downloads the workbooks linked from the index pages and
-    decodes them itself; URLs that fail are skipped and written to a report.
+    The workbooks that the index pages link to are downloaded and decoded; files that fail are skipped and
+    reported.  By default their sheets, from the folder's recorded downloads, are landed for later runs, and the fact comes from the
+    sheets landed before.  With a ``transport`` they are downloaded anew and become the fact at once.
     """
     wh = _warehouse(spark)
     pages = spark.read.parquet(f"{folder.rstrip('/')}/export_pages.parquet")
     if transport is None:
+        sheets, failures = workbooks.sheets_from_pages(pages, files=_workbook_files(spark, folder))
+        wh.replace_snapshot("landed_sheets", sheets, as_of)
         rows = export_fact(spark, folder, as_of)
     else:
         sheets, failures = workbooks.sheets_from_pages(pages, transport=transport)
-        sheets = sheets.checkpoint(eager=True)
-        wh.replace_snapshot("reports/workbook_failures", failures, as_of)
         rows = ex.parse_export_rows(sheets, as_of)
+    wh.replace_snapshot("reports/workbook_failures", failures, as_of)
     # Rows that a database with the declared column sizes would refuse (a measure
     # beyond decimal(18,2), an over-long market name) are reported, and stay in the fact.
     checked = constraint_reasons(rows, EXPORT_FACT_SPEC).checkpoint(eager=True)

@@ -216,3 +216,34 @@ FROM g WHERE p <> 0 AND c < 0.8 * p"""
 
 EXPORT_CSV_COPY_SQL = f"""
 SELECT Week, Category, Market, Current_Week_Volume, Current_Week_Price FROM ({EXPORT_FACT})"""
+
+def _is_total(market: str) -> str:
+    return f"regexp_matches(lower({market}), '^totalt({WHITE}|$)')"
+
+
+_STRIPPED_CELL = f"regexp_replace(cells[3], '^{WHITE}+|{WHITE}+$', '', 'g')"
+
+SHEET_RECONCILIATION_SQL = f"""
+WITH e AS ({EXPORT_FACT}),
+n AS (SELECT *, TRY_CAST(nullif(regexp_extract(name, 'uke-([0-9]+)', 1), '') AS INTEGER) AS Week, {_CATEGORY} AS Category
+      FROM (SELECT *, regexp_extract(path, '[^/]*$') AS name FROM sheet_rows)),
+t AS (SELECT path, {_measure(3)} AS v FROM n WHERE {_is_total(_STRIPPED_CELL)}
+      QUALIFY row_number() OVER (PARTITION BY path ORDER BY row_idx) = 1),
+h AS (SELECT Source_Path, count(*) FILTER (WHERE {_is_total('Market')}) AS removed, count(*) FILTER (WHERE NOT {_is_total('Market')}) AS kept,
+             sum(Current_Week_Volume) FILTER (WHERE NOT {_is_total('Market')}) AS volume FROM e GROUP BY 1)
+SELECT s.path, s.Week, s.Category, t.v AS Stated_Volume, coalesce(removed, 0) AS removed_rows, coalesce(kept, 0) AS market_rows,
+       coalesce(volume, 0) AS Market_Volume, t.v - coalesce(volume, 0) AS Difference
+FROM (SELECT DISTINCT path, Week, Category FROM n WHERE Week IS NOT NULL AND Category IS NOT NULL) s
+LEFT JOIN t ON s.path = t.path LEFT JOIN h ON s.path = h.Source_Path"""
+
+EXPORT_HISTORY_SQL = f"""
+WITH e AS ({EXPORT_FACT}),
+f AS (SELECT path, max(fetched_at) AS fetched, CAST(timezone('UTC', max(fetched_at)) AS DATE) AS d FROM sheet_rows GROUP BY path),
+r AS (SELECT e.*, fetched, CAST(isoyear(d) - CASE WHEN Week > week(d) THEN 1 ELSE 0 END AS INTEGER) AS Year
+      FROM e JOIN f ON e.Source_Path = f.path WHERE NOT {_is_total('Market')}),
+b AS (SELECT * FROM r QUALIFY dense_rank() OVER (PARTITION BY Category, Year, Week ORDER BY fetched DESC, Source_Path DESC) = 1),
+s AS (SELECT Category, Year, Week, lower(Market) AS Market, sum(Current_Week_Volume) AS Volume,
+             CAST(sum(Current_Week_Price) AS DOUBLE) / count(Current_Week_Price) AS Price, sum(Previous_Year_Volume) AS Reported_Last_Year
+      FROM b GROUP BY ALL)
+SELECT s.*, p.Volume AS Published_Last_Year, s.Reported_Last_Year - p.Volume AS Revision
+FROM s LEFT JOIN s p ON s.Category = p.Category AND s.Year = p.Year + 1 AND s.Week = p.Week AND s.Market = p.Market"""

@@ -2,8 +2,7 @@
 
 ``spark.read.format("quayside_events")`` with options
 
-* ``url``: service endpoint (``https://...``), or a ``file://`` folder mirror
-  laid out as ``<day>/<offset>.json`` for offline replays;
+* ``url``: service endpoint (``https://...``);
 * ``token``: bearer token; ``datasets``, ``types``: comma-separated lists;
 * ``start``, ``end``: date range (end exclusive), ``slice_days``: days per partition;
 * ``limit``: page size; ``timeout``: seconds per request; ``method``: GET or POST.
@@ -20,11 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 EVENT_DDL = (
@@ -46,8 +46,9 @@ def stats_request(datasets: list[str], confidences: list[int], start: str, end:
     return {
         "datasets": datasets,
         "confidences": [str(c) for c in confidences],
-        "date-range": f"{start},{end}",
-        "interval": interval,
+        "startDate": start,
+        "endDate": end,
+        "timeseriesInterval": interval,
     }
 
 
@@ -55,12 +56,6 @@ def _fetch(options: dict, slice_start: str, slice_end: str, offset: int) -> dict
     url = options["url"]
     limit = int(options.get("limit", "1000"))
     timeout = float(options.get("timeout", "100"))
-    if url.startswith("file://"):
-        path = os.path.join(urllib.parse.urlparse(url).path, slice_start, f"{offset}.json")
-        if not os.path.exists(path):
-            return {"entries": []}
-        with open(path, encoding="utf-8") as fh:
-            return json.load(fh)
     params = {"start-date": slice_start, "end-date": slice_end, "limit": limit, "offset": offset}
     for i, name in enumerate(filter(None, options.get("datasets", "").split(","))):
         params[f"datasets[{i}]"] = name
@@ -147,7 +142,6 @@ def fetch_stats(spark, url: str, token: str, body: dict, schema, timeout: float
     the reply does not match ``schema``) and the error text, if any, in ``error``.
     """
     import pandas as pd
-    from pyspark.sql import functions as F
 
     from quayside.session import ship_package
 
@@ -169,3 +163,42 @@ def fetch_stats(spark, url: str, token: str, body: dict, schema, timeout: float
 
     raw = spark.range(1).mapInPandas(call, "reply string, error string")
     return raw.select(F.from_json("reply", schema).alias("stats"), "error")
+
+
+REQUEST_DDL = "datasets array<string>, confidences array<string>, startDate string, endDate string, timeseriesInterval string"
+STATS_DDL = "numEvents long, numVessels long, timeseries array<struct<date: string, value: long>>"
+
+
+def recorded_stats(responses: DataFrame, body: dict) -> DataFrame:
+    """The newest successful answer to the statistics request ``body`` among recorded ones, one row per interval.
+
+    Requests are compared as values: neither the order of keys or list items nor spacing matters.
+    """
+    asked = F.from_json("request", REQUEST_DDL)
+    same = F.lit(True)
+    for key, value in body.items():
+        if isinstance(value, list):
+            same = same & (F.array_sort(asked[key]) == F.array(*map(F.lit, sorted(value))))
+        else:
+            same = same & (asked[key] == value)
+    stats = F.from_json("body", STATS_DDL)
+    answers = responses.filter((F.col("status") == 200) & same & stats["timeseries"].isNotNull())
+    newest = answers.agg(F.max_by(F.struct("received_at", "body"), F.struct("received_at", "response_id")).alias("answer"))
+    parsed = newest.select("answer.received_at", F.from_json("answer.body", STATS_DDL).alias("stats"))
+    return parsed.select("received_at", "stats.numEvents", "stats.numVessels", F.explode("stats.timeseries").alias("point")).select(
+        F.to_date(F.substring("point.date", 1, 10)).alias("date"), "point.value", "numEvents", "numVessels", "received_at"
+    )
+
+
+def recorded_events(feed: DataFrame, types: list[str], start: str, end: str, limit: int) -> DataFrame:
+    """Recorded deliveries that answer a request for event types and start dates (``end`` exclusive), in pages of each day.
+
+    The layout is that of the ``quayside_events`` source.
+    """
+    day = F.substring("start", 1, 10)
+    wanted = F.lower("event_type").isin(types) & day.rlike(r"^\d{4}-\d{2}-\d{2}$") & (day >= start) & (day < end)
+    rows = feed.filter(wanted).dropDuplicates(["file_name", "position"]).withColumn("slice_start", day)
+    place = F.row_number().over(Window.partitionBy("slice_start").orderBy("file_name", "position")) - 1
+    return rows.select(
+        "event_id", "event_type", "vessel", "port", "start", "end", "duration_hours", "slice_start", (place - place % limit).alias("page_offset")
+    )

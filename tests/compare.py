@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["event_fact", "event_feed", "sheet_rows", "export_pages", "pipeline_runs", "quality_log"]
+TABLES = ["event_fact", "event_feed", "sheet_rows", "export_pages", "pipeline_runs", "quality_log", "stats_responses"]
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

@@ -9,6 +9,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from quayside.operators import workbooks
+from quayside.plans import export_runs
 from quayside.sources import delimited, raw_json
 from quayside.sources.monthly import MonthlyTable
 from quayside.sources.warehouse import Warehouse
@@ -154,3 +155,18 @@ def test_newest_file_reads_metadata_only(spark, tmp_path):
         os.utime(path, (1000 + i, 1000 + i))
     newest = raw_json.newest_file(spark, str(tmp_path)).first()
     assert newest.path.endswith("b.json")
+
+
+def test_every_workbook_file_gets_an_outcome(spark, tmp_path):
+    """Made-up files: two good ones with one URL, one without week, a failed, an empty and a cut-off one."""
+    market = lambda row, name, now, before: f'<row r="{row}"><c r="C{row}" t="inlineStr"><is><t>{name}</t></is></c><c r="D{row}"><v>{now}</v></c><c r="F{row}"><v>{before}</v></c></row>'
+    book = lambda shift: _xlsx("".join(market(row + shift, *values) for row, values in enumerate([("TOTALT", 9, 9), ("Norge", "1.005", 2), ("Sverige", 3, "x")], 1)), [])
+    url = "https://example.org/ukestat-sild-og-makrell-uke-7.xlsx"
+    rows = [(1, url, book(0)), (2, url, book(5)), (3, "https://example.org/sild-og-makrell.xlsx", book(0)), (4, url, None), (5, url, b""), (6, url, book(0)[:300])]
+    files = spark.createDataFrame(rows, "file_id long, url string, content binary")
+    files.selectExpr("*", "timestamp'2024-12-01' AS fetched_at").write.parquet(f"{tmp_path}/workbook_files.parquet")
+    found = {row.file_id: row for row in export_runs.workbook_import(spark, str(tmp_path)).collect()}
+    assert [found[i].outcome for i in range(1, 7)] == ["loaded", "loaded", "skipped", "failed", "unreadable", "unreadable"]
+    for i in (1, 2):
+        assert (found[i].Week, found[i].Category, found[i].market_rows, str(found[i].Total_Volume), str(found[i].Previous_Year_Volume)) == (7, "sild_og_makrell", 2, "4.01", "2.00")
+    assert all(found[i].market_rows == found[i].Total_Volume == 0 for i in range(3, 7)) and found[3].Week is None and found[4].Week == 7
