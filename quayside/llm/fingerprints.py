@@ -3,9 +3,8 @@
 A shingle is a run of ``SHINGLE`` bytes of UTF-8 text.  The threshold is the same for every
 document, so the fingerprint of a union is the union of fingerprints, and the
 share of common hashes estimates how much of the smaller text the larger one
-contains, however unequal their sizes.  Shingles are short and a quarter of them is
-kept, so that near copies of a single line have hashes in common too.  The least hash
-is always kept, so every text that is not empty has a fingerprint.
+contains, however unequal their sizes.  A text with few hashes below the threshold keeps its least ``LEAST`` ones, so near copies
+of a single line have hashes in common too; two fingerprints are compared up to where both are complete.
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ from pyspark.sql import functions as F
 from quayside.llm.texts import map_batches, slices, window_hashes
 
 SHINGLE = 8
-FRACTION = 1 / 4
+FRACTION = 1 / 64
+LEAST = 24
 BLOCK = 1 << 20
 
 
@@ -31,24 +31,37 @@ def sketch(text: bytes, fraction: float = FRACTION, width: int = SHINGLE) -> np.
         return np.empty(0, np.uint64)
     width = min(width, len(text))
     limit = np.uint64(int(fraction * 2**64))
-    kept, least = [], None
+    kept = np.empty(0, np.uint64)
     for at in range(0, len(text) - width + 1, BLOCK):
         hashes = window_hashes(np.frombuffer(text, np.uint8, min(BLOCK + width - 1, len(text) - at), at).astype(np.uint64) + np.uint64(1), width)
-        kept.append(hashes[hashes < limit])
-        least = hashes.min() if least is None else min(least, hashes.min())
-    return np.unique(np.append(np.concatenate(kept), least))
+        below = hashes[hashes < limit]
+        if len(below) + len(kept) < LEAST:
+            below = np.unique(hashes)[:LEAST]
+        kept = np.unique(np.append(kept, below))
+    return kept[: max(LEAST, int(np.searchsorted(kept, limit)))]
+
+
+def complete_to(sketch: np.ndarray, fraction: float = FRACTION) -> np.uint64:
+    """The hash up to which a fingerprint has all of its text."""
+    return max(np.uint64(int(fraction * 2**64)), sketch[-1])
 
 
 def merge(*sketches: np.ndarray) -> np.ndarray:
     """Fingerprint of several texts together."""
-    return np.unique(np.concatenate(sketches))
+    sketches = [each for each in sketches if len(each)]
+    if not sketches:
+        return np.empty(0, np.uint64)
+    together = np.unique(np.concatenate(sketches))
+    return together[together <= min(map(complete_to, sketches))]
 
 
 def containment(one: np.ndarray, other: np.ndarray) -> float:
     """Estimated share of the smaller document's shingles found in the other; 1 for two empty texts."""
     if not len(one) or not len(other):
         return float(len(one) == len(other))
-    return len(np.intersect1d(one, other, assume_unique=True)) / min(len(one), len(other))
+    end = min(complete_to(one), complete_to(other))
+    one, other = one[one <= end], other[other <= end]
+    return len(np.intersect1d(one, other, assume_unique=True)) / max(min(len(one), len(other)), 1)
 
 
 def to_text(hashes: np.ndarray) -> str:
@@ -110,7 +123,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     The next document is the following one by ``doc_id`` (rows that repeat an id:
     by text), and the first one after the last.  Returns doc_id, n_chars, edited_text,
-    fingerprint, edited_fingerprint, near_edited, near_next, one row per input row.
+    fingerprint, edited_fingerprint, near_edited, near_next, one row per input row.  A null text is empty.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

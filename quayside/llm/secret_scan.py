@@ -24,7 +24,7 @@ ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(rb"[0-9a-f]{32,}")
 CONTEXT = re.compile(
-    rb"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|(?:api|access|private|client)[_-]?key)["']?\x20*[:=]\x20*["']?([^\x00-\x20"'<>]{8,})""",
+    rb"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth(?:orization)?|(?:api|access|private|client)key|[_-]key)["']?\x20*[:=]\x20*["']?(?:(?:bearer|basic|token)\x20+)?([^\x00-\x20"'<>]{8,})""",
     re.I,
 )
 HINTS = (b"pass", b"pwd", b"secret", b"token", b"credential", b"auth", b"key")
@@ -160,7 +160,7 @@ def scan_secrets(docs: DataFrame, ranks: dict[str, int] | None = None) -> DataFr
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", ranks: dict[str, int] | None = None) -> DataFrame:
-    """``docs`` with every secret of ``text`` replaced by ``mark`` and ``n_chars``, if there, counted anew."""
+    """``docs`` with every secret of ``text`` replaced by ``mark`` and ``n_chars``, if there, counted anew; a null text stays null."""
     ranks = common_words(docs) if ranks is None else ranks
 
     ship_package(docs.sparkSession)

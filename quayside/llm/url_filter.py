@@ -14,21 +14,27 @@ from quayside.session import ship_package
 # (host, path, verdict); a rule holds for its host, all subdomains, and paths that start with its own.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 LABELLED_ROWS = 50_000
+FOLDS = 5
 FEATURES = ("length", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "suffix_blocked", "suffix_rows")
 
 
 def with_rules(pages: DataFrame, rules=RULES) -> DataFrame:
-    """(page_id, url, host, path, rule, rule_verdict); the longest rule that fits wins, null if none does."""
+    """(page_id, url, host, path, rule, rule_verdict, spared); the longest rule that fits wins, null if none does.
+
+    ``spared``: no rule fits, but one blocks another part of this site.
+    """
     address = F.when(F.instr("url", "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise(F.lit(""))
     lower = F.translate(F.regexp_extract("address", r"^([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     parts = pages.select("page_id", "url", address.alias("address")).select(
         "page_id", "url", lower.alias("host"), F.regexp_extract("address", r"^[^/?#]*([^?#]*)", 1).alias("path")
     )
-    rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
+    rule, verdict, spared = F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(False)
     for host, path, what in sorted(rules, key=lambda r: len(r[0] + r[1])):
-        fits = ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path)
+        on_host = (F.col("host") == host) | F.col("host").endswith("." + host)
+        fits = on_host & F.col("path").startswith(path)
         rule, verdict = F.when(fits, host + path).otherwise(rule), F.when(fits, what).otherwise(verdict)
-    return parts.withColumns({"rule": rule, "rule_verdict": verdict})
+        spared = spared | on_host if what == "block" and path != "/" else spared
+    return parts.withColumns({"rule": rule, "rule_verdict": verdict, "spared": spared & rule.isNull()})
 
 
 def suffix(host: Column) -> Column:
@@ -49,6 +55,11 @@ def lexical_features(urls: pd.Series, hosts: pd.Series, paths: pd.Series, suffix
     return out
 
 
+def suffix_statistics(blocked, rows) -> tuple:
+    """Share of blocked rows, held towards one half, and the logarithm of all rows."""
+    return (blocked + 1) / (rows + 2), np.log1p(rows)
+
+
 def fit_urls(labelled: DataFrame, limit: int = LABELLED_ROWS) -> tuple[Trees, dict]:
     """Trees for the chance that an address is blocked, and the suffix statistics they use.
 
@@ -58,7 +69,13 @@ def fit_urls(labelled: DataFrame, limit: int = LABELLED_ROWS) -> tuple[Trees, di
     blocked = (table["verdict"] == "block").to_numpy(float)
     ends = table["host"].map(lambda host: ".".join(host.split(".")[-2:]))
     stats = pd.DataFrame({"end": ends, "blocked": blocked}).groupby("end")["blocked"].agg(["sum", "count"])
-    suffixes = {end: ((r["sum"] + 1) / (r["count"] + 2), float(np.log1p(r["count"]))) for end, r in stats.iterrows()}
+    suffixes = {end: suffix_statistics(r["sum"], r["count"]) for end, r in stats.iterrows()}
+    features = lexical_features(table["url"], table["host"], table["path"], suffixes)
+    # Statistics of a row to learn from come from the other folds, or they would give its own label away.
+    fold = np.arange(len(table)) % FOLDS
+    own = pd.DataFrame({"end": ends, "fold": fold, "blocked": blocked}).groupby(["end", "fold"])["blocked"].transform
+    every = pd.DataFrame({"end": ends, "blocked": blocked}).groupby("end")["blocked"].transform
+    features[:, -2:] = np.stack(suffix_statistics(every("sum") - own("sum"), every("count") - own("count")), 1)
     # A third of the rows see no statistics, so the trees also learn to judge unknown suffixes by spelling.
     features = lexical_features(table["url"], table["host"], table["path"], suffixes)
     features[::3, -2:] = (0.5, 0.0)
@@ -68,12 +85,13 @@ def fit_urls(labelled: DataFrame, limit: int = LABELLED_ROWS) -> tuple[Trees, di
 def judge_urls(pages: DataFrame, rules=RULES, limit: int = LABELLED_ROWS) -> DataFrame:
     """(page_id, host, path, rule, blocked_chance, verdict), one row per input row.
 
-    Addresses that a rule fits are the labelled examples; the trees judge the others.
+    Addresses that a rule fits are labelled examples; so are, as allowed, those of sites that a rule blocks only in part: it was not
+    meant for the rest.  The trees judge all addresses without a rule.
     A null url, or one without ``://``, has an empty host and path and is judged by the trees too.
     """
     ship_package(pages.sparkSession)
     parts = with_rules(pages.select("page_id", "url"), rules)
-    trees, suffixes = fit_urls(parts.where("rule is not null").withColumn("verdict", F.col("rule_verdict")), limit)
+    trees, suffixes = fit_urls(parts.where("rule is not null or spared").withColumn("verdict", F.coalesce("rule_verdict", F.lit("allow"))), limit)
 
     @F.pandas_udf("double")
     def chance(urls: pd.Series, hosts: pd.Series, paths: pd.Series) -> pd.Series:
