@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from quayside.llm.texts import map_batches, slices
 
 WORD_END = "</w>"
-CACHED = 300_000
+CACHED = 150_000
 NEVER = 1 << 60
 BLOCK_CHARS = 1 << 20
 # White space of the tokenizer's split pattern (Unicode White_Space).
@@ -226,9 +226,6 @@ def decode(bpe: WordBpe, packed: bytes, separated: bool = True) -> str:
     return "".join([*parts, decoder.feed([], True)])
 
 
-_LOADED: dict[int, WordBpe] = {}
-
-
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     """Encode and decode the text of every document.
 
@@ -240,11 +237,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(sent.value)
-        if key not in _LOADED:
-            _LOADED.clear()
-            _LOADED[key] = WordBpe(sent.value)
-        bpe = _LOADED[key]
+        bpe = WordBpe(sent.value)  # anew for each task: a kept one would fill the worker during other jobs
         for rows, texts in slices(batches):
             ids = [bpe.encode(text.decode("utf-8", "replace")) for text in texts]
             yield pa.RecordBatch.from_arrays(

@@ -6,6 +6,7 @@ what ``bytes.split()`` returns for UTF-8 text.
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -19,15 +20,29 @@ from pyspark.sql import functions as F
 from quayside.session import shared_dir, ship_package
 
 SLICE_BYTES = 2 << 20
+HASHED_BYTES = 1 << 18
 CACHED_WORDS = 300_000
 PLACES = 1 << 26
 UNSURE = 3
 
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` with this package importable on every executor."""
+    """``mapInArrow`` with this package importable on every executor; a finished task gives its memory back."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system: Python workers live on for later tasks of any job."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
 
 
 def store(rows: DataFrame, name: str) -> DataFrame:
@@ -79,8 +94,8 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
     numbers = np.diff(np.searchsorted(starts, offsets))
     parts, at = [], 0
-    while at < len(starts):  # about SLICE_BYTES at a time, whole words
-        to = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, side="right")))
+    while at < len(starts):  # about HASHED_BYTES at a time, whole words
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + HASHED_BYTES, side="right")))
         low, high = int(starts[at]), int(ends[to - 1])
         powers, inverses = _powers(high - low)
         sums = np.zeros(high - low + 1, np.uint64)
@@ -119,7 +134,7 @@ _TABLES: list[np.ndarray] = []
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the byte polynomial's base and of its inverse, kept for later calls."""
     if not _TABLES or len(_TABLES[0]) < count:
-        size = max(count, SLICE_BYTES + 4096)
+        size = max(count, HASHED_BYTES + 4096)
         _TABLES[:] = [np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)]) for base in (_BASE, pow(_BASE, -1, 1 << 64))]
     return _TABLES[0], _TABLES[1]
 
