@@ -25,11 +25,16 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WEEKS_PER_YEAR = 53
+def weeks_of_year(path: Column, week: Column) -> Column:
+    """Weeks in the year of a sheet: the latest year in which its week had begun at the date in its path; 52 without a date."""
+    day = F.regexp_extract(path, r"/(\d{4}/\d{2}/\d{2})/", 1)
+    fetched = F.try_to_timestamp(day, F.lit("yyyy/MM/dd")).cast("date")
+    year = F.extract(F.lit("YEAROFWEEK"), fetched) - F.when(week > F.weekofyear(fetched), 1).otherwise(0)
+    return F.coalesce(F.weekofyear(F.make_date(year, F.lit(12), F.lit(28))), F.lit(52))  # 28 December lies in the last week
 
 
 def export_volume_forecast(exports: DataFrame, horizon: int = 4, trend_weeks: int = 0) -> DataFrame:
@@ -62,12 +67,13 @@ def export_volume_forecast(exports: DataFrame, horizon: int = 4, trend_weeks: in
     trend = _recent_trend(exports, trend_weeks)
 
     # Week numbers carry no year: the latest sheet is the one with the newest path.
-    last_week = exports.groupBy("Category").agg(F.max_by("Week", "Source_Path").alias("last_week"))
-    targets = last_week.select("Category", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "last_week")
+    last_week = exports.groupBy("Category").agg(F.max_by("Week", "Source_Path").alias("last_week"), F.max("Source_Path").alias("path"))
+    weeks = F.greatest(weeks_of_year(F.col("path"), F.col("last_week")), "last_week")
+    targets = last_week.select("Category", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "last_week", weeks.alias("weeks"))
     targets = targets.select(
         "Category",
         "step",
-        ((F.col("last_week") + F.col("step") - 1) % WEEKS_PER_YEAR + 1).cast(T.IntegerType()).alias("Week"),
+        ((F.col("last_week") + F.col("step") - 1) % F.col("weeks") + 1).cast(T.IntegerType()).alias("Week"),
     )
     grid = level.join(targets, "Category").join(season, ["Category", "Week"], "left")
     grid = grid.join(trend, ["Category", "Market"], "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -101,9 +102,14 @@ def test_growth_alerts_cover_small_and_new_markets(spark):
 
 def test_forecast_starts_after_the_latest_sheet(spark, data_dir):
     fact = export_fact(spark, f"{data_dir}/sf0.01")
-    latest = {r.Category: r.week for r in fact.groupBy("Category").agg(F.max_by("Week", "Source_Path").alias("week")).collect()}
+    newest = fact.groupBy("Category").agg(F.max_by("Week", "Source_Path").alias("week"), F.max("Source_Path").alias("path")).collect()
+    following = {}
+    for r in newest:
+        fetched = dt.date(*map(int, r.path.split("/")[2:5])).isocalendar()
+        year = fetched.year - (r.week > fetched.week)
+        following[r.Category] = 1 if r.week == dt.date(year, 12, 28).isocalendar().week else r.week + 1
     for r in signals.export_volume_forecast(fact, horizon=1).select("Category", "Week").distinct().collect():
-        assert r.Week == latest[r.Category] % signals.WEEKS_PER_YEAR + 1
+        assert r.Week == following[r.Category]
 
 
 def test_forecast_beats_a_flat_guess_on_held_out_weeks(spark, data_dir):
@@ -128,3 +134,9 @@ def test_forecast_beats_a_flat_guess_on_held_out_weeks(spark, data_dir):
     model_error = (scored["forecast_volume"] - scored["actual"]).abs().sum()
     flat_error = (scored["flat"] - scored["actual"]).abs().sum()
     assert model_error <= flat_error
+
+
+def test_last_week_of_a_year_depends_on_the_year(spark):
+    paths = [("raw/exports/2024/12/30/a/x-uke-52.xlsx", 52), ("raw/exports/2021/01/05/a/x-uke-53.xlsx", 53), ("raw/exports/2020/12/29/a/x-uke-52.xlsx", 52), ("x-uke-52.xlsx", 52)]
+    weeks = spark.createDataFrame(paths, "path string, week int").select(signals.weeks_of_year(F.col("path"), F.col("week")).alias("n"))
+    assert [row.n for row in weeks.collect()] == [52, 53, 53, 52]
