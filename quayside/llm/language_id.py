@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.texts import hash_sample, map_batches, slices
-from quayside.session import ship_package
+from quayside.llm.texts import hash_sample, map_batches, prepare, slices
 
 PROFILE = 400
 LABELLED_ROWS = 20_000
@@ -169,11 +168,12 @@ def keep_known_languages(docs: DataFrame, profiles: Profiles, least: np.ndarray
     what ``fit_least_scores`` returns, by default for the labelled ones of ``docs``.
     """
     least = fit_least_scores(docs, profiles) if least is None else least
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     @F.pandas_udf("string")
     def language(texts):
         found = [profiles.identify(text or "", least)[0] for text in texts]
         return pd.Series([name if name != UNKNOWN else None for name in found], dtype=object)
 
+    language = language.asNondeterministic()  # or the filter would run it a second time
     return docs.withColumn("lang", language("text")).where("lang is not null").select(docs.columns)

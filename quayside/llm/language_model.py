@@ -24,10 +24,11 @@ from quayside.llm.texts import map_batches, slices, store, word_counts, word_has
 
 OWN_UNITS = 6_000
 ENDINGS = 1_000
-CLASSES = 64
+CLASSES = 96
 SWEEPS = 4
 LEAST_USES = 5
-WORD_SWEEPS = 2  # how often all words outside the first units choose their class
+LISTED_SWEEPS = 1  # how often known words outside the first units choose a class before all words do
+USES_AT_ONCE = 1 << 20
 MEMBERS = OWN_UNITS + 1 + ENDINGS  # from here on, one unit stands for all other words of a class
 KNOWN_WORDS = 300_000  # words whose counts every task holds; all others are joined
 BACKOFF = 20.0
@@ -92,35 +93,45 @@ def encode_units(docs: DataFrame, held_out: Column, counts: Counts) -> DataFrame
     )
 
 
-def word_contexts(encoded: DataFrame, classes: np.ndarray) -> DataFrame:
+def word_contexts(encoded: DataFrame, classes: np.ndarray, listed_only: bool = False) -> DataFrame:
     """(known, word, unit, around): classes before and after the uses of each word that is no frequent one, in parts.
 
+    With ``listed_only``, of known words alone.
+
     ``word`` is a place among the known words or a hash.  ``around`` has two bytes
     for each use: the class before, and ``CLASSES`` plus the class after.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, uses = [], 0
         for batch in batches:
-            parts = []
             for units, listed, rest in zip(*(batch.column(i) for i in range(3))):
                 units = np.frombuffer(units.as_py(), np.int16)
                 at = np.flatnonzero(units > OWN_UNITS)
                 word = np.frombuffer(listed.as_py(), np.int32).astype(np.int64)
                 known = word >= 0
                 word[~known] = rest.values.to_numpy() if rest.is_valid else 0
+                if listed_only:
+                    known, word, at = known[known], word[known], at[known]
                 group = classes[units]
                 parts.append((known, word, units[at], np.column_stack([np.where(at > 0, group[at - 1], classes[0]), CLASSES + group[at + 1]]).astype(np.uint8)))
-            if not parts:
-                continue
-            known, word, unit, around = (np.concatenate(p) for p in zip(*parts))
-            order = np.lexsort((word, known))
-            known, word, unit, around = known[order], word[order], unit[order], around[order]
-            first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (known[1:] != known[:-1])][: len(word)])
-            ends = np.r_[first, len(word)].astype(np.int32) * 2
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(known[first]), pa.array(word[first]), pa.array(unit[first].astype(np.int32)), pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(around.tobytes())])],
-                ["known", "word", "unit", "around"],
-            )
+                uses += len(at)
+                if uses >= USES_AT_ONCE:
+                    yield by_word(parts)
+                    parts, uses = [], 0
+        if parts:
+            yield by_word(parts)
+
+    def by_word(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        known, word, unit, around = (np.concatenate(p) for p in zip(*parts))
+        order = np.lexsort((word, known))
+        known, word, unit, around = known[order], word[order], unit[order], around[order]
+        first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (known[1:] != known[:-1])][: len(word)])
+        ends = np.r_[first, len(word)].astype(np.int32) * 2
+        return pa.RecordBatch.from_arrays(
+            [pa.array(known[first]), pa.array(word[first]), pa.array(unit[first].astype(np.int32)), pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(around.tobytes())])],
+            ["known", "word", "unit", "around"],
+        )
 
     return map_batches(encoded.where("not held_out").select("units", "listed", "rest"), count, "known boolean, word long, unit int, around binary")
 
@@ -158,9 +169,11 @@ def choose_classes(around: DataFrame, contexts: np.ndarray, classes: np.ndarray)
     return map_batches(dealt, choose, "known boolean, word long, unit int, n long, class int")
 
 
-def place_words(encoded: DataFrame, chosen: DataFrame, counts: Counts) -> DataFrame:
+def place_words(encoded: DataFrame, chosen: DataFrame, counts: Counts, listed_only: bool = False) -> DataFrame:
     """``encoded`` with words of a class of their own choice under the unit of that class's members.
 
+    With ``listed_only``, known words alone, which needs no join.
+
     Adds to each text: ``more_known`` and ``more_logs`` of words that only ``chosen`` has, and ``word_logs``, the part of
     the probability that depends on a word's uses.
     """
@@ -168,9 +181,13 @@ def place_words(encoded: DataFrame, chosen: DataFrame, counts: Counts) -> DataFr
     found = chosen.where("known and class >= 0").select("word", "class").toArrow().to_pandas()
     own[found["word"].to_numpy(np.int64)] = found["class"]
     sent = encoded.sparkSession.sparkContext.broadcast((own, counts.counts))
-    others = chosen.where("not known").select("word", "n", "class")
-    rest = encoded.select("row", F.posexplode("rest").alias("at", "word")).join(others, "word").groupBy("row").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
-    columns = encoded.columns[: encoded.columns.index("rest") + 1]
+    columns = encoded.columns[: encoded.columns.index("rest") + listed_only]
+    if listed_only:
+        texts = encoded.select(*columns, F.lit(None).cast("array<struct<at:int,n:bigint,class:int>>").alias("found"))
+    else:
+        others = chosen.where("not known").select("word", "n", "class")
+        rest = encoded.select("row", F.posexplode("rest").alias("at", "word")).join(others, "word").groupBy("row").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
+        texts = encoded.select(columns).join(rest, "row", "left")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, numbers = sent.value
@@ -192,7 +209,7 @@ def place_words(encoded: DataFrame, chosen: DataFrame, counts: Counts) -> DataFr
             yield pa.RecordBatch.from_arrays([new[0] if c == "units" else batch.column(i) for i, c in enumerate(columns)] + new[1:], [*columns, "more_known", "more_logs", "word_logs"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.select(columns).schema)
-    return map_batches(encoded.select(columns).join(rest, "row", "left"), place, f"{schema}, more_known long, more_logs double, word_logs double")
+    return map_batches(texts, place, f"{schema}, more_known long, more_logs double, word_logs double")
 
 
 def class_contexts(encoded: DataFrame, classes: np.ndarray) -> np.ndarray:
@@ -256,15 +273,19 @@ def exchange(contexts: np.ndarray, classes: np.ndarray, rounds: int = 10) -> np.
 
 
 def learn_classes(encoded: DataFrame, counts: Counts) -> tuple[DataFrame, DataFrame, np.ndarray, np.ndarray]:
-    """Texts with all words placed, the words' choices, the class of each unit, and the class contexts under these classes."""
+    """Texts with all words placed, the words' choices, the class of each unit, and the class contexts under these classes.
+
+    Known words choose first, from a table that every task holds.  Then all words choose, next to
+    neighbours that are mostly placed, so texts are joined with their rare words only once.
+    """
     units = np.arange(MEMBERS)
     classes = np.r_[np.where(units < CLASSES // 2, units, CLASSES // 2 + units % (CLASSES // 2)), np.arange(CLASSES)]
     for _ in range(SWEEPS):
         classes = exchange(class_contexts(encoded, classes), classes)
     contexts = class_contexts(encoded, classes)
-    for _ in range(WORD_SWEEPS):
-        chosen = store(choose_classes(word_contexts(encoded, classes), contexts, classes), "word-classes")
-        encoded = store(place_words(encoded, chosen, counts), "placed-units")
+    for listed_only in [True] * LISTED_SWEEPS + [False]:
+        chosen = store(choose_classes(word_contexts(encoded, classes, listed_only), contexts, classes), "word-classes")
+        encoded = store(place_words(encoded, chosen, counts, listed_only), "placed-units")
         contexts = class_contexts(encoded, classes)
         classes = exchange(contexts, classes)
         contexts = class_contexts(encoded, classes)
@@ -314,7 +335,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     scored = map_batches(encoded.select("row", "units"), score, "row long, score double")
     floor = float(np.log10(counts.tokens + counts.distinct + 1))
     return (
-        encoded.drop("units", "listed", "rest").join(scored, "row").select(
+        encoded.drop("units", "listed").join(scored, "row").select(
             "doc_id", "held_out", "n_tokens",
             (F.col("n_known") + F.col("more_known") + int(counts.texts > 0)).alias("n_known"),
             F.lit(counts.tokens).cast("long").alias("train_tokens"),

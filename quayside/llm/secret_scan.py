@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.texts import map_batches, slices, word_counts
-from quayside.session import ship_package
+from quayside.llm.texts import map_batches, prepare, slices, word_counts
 
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
@@ -163,7 +162,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", ranks: dict[str, int
     """``docs`` with every secret of ``text`` replaced by ``mark`` and ``n_chars``, if there, counted anew; a null text stays null."""
     ranks = common_words(docs) if ranks is None else ranks
 
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     @F.pandas_udf("string")
     def redact(texts):

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.session import shared_dir, ship_package
@@ -23,12 +23,13 @@ SLICE_BYTES = 2 << 20
 HASHED_BYTES = 1 << 18
 CACHED_WORDS = 300_000
 PLACES = 1 << 26
+BATCH_ROWS = 2_000  # texts can be long: a batch is held several times, by Spark and by Python
 UNSURE = 3
 
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable on every executor; a finished task gives its memory back."""
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
@@ -37,6 +38,12 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
     return rows.mapInArrow(run, schema)
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make this package importable on executors, and hand texts to Python in small batches."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def release_memory() -> None:
     """Return freed memory to the system: Python workers live on for later tasks of any job."""
     pa.default_memory_pool().release_unused()
@@ -167,14 +174,14 @@ def settled(values: DataFrame, size: int = PLACES) -> Callable[[Column], Column]
     table = np.zeros(size // 32, np.uint64)
     table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
     sent = values.sparkSession.sparkContext.broadcast(table)
-    ship_package(values.sparkSession)
+    prepare(values.sparkSession)
 
     @F.pandas_udf("int")
     def look_up(rows):
         place = rows.to_numpy(np.int64) % size
         return pd.Series((sent.value[place // 32] >> (2 * (place % 32)).astype(np.uint64) & np.uint64(3)).astype(np.int32))
 
-    return look_up
+    return look_up.asNondeterministic()  # filters on the result must not look up again
 
 
 def hash_sample(rows: DataFrame, limit: int, key: str) -> DataFrame:

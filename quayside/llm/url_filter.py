@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.boosting import Trees, fit
-from quayside.llm.texts import hash_sample
-from quayside.session import ship_package
+from quayside.llm.texts import hash_sample, prepare
 
 # (host, path, verdict); a rule holds for its host, all subdomains, and paths that start with its own.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -89,7 +88,7 @@ def judge_urls(pages: DataFrame, rules=RULES, limit: int = LABELLED_ROWS) -> Dat
     meant for the rest.  The trees judge all addresses without a rule.
     A null url, or one without ``://``, has an empty host and path and is judged by the trees too.
     """
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     parts = with_rules(pages.select("page_id", "url"), rules)
     trees, suffixes = fit_urls(parts.where("rule is not null or spared").withColumn("verdict", F.coalesce("rule_verdict", F.lit("allow"))), limit)
 
