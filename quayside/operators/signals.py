@@ -11,11 +11,16 @@ deliberately simple, explainable and fully distributed:
   as far as the history supports it.  An optional year-on-year trend over the
   last ``trend_weeks`` weeks scales it further.  Forecasts cover the
   ``horizon`` weeks after the category's latest sheet.
+* ``port_activity_forecast``: per port and day, the port's recent daily rate,
+  drawn towards its longer-run rate as if that were some more days of history,
+  times a weekday index pooled over all ports and shrunk towards 1.
 * ``port_visit_anomalies``: per port and day, visit counts and mean stays are
   compared with the port's own robust baseline (median and median absolute
   deviation over its days, from mergeable quantile sketches); a day is flagged
   when its robust z-score exceeds ``threshold``.  The deviation has a floor, so
-  ports whose days are nearly all alike can be flagged too.
+  ports whose days are nearly all alike can be flagged too.  Days without visits
+  count, from the port's first visit to the last day that any port has one, so
+  a busy port that falls silent is flagged.
 * ``export_growth_alerts``: (category, market) groups whose summed volume grew
   by at least ``min_growth_percent`` on the previous year, or that are new;
   below ``min_volume`` the severity is low.
@@ -109,6 +114,38 @@ def _recent_trend(exports: DataFrame, trend_weeks: int) -> DataFrame:
     )
 
 
+def port_activity_forecast(
+    events: DataFrame, as_of: str, horizon: int = 30, recent_days: int = 28, long_days: int = 112, prior_days: float = 14.0
+) -> DataFrame:
+    """Expected visits per port for each of the ``horizon`` days from ``as_of`` on.
+
+    Only visits that start before ``as_of`` (a date, UTC) count.  Every port with such a
+    visit gets all days; one without visits in the last ``long_days`` days gets 0.
+    """
+    day = F.to_date("StartTime")
+    start = F.lit(as_of).cast("date")
+    visits = events.filter((F.col("EventType") == "port_visit") & F.col("PortId").isNotNull() & (day < start)).select("PortId", day.alias("day"))
+    age = F.datediff(start, "day")  # 1 for the last day before the forecast
+    span = F.least(F.max(age), F.lit(long_days))  # a table can be younger than the longer run
+    days = visits.agg(span.alias("long"), F.least(span, F.lit(recent_days)).alias("recent"))
+    ports = visits.groupBy("PortId").agg(F.count_if(age <= recent_days).alias("recent_visits"), F.count_if(age <= long_days).alias("long_visits"))
+    rate = (F.col("recent_visits") + prior_days * F.col("long_visits") / F.col("long")) / (F.col("recent") + prior_days)
+    rates = ports.crossJoin(F.broadcast(days)).select("PortId", rate.alias("rate"))
+
+    # Whole weeks only, so that each weekday has had equally many days.
+    weekdays = visits.filter(age <= long_days // 7 * 7).groupBy(F.weekday("day").alias("weekday")).agg(F.count("*").alias("n"))
+    mean = weekdays.agg(F.avg("n").alias("mean"), F.var_samp("n").alias("spread"))
+    # Counts of unrelated visits vary by their mean; only what exceeds that is a weekly pattern.
+    weight = F.when(F.col("spread") > F.col("mean"), 1 - F.col("mean") / F.col("spread")).otherwise(0.0)
+    index = weekdays.crossJoin(F.broadcast(mean)).select("weekday", (1 + weight * (F.col("n") / F.col("mean") - 1)).alias("index"))
+
+    dates = F.explode(F.sequence(start, F.date_add(start, horizon - 1)))
+    grid = rates.select("PortId", "rate", dates.alias("visit_date")).withColumn("weekday", F.weekday("visit_date"))
+    return grid.join(F.broadcast(index), "weekday", "left").select(
+        "PortId", "visit_date", (F.col("rate") * F.coalesce("index", F.lit(1.0))).alias("predicted_visits")
+    )
+
+
 def port_visit_anomalies(events: DataFrame, threshold: float = 3.5, accuracy: int = 10_000) -> DataFrame:
     visits = events.filter(
         (F.col("EventType") == "port_visit") & F.col("PortId").isNotNull() & (F.col("DurationHours") > 0)
@@ -117,6 +154,10 @@ def port_visit_anomalies(events: DataFrame, threshold: float = 3.5, accuracy: in
         F.count(F.lit(1)).alias("visits"),
         F.avg(F.col("DurationHours").cast(T.DoubleType())).alias("mean_stay"),
     )
+    last = daily.agg(F.max("visit_date").alias("last"))
+    opened = daily.groupBy("PortId").agg(F.min("visit_date").alias("first")).crossJoin(F.broadcast(last))
+    every_day = opened.select("PortId", F.explode(F.sequence("first", "last")).alias("visit_date"))
+    daily = every_day.join(daily, ["PortId", "visit_date"], "left").fillna(0, ["visits"])
     medians = daily.groupBy("PortId").agg(
         F.percentile_approx("visits", 0.5, accuracy).alias("med_visits"),
         F.percentile_approx("mean_stay", 0.5, accuracy).alias("med_stay"),

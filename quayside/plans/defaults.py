@@ -31,6 +31,9 @@ REGIONAL_LAST_MONTH = "2024-11-01"
 BACKFILL_FIRST_DAY = "2024-10-01"
 BACKFILL_LAST_DAY = "2024-10-31"
 
+# First day of the port activity forecast.
+FORECAST_AS_OF = "2024-09-01"
+
 # Dashboard slicers of the event and export pages.
 EVENT_SLICE = {"date_from": "2024-06-01", "date_to": "2024-08-31", "event_types": ["port_visit"]}
 EXPORT_SLICE = {

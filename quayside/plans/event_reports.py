@@ -319,6 +319,11 @@ def approx_stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_stay_quantiles(_events(spark, folder))
 
 
+def port_activity_forecast(spark: SparkSession, folder: str, as_of: str = D.FORECAST_AS_OF) -> DataFrame:
+    """Visits to expect at each port on each of the next 30 days."""
+    return signals.port_activity_forecast(_events(spark, folder), as_of)
+
+
 def port_visit_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Ports and days whose visit count or mean stay departs from the port's usual pattern."""
     return signals.port_visit_anomalies(_events(spark, folder))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import approximate, signals
@@ -68,6 +70,10 @@ def test_anomalies_match_brute_force(spark, data_dir):
         "PortId", F.to_date("StartTime").alias("day"), F.col("DurationHours").cast("double").alias("d")
     ).toPandas()
     daily = visits.groupby(["PortId", "day"]).agg(visits=("d", "size"), stay=("d", "mean")).reset_index()
+    last = daily["day"].max()
+    opened = daily.groupby("PortId")["day"].min()
+    every_day = [(port, first + dt.timedelta(n)) for port, first in opened.items() for n in range((last - first).days + 1)]
+    daily = pd.DataFrame(every_day, columns=["PortId", "day"]).merge(daily, how="left").fillna({"visits": 0})
 
     def lower_median(values):
         # The sketch returns an observed value: the lower median for an even count.
@@ -77,8 +83,8 @@ def test_anomalies_match_brute_force(spark, data_dir):
     expected = set()
     for port, g in daily.groupby("PortId"):
         for col in ("visits", "stay"):
-            med = lower_median(g[col].tolist())
-            mad = lower_median((g[col] - med).abs().tolist())
+            med = lower_median(g[col].dropna().tolist())
+            mad = lower_median((g[col] - med).abs().dropna().tolist())
             z = (g[col] - med) / max(mad * 1.4826, math.sqrt(max(med, 1)) if col == "visits" else med / 4)
             expected |= {(port, day) for day, score in zip(g["day"], z) if abs(score) > 3.5}
     assert got == expected
@@ -94,6 +100,41 @@ def test_a_quiet_port_with_one_busy_day_is_flagged(spark):
     assert [(r.visits, r.reason) for r in found] == [(50, "visits")]
 
 
+def test_a_busy_port_that_falls_silent_is_flagged(spark):
+    rows = [("busy", "port_visit", dt.datetime(2024, 3, day, 8), 5.0) for day in range(1, 29) for _ in range(0 if day == 20 else 30)]
+    rows += [("other", "port_visit", dt.datetime(2024, 3, 29, 8), 5.0)]
+    events = spark.createDataFrame(rows, "PortId string, EventType string, StartTime timestamp, DurationHours double")
+    found = signals.port_visit_anomalies(events).orderBy("visit_date").collect()
+    assert [(r.PortId, r.visit_date.day, r.visits, r.reason) for r in found] == [("busy", 20, 0, "visits"), ("busy", 29, 0, "visits")]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("as_of", ["2024-06-01", "2024-09-01"])
+def test_port_forecast_is_no_worse_than_the_last_four_weeks(spark, data_dir, size, as_of):
+    start = dt.date.fromisoformat(as_of)
+    events = tables.event_fact(spark, f"{data_dir}/{size}").filter("EventType = 'port_visit' AND PortId IS NOT NULL")
+    got = signals.port_activity_forecast(events, as_of).toPandas()
+    daily = events.groupBy("PortId", F.to_date("StartTime").alias("visit_date")).agg(F.count("*").alias("n")).toPandas()
+    before = daily[daily["visit_date"] < start]
+    assert len(got) == 30 * before["PortId"].nunique() and (got["predicted_visits"] >= 0).all()
+    recent = before[before["visit_date"] >= start - dt.timedelta(28)].groupby("PortId")["n"].sum() / 28
+    both = got.merge(daily, how="left", on=["PortId", "visit_date"]).fillna({"n": 0})
+    plain = both["PortId"].map(recent).fillna(0)
+    assert ((both["predicted_visits"] - both["n"]) ** 2).sum() <= 1.02 * ((plain - both["n"]) ** 2).sum()
+
+
+def test_port_forecast_ignores_later_visits_and_keeps_rare_ports(spark):
+    def forecast(rows):
+        events = spark.createDataFrame([("port_visit", port, dt.datetime(*day)) for port, day in rows], "EventType string, PortId string, StartTime timestamp")
+        return {(r.PortId, r.visit_date.day): r.predicted_visits for r in signals.port_activity_forecast(events, "2024-09-01", horizon=2).collect()}
+
+    rows = [("a", (2024, 8, 31, 23, 59, 59)), ("a", (2024, 8, 30)), ("old", (2023, 1, 1))]
+    known = forecast(rows)
+    assert set(known) == {("a", 1), ("a", 2), ("old", 1), ("old", 2)}
+    assert known["old", 1] == 0 < known["a", 1]
+    assert forecast([*rows, ("a", (2024, 9, 1)), ("new", (2024, 9, 2))]) == known
+
+
 def test_growth_alerts_cover_small_and_new_markets(spark):
     rows = spark.createDataFrame([("c", "small", 3.0, 1.0), ("c", "new", 30.0, 0.0), ("c", "flat", 30.0, 30.0)], "Category string, Market string, cur double, prev double")
     exports = rows.select("Category", "Market", *(F.col(a).cast("decimal(18,2)").alias(b) for a, b in (("cur", "Current_Week_Volume"), ("prev", "Previous_Year_Volume"))))
