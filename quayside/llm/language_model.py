@@ -183,28 +183,36 @@ def place_words(encoded: DataFrame, chosen: DataFrame, counts: Counts, listed_on
     sent = encoded.sparkSession.sparkContext.broadcast((own, counts.counts))
     columns = encoded.columns[: encoded.columns.index("rest") + listed_only]
     if listed_only:
-        texts = encoded.select(*columns, F.lit(None).cast("array<struct<at:int,n:bigint,class:int>>").alias("found"))
+        found = {"found": "array<bigint>", "more_known": "long", "more_logs": "double", "rest_logs": "double"}
+        texts = encoded.select(*columns, *(F.lit(None).cast(t).alias(c) for c, t in found.items()))
     else:
         others = chosen.where("not known").select("word", "n", "class")
-        rest = encoded.select("row", F.posexplode("rest").alias("at", "word")).join(others, "word").groupBy("row").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
+        chose = F.col("class") >= 0
+        rest = encoded.select("row", F.posexplode("rest").alias("at", "word")).join(others, "word").groupBy("row").agg(
+            F.collect_list(F.when(chose, F.col("at").cast("long") * CLASSES + F.col("class"))).alias("found"),  # most are too rare to choose
+            F.count("*").alias("more_known"),
+            F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"),
+            F.sum(F.log10(F.col("n") + F.when(chose, 0.5).otherwise(1.0))).alias("rest_logs"),
+        )
         texts = encoded.select(columns).join(rest, "row", "left")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, numbers = sent.value
         for batch in batches:
             out = []
-            for units, listed, found in zip(*(batch.column(batch.schema.get_field_index(c)) for c in ("units", "listed", "found"))):
+            for units, listed, found, more_known, more_logs, rest_logs in zip(
+                *(batch.column(batch.schema.get_field_index(c)) for c in ("units", "listed", "found", "more_known", "more_logs", "rest_logs"))
+            ):
                 units, word = np.frombuffer(units.as_py(), np.int16).copy(), np.frombuffer(listed.as_py(), np.int32)
                 group = np.where(word >= 0, own[word], -1) if len(own) else np.full(len(word), -1)
                 uses = np.where(word >= 0, numbers[word], 0) if len(own) else np.zeros(len(word), np.int64)
-                more = 0.0
-                if found.is_valid:
-                    at, n, chosen = (found.values.field(i).to_numpy() for i in range(3))
-                    at = np.flatnonzero(word < 0)[at]
-                    group[at], uses[at], more = chosen, n, float(np.log10(n + 1.0).sum())
+                logs = np.log10(uses + np.where(group >= 0, 0.5, 1.0))[word >= 0].sum()
+                if found.is_valid and len(found):
+                    at, chosen = np.divmod(found.values.to_numpy(), CLASSES)
+                    group[np.flatnonzero(word < 0)[at]] = chosen
                 spot = np.flatnonzero(units > OWN_UNITS)
                 units[spot[group >= 0]] = MEMBERS + group[group >= 0]
-                out.append((units.tobytes(), len(found.values) if found.is_valid else 0, more, float(np.log10(uses + np.where(group >= 0, 0.5, 1.0)).sum())))
+                out.append((units.tobytes(), more_known.as_py() or 0, more_logs.as_py() or 0.0, float(logs) + (rest_logs.as_py() or 0.0)))
             new = [pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, (pa.binary(), pa.int64(), pa.float64(), pa.float64()))]
             yield pa.RecordBatch.from_arrays([new[0] if c == "units" else batch.column(i) for i, c in enumerate(columns)] + new[1:], [*columns, "more_known", "more_logs", "word_logs"])
 
