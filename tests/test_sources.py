@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import workbooks
 from quayside.plans import export_runs
+from quayside.schemas import EVENT_FEED
 from quayside.sources import delimited, raw_json
 from quayside.sources.monthly import MonthlyTable
 from quayside.sources.warehouse import Warehouse
@@ -170,3 +171,16 @@ def test_every_workbook_file_gets_an_outcome(spark, tmp_path):
     for i in (1, 2):
         assert (found[i].Week, found[i].Category, found[i].market_rows, str(found[i].Total_Volume), str(found[i].Previous_Year_Volume)) == (7, "sild_og_makrell", 2, "4.01", "2.00")
     assert all(found[i].market_rows == found[i].Total_Volume == 0 for i in range(3, 7)) and found[3].Week is None and found[4].Week == 7
+
+
+def test_new_documents_are_landed_without_replacing_files(spark, tmp_path, monkeypatch):
+    row = ("e1", "port_visit", "page1.json", 0, dt.datetime(2024, 2, 1, 6))
+    given = spark.createDataFrame([row], "event_id string, event_type string, file_name string, position int, delivered_at timestamp")
+    feed = given.select(*(F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_FEED))
+    replaced = []
+    move_over = raw_json.move_over
+    monkeypatch.setattr(raw_json, "move_over", lambda spark, source, target: (replaced.append(target), move_over(spark, source, target)))
+    for times, kind in enumerate(("port_visit", "fishing")):
+        (landed,) = raw_json.land_documents(feed.withColumn("event_type", F.lit(kind)), str(tmp_path), per_page=True)
+        assert spark.read.json(landed).select("events.event_type").first()[0] == [kind]
+        assert len(replaced) == times
