@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.texts import hash_sample, map_batches, prepare, slices
+from quayside.llm.texts import map_batches, prepare, slices
 
 PROFILE = 400
-LABELLED_ROWS = 20_000
 UNKNOWN = "und"
-HELD_OUT_ROWS = 4_000
+STEPS = 10_000  # scores are counted in steps of this part, so any number of texts gives a table of bounded size
+HELD_GRAMS = 1 << 20
 CUTS = (8, 16, 32, 64, 128, 256, 512)  # held-out texts are also scored when cut to so many characters
 BANDS = np.array([1 / 32, 1 / 16, 1 / 8, 1 / 4, 3 / 8, 1 / 2, 3 / 4, 1])  # text lengths, as distinct n-grams for each place of a profile
 BLOCK_CHARS = 1 << 20
@@ -50,6 +50,11 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
         two = codes[:-1] << 21 | codes[1:]
         three = two[:-1] << 21 | codes[2:]
         parts.append(np.unique(np.concatenate([codes[letters], two[letters[:-1] | letters[1:]], three[letters[1:-1]]]), return_counts=True))
+    return add_counts(parts)
+
+
+def add_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of several results of ``ngram_counts``."""
     if len(parts) == 1:
         return parts[0]
     grams, place = np.unique(np.concatenate([p[0] for p in parts] or [np.empty(0, np.int64)]), return_inverse=True)
@@ -89,22 +94,33 @@ class Profiles:
         return self.languages[best] if least is None or scores[best] >= least[band] else UNKNOWN, float(scores[best])
 
 
-def fit_profiles(labelled: DataFrame, size: int = PROFILE, limit: int = LABELLED_ROWS) -> Profiles:
-    """Profiles from the texts and ``lang`` of about ``limit`` labelled documents."""
-    rows = hash_sample(labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang"), limit, "doc_id")
+def fit_profiles(labelled: DataFrame, size: int = PROFILE) -> Profiles:
+    """Profiles from the texts and ``lang`` of all labelled documents."""
+    rows = labelled.where("lang is not null and text is not null")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        held = 0
         for part, texts in slices(batches):
             by_language: dict[str, list[str]] = {}
             for language, text in zip(part.column(1).to_pylist(), texts):
                 by_language.setdefault(language, []).append(text.decode("utf-8", "replace"))
             for language, own in by_language.items():
-                grams, counts = ngram_counts("\n".join(own))
-                yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
-
-    counted = map_batches(rows.select("text", "lang"), count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+                parts.setdefault(language, []).append(ngram_counts("\n".join(own)))
+                held += len(parts[language][-1][0])
+            if held > HELD_GRAMS:
+                yield from counted(parts)
+                parts, held = {}, 0
+        yield from counted(parts)
+
+    def counted(parts: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+        for language, own in parts.items():
+            grams, counts = add_counts(own)
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
+
+    counts = map_batches(rows.select("text", "lang"), count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
-    top = counted.withColumn("place", place).where(F.col("place") < size).select("lang", "gram", "place").toArrow().to_pandas()
+    top = counts.withColumn("place", place).where(F.col("place") < size).select("lang", "gram", "place").toArrow().to_pandas()
     languages = sorted(top["lang"].unique())
     grams = np.unique(top["gram"].to_numpy(np.int64))
     places = np.full((len(grams), len(languages)), size)
@@ -130,35 +146,48 @@ def held_out(key: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(F.lit("held out"), F.col(key)), F.lit(5)) == 0
 
 
-def fit_least_scores(labelled: DataFrame, profiles: Profiles, limit: int = HELD_OUT_ROWS) -> np.ndarray:
+def fit_least_scores(labelled: DataFrame, profiles: Profiles) -> np.ndarray:
     """The score, by length band, that a text needs to count as one of the learnt languages.
 
     Labelled texts that the profiles were not learnt from show what texts score for their own
     language, and for the nearest other one, which is how a language without a profile looks.
+    All of them count.
     """
-    rows = hash_sample(labelled.where(F.col("lang").isin(profiles.languages) & F.col("text").isNotNull()).select("doc_id", "text", "lang"), limit, "doc_id")
+    rows = labelled.where(F.col("lang").isin(profiles.languages) & F.col("text").isNotNull())
+    shape = (len(BANDS) + 1, 2, STEPS + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, np.int64)
         for part, texts in slices(batches):
-            out = []
             for language, text in zip(part.column(1).to_pylist(), texts):
                 text = text.decode("utf-8", "replace")
                 for cut in (*(c for c in CUTS if c < len(text)), len(text)):
                     band, scores = profiles.scores(text[:cut])
                     if len(scores):
                         at = profiles.languages.index(language)
-                        out.append((band, float(scores[at]), float(np.delete(scores, at).max(initial=0))))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 3, (pa.int32(), pa.float64(), pa.float64()))], ["band", "own", "other"])
+                        total[band, 0, int(scores[at] * STEPS)] += 1
+                        total[band, 1, int(np.delete(scores, at).max(initial=0) * STEPS)] += 1
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], ["cell", "n"])
+
+    found = map_batches(rows.select("text", "lang"), score, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    total = np.zeros(shape, np.int64)
+    total.ravel()[found["cell"].to_numpy(np.int64)] = found["n"]
+    return least_scores(total)
+
 
-    return least_scores(map_batches(rows.select("text", "lang"), score, "band int, own double, other double").toArrow().to_pandas())
+def quantile(counts: np.ndarray, share: float) -> float:
+    """The score that ``share`` of the texts stay under, given how many texts have each step."""
+    place = share * (counts.sum() - 1)
+    low, high = np.searchsorted(np.cumsum(counts), [np.floor(place), np.ceil(place)], side="right")
+    return (low + (high - low) * (place % 1)) / STEPS
 
 
-def least_scores(found: pd.DataFrame) -> np.ndarray:
+def least_scores(total: np.ndarray) -> np.ndarray:
     """For each band, half-way from the high scores for other languages to the low ones for the own, if that keeps nearly all texts."""
-    bands = found.groupby("band")
-    own, other = bands["own"].quantile(0.01), bands["other"].quantile(0.99)
-    least = np.minimum((own + other) / 2, bands["own"].quantile(0.002))
-    return np.interp(np.arange(len(BANDS) + 1), least.index, least) if len(least) else np.zeros(len(BANDS) + 1)
+    bands = [band for band, (own, _) in enumerate(total) if own.any()]
+    least = [min((quantile(own, 0.01) + quantile(other, 0.99)) / 2, quantile(own, 0.002)) for own, other in total[bands]]
+    return np.interp(np.arange(len(total)), bands, least) if bands else np.zeros(len(total))
 
 
 def keep_known_languages(docs: DataFrame, profiles: Profiles, least: np.ndarray | None = None) -> DataFrame:
