@@ -7,6 +7,7 @@ what ``bytes.split()`` returns for UTF-8 text.
 from __future__ import annotations
 
 import ctypes
+import gc
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -23,7 +24,8 @@ SLICE_BYTES = 2 << 20
 HASHED_BYTES = 1 << 18
 CACHED_WORDS = 300_000
 PLACES = 1 << 26
-BATCH_ROWS = 2_000  # texts can be long: a batch is held several times, by Spark and by Python
+BATCH_ROWS = 2_000
+BATCH_BYTES = 2 << 20  # texts can be long: a batch is held several times, by Spark and by Python
 UNSURE = 3
 
 
@@ -42,10 +44,12 @@ def prepare(spark: SparkSession) -> None:
     """Make this package importable on executors, and hand texts to Python in small batches."""
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def release_memory() -> None:
     """Return freed memory to the system: Python workers live on for later tasks of any job."""
+    gc.collect()  # objects that refer to each other are still there
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
     if trim:
