@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.texts import map_batches, slices, store, word_counts, word_hashes
+from quayside.llm.texts import binary_array, binary_items, map_batches, shuffles_freed, slices, span_hashes, store, word_counts, word_hashes, word_spans
 
 OWN_UNITS = 6_000
 ENDINGS = 1_000
@@ -32,11 +32,21 @@ USES_AT_ONCE = 1 << 20
 MEMBERS = OWN_UNITS + 1 + ENDINGS  # from here on, one unit stands for all other words of a class
 KNOWN_WORDS = 300_000  # words whose counts every task holds; all others are joined
 BACKOFF = 20.0
+TOKENS_AT_ONCE = 1 << 20
+UNITS_A_BLOCK = 64
+CRC_STEPS = np.array([zlib.crc32(bytes([255 - i])) ^ 0xFF000000 for i in range(256)], np.uint32)
 
 
-def ending(word: bytes) -> int:
-    """The unit, after those of frequent words, that a word's last bytes put it in."""
-    return OWN_UNITS + 1 + zlib.crc32(word[-3:]) % ENDINGS
+def endings(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The units, after those of frequent words, that the last three bytes of words put them in: by their CRC-32.
+
+    The words stand between ``starts`` and ``ends``.
+    """
+    crc = np.full(len(starts), 0xFFFFFFFF, np.uint32)
+    for back in (3, 2, 1):
+        long = ends - starts >= back
+        crc = np.where(long, CRC_STEPS[(crc ^ codes[ends - np.where(long, back, 1)]) & 255] ^ (crc >> 8), crc)
+    return OWN_UNITS + 1 + (~crc % ENDINGS).astype(np.int64)
 
 
 @dataclass
@@ -51,7 +61,7 @@ class Counts:
 
     def units(self) -> np.ndarray:
         own = min(OWN_UNITS, len(self.words))
-        return np.r_[np.arange(1, own + 1), [ending(w) for w in self.words[own:]]].astype(np.int16)
+        return np.r_[np.arange(1, own + 1), endings(*word_spans([b" ".join(self.words[own:])])[:3])].astype(np.int16)
 
 
 def count_tokens(table: DataFrame, texts: int) -> Counts:
@@ -61,30 +71,54 @@ def count_tokens(table: DataFrame, texts: int) -> Counts:
     return Counts((total.n or 0) + texts, total.v + (texts > 0), texts, [bytes(w) for w in top["word"]], top["n"].to_numpy(np.int64))
 
 
+class Places:
+    """Finds words by their hashes: sorted hashes, and where those with the same first bits begin."""
+
+    BITS = 20
+
+    def __init__(self, words: list[bytes]) -> None:
+        hashes = word_hashes([b" ".join(words)])[0]
+        self.order = np.r_[np.argsort(hashes), -1].astype(np.int32)
+        self.hashes = np.r_[np.sort(hashes), np.uint64(0xFFFFFFFFFFFFFFFF)]
+        self.first = np.searchsorted(self.hashes[:-1], np.arange(1 << self.BITS, dtype=np.uint64) << np.uint64(64 - self.BITS)).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word, -1 for others."""
+        at = self.first[hashes >> np.uint64(64 - self.BITS)]
+        behind = np.flatnonzero(self.hashes[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < hashes[behind]]
+        return np.where(self.hashes[at] == hashes, self.order[at], np.int32(-1))
+
+
 def encode_units(docs: DataFrame, held_out: Column, counts: Counts) -> DataFrame:
     """Units of every text, and which words are behind those that are no frequent word.
 
     ``listed`` has their places among the known words, or -1; the hashes of the latter are in ``rest``.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((b" ".join(counts.words), counts.counts, counts.units()))
+    sent = docs.sparkSession.sparkContext.broadcast((Places(counts.words), np.log10(counts.counts + 1.0), counts.units()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        joined, numbers, units = sent.value
-        place = {word: i for i, word in enumerate(joined.split())}
-        logs = np.log10(numbers + 1.0)
+        places, logs, units = sent.value
         for part, texts in slices(batches):
-            out = []
-            for text in texts:
-                words = text.lower().split()
-                at = np.fromiter((place.get(w, -1) for w in words), np.int32, len(words))
-                rest = [words[i] for i in np.flatnonzero(at < 0).tolist()]
-                code = np.zeros(len(words) + 1, np.int16)
-                code[:-1] = units[at] if len(units) else 0
-                code[:-1][at < 0] = [ending(w) for w in rest]
-                known = at[at >= 0]
-                hashes = word_hashes([b" ".join(rest)])[0].view(np.int64) if rest else None
-                out.append((len(words) + 1, len(known), float(logs[known].sum()), code.tobytes(), at[code[:-1] > OWN_UNITS].tobytes(), hashes))
-            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary(), pa.list_(pa.int64())))]
+            codes, starts, ends, numbers = word_spans([text.lower() for text in texts])
+            hashes = span_hashes(codes, starts, ends)
+            at = places.find(hashes)
+            known, rest = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
+            unit = np.zeros(len(at), np.int16)
+            unit[known] = units[at[known]]
+            unit[rest] = endings(codes, starts[rest], ends[rest])
+            bounds, text = np.r_[0, np.cumsum(numbers)], np.repeat(np.arange(len(texts)), numbers)
+            listed = np.flatnonzero(unit > OWN_UNITS)
+            columns = [
+                pa.array(numbers + 1, pa.int64()),
+                pa.array(np.bincount(text[known], minlength=len(texts)), pa.int64()),
+                pa.array(np.bincount(text[known], logs[at[known]], len(texts)), pa.float64()),
+                binary_array(np.insert(unit, bounds[1:], 0), bounds + np.arange(len(bounds))),
+                binary_array(at[listed], np.searchsorted(listed, bounds)),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(rest, bounds), pa.int32()), pa.array(hashes[rest].view(np.int64))),
+            ]
             yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(3)), *columns], ["row", "doc_id", "held_out", "n_tokens", "n_known", "known_logs", "units", "listed", "rest"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text")
@@ -93,7 +127,16 @@ def encode_units(docs: DataFrame, held_out: Column, counts: Counts) -> DataFrame
     )
 
 
-def word_contexts(encoded: DataFrame, classes: np.ndarray, listed_only: bool = False) -> DataFrame:
+def place_known(units: np.ndarray, listed: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """``units`` with known words under the members of the class they chose; ``own`` ends with -1, for words that are not known."""
+    group = own[listed]
+    chose = group >= 0
+    units = units.copy()
+    units[np.flatnonzero(units > OWN_UNITS)[chose]] = MEMBERS + group[chose]
+    return units
+
+
+def word_contexts(encoded: DataFrame, classes: np.ndarray, own: np.ndarray, listed_only: bool = False) -> DataFrame:
     """(known, word, unit, around): classes before and after the uses of each word that is no frequent one, in parts.
 
     With ``listed_only``, of known words alone.
@@ -101,39 +144,45 @@ def word_contexts(encoded: DataFrame, classes: np.ndarray, listed_only: bool = F
     ``word`` is a place among the known words or a hash.  ``around`` has two bytes
     for each use: the class before, and ``CLASSES`` plus the class after.
     """
+    sent = encoded.sparkSession.sparkContext.broadcast(own)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, uses = [], 0
         for batch in batches:
-            for units, listed, rest in zip(*(batch.column(i) for i in range(3))):
-                units = np.frombuffer(units.as_py(), np.int16)
-                at = np.flatnonzero(units > OWN_UNITS)
-                word = np.frombuffer(listed.as_py(), np.int32).astype(np.int64)
-                known = word >= 0
-                word[~known] = rest.values.to_numpy() if rest.is_valid else 0
-                if listed_only:
-                    known, word, at = known[known], word[known], at[known]
-                group = classes[units]
-                parts.append((known, word, units[at], np.column_stack([np.where(at > 0, group[at - 1], classes[0]), CLASSES + group[at + 1]]).astype(np.uint8)))
-                uses += len(at)
-                if uses >= USES_AT_ONCE:
-                    yield by_word(parts)
-                    parts, uses = [], 0
+            units, listed = binary_items(batch.column(0), np.int16)[0], binary_items(batch.column(1), np.int32)[0]
+            at = np.flatnonzero(units > OWN_UNITS)
+            units = place_known(units, listed, sent.value)
+            word, known = listed.astype(np.int64), listed >= 0
+            if listed_only:
+                known, word, at = known[known], word[known], at[known]
+            else:
+                word[~known] = batch.column(2).flatten().to_numpy()
+            group = classes[units].astype(np.uint8)
+            before = np.where(at > 0, group[at - 1], np.uint8(classes[0]))  # a text follows the end of another
+            parts.append((known, word, units[at], np.column_stack([before, CLASSES + group[at + 1]]).astype(np.uint8)))
+            uses += len(at)
+            if uses >= USES_AT_ONCE:
+                yield by_word(parts)
+                parts, uses = [], 0
         if parts:
             yield by_word(parts)
 
     def by_word(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         known, word, unit, around = (np.concatenate(p) for p in zip(*parts))
-        order = np.lexsort((word, known))
+        order = np.concatenate([places[np.argsort(word[places])] for places in (np.flatnonzero(~known), np.flatnonzero(known))])
         known, word, unit, around = known[order], word[order], unit[order], around[order]
-        first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (known[1:] != known[:-1])][: len(word)])
-        ends = np.r_[first, len(word)].astype(np.int32) * 2
+        first = np.flatnonzero(new_word(known, word))
         return pa.RecordBatch.from_arrays(
-            [pa.array(known[first]), pa.array(word[first]), pa.array(unit[first].astype(np.int32)), pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(around.tobytes())])],
+            [pa.array(known[first]), pa.array(word[first]), pa.array(unit[first].astype(np.int32)), binary_array(around.ravel(), np.r_[first, len(word)] * 2)],
             ["known", "word", "unit", "around"],
         )
 
-    return map_batches(encoded.where("not held_out").select("units", "listed", "rest"), count, "known boolean, word long, unit int, around binary")
+    return map_batches(encoded.where("not held_out").select("units", "listed", *["rest"] * (not listed_only)), count, "known boolean, word long, unit int, around binary")
+
+
+def new_word(known: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by word, are the first of their word."""
+    return np.r_[True, (word[1:] != word[:-1]) | (known[1:] != known[:-1])][: len(word)]
 
 
 def choose_classes(around: DataFrame, contexts: np.ndarray, classes: np.ndarray) -> DataFrame:
@@ -144,8 +193,7 @@ def choose_classes(around: DataFrame, contexts: np.ndarray, classes: np.ndarray)
         kept: list[pa.RecordBatch] = []
         for batch in batches:  # sorted by word; the last word of a batch may go on in the next
             whole = pa.Table.from_batches([*kept, batch]).combine_chunks()
-            known, word = (whole[c].to_numpy() for c in ("known", "word"))
-            new = np.flatnonzero((word[1:] != word[:-1]) | (known[1:] != known[:-1])) + 1
+            new = np.flatnonzero(new_word(*(whole[c].to_numpy() for c in ("known", "word"))))
             cut = int(new[-1]) if len(new) else 0
             if cut:
                 yield best(whole.slice(0, cut))
@@ -155,101 +203,115 @@ def choose_classes(around: DataFrame, contexts: np.ndarray, classes: np.ndarray)
 
     def best(rows: pa.Table) -> pa.RecordBatch:
         known, word, unit = (rows[c].to_numpy() for c in ("known", "word", "unit"))
-        parts = rows["around"].to_pylist()
-        first = np.r_[True, (word[1:] != word[:-1]) | (known[1:] != known[:-1])]
-        place = np.repeat(np.cumsum(first) - 1, [len(p) for p in parts])
-        cells = np.bincount(place * 2 * CLASSES + np.frombuffer(b"".join(parts), np.uint8), minlength=int(first.sum()) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
-        uses = cells[:, :CLASSES].sum(1)
-        chosen = np.where(uses >= LEAST_USES, (cells @ neighbours + uses[:, None] * bias).argmax(1), -1)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(known[first]), pa.array(word[first]), pa.array(unit[first]), pa.array(uses), pa.array(chosen.astype(np.int32))], ["known", "word", "unit", "n", "class"]
-        )
+        cells, edges = binary_items(rows["around"].combine_chunks(), np.uint8)
+        first = np.flatnonzero(new_word(known, word))
+        sizes = np.diff(edges[np.r_[first, len(word)]])
+        uses = sizes // 2
+        often = uses >= LEAST_USES
+        chosen = np.full(len(first), -1, np.int32)
+        if often.any():
+            place = np.repeat(np.arange(often.sum()), sizes[often])
+            table = np.bincount(place * 2 * CLASSES + cells[np.repeat(often, sizes)], minlength=int(often.sum()) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            chosen[often] = (table @ neighbours + uses[often, None] * bias).argmax(1)
+        return pa.RecordBatch.from_arrays([pa.array(known[first]), pa.array(word[first]), pa.array(unit[first]), pa.array(uses), pa.array(chosen)], ["known", "word", "unit", "n", "class"])
 
     dealt = around.repartition("known", "word").sortWithinPartitions("known", "word")
     return map_batches(dealt, choose, "known boolean, word long, unit int, n long, class int")
 
 
-def place_words(encoded: DataFrame, chosen: DataFrame, counts: Counts, listed_only: bool = False) -> DataFrame:
-    """``encoded`` with words of a class of their own choice under the unit of that class's members.
+def known_choices(chosen: DataFrame, counts: Counts) -> np.ndarray:
+    """The class that each known word chose, or -1, and a last -1 for all words that are not known."""
+    own = np.full(len(counts.words) + 1, -1, np.int16)
+    found = chosen.where("known and class >= 0").select("word", "class").toArrow().to_pandas()
+    own[found["word"].to_numpy(np.int64)] = found["class"]
+    return own
+
 
-    With ``listed_only``, known words alone, which needs no join.
+def place_words(encoded: DataFrame, chosen: DataFrame, counts: Counts, own: np.ndarray) -> DataFrame:
+    """``encoded`` with words of a class of their own choice under the unit of that class's members.
 
-    Adds to each text: ``more_known`` and ``more_logs`` of words that only ``chosen`` has, and ``word_logs``, the part of
+    Adds to each text: what only ``chosen`` has to ``n_known`` and ``known_logs``, and ``word_logs``, the part of
     the probability that depends on a word's uses.
     """
-    own = np.full(len(counts.words), -1, np.int16)
-    found = chosen.where("known and class >= 0").select("word", "class").toArrow().to_pandas()
-    own[found["word"].to_numpy(np.int64)] = found["class"]
-    sent = encoded.sparkSession.sparkContext.broadcast((own, counts.counts))
-    columns = encoded.columns[: encoded.columns.index("rest") + listed_only]
-    if listed_only:
-        found = {"found": "array<bigint>", "more_known": "long", "more_logs": "double", "rest_logs": "double"}
-        texts = encoded.select(*columns, *(F.lit(None).cast(t).alias(c) for c, t in found.items()))
-    else:
-        others = chosen.where("not known").select("word", "n", "class")
-        chose = F.col("class") >= 0
-        rest = encoded.select("row", F.posexplode("rest").alias("at", "word")).join(others, "word").groupBy("row").agg(
-            F.collect_list(F.when(chose, F.col("at").cast("long") * CLASSES + F.col("class"))).alias("found"),  # most are too rare to choose
-            F.count("*").alias("more_known"),
-            F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"),
-            F.sum(F.log10(F.col("n") + F.when(chose, 0.5).otherwise(1.0))).alias("rest_logs"),
-        )
-        texts = encoded.select(columns).join(rest, "row", "left")
+    sent = encoded.sparkSession.sparkContext.broadcast((own, np.r_[counts.counts, 0]))
+    others = chosen.where("not known").select("word", "n", "class")
+    chose = F.col("class") >= 0
+    rest = encoded.select("row", F.posexplode("rest").alias("at", "word")).join(others, "word").groupBy("row").agg(
+        F.collect_list(F.when(chose, F.col("at").cast("long") * CLASSES + F.col("class"))).alias("found"),  # most are too rare to choose
+        F.count("*").alias("more_known"),
+        F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"),
+        F.sum(F.log10(F.col("n") + F.when(chose, 0.5).otherwise(1.0))).alias("rest_logs"),
+    )
+    kept = ["doc_id", "held_out", "n_tokens", "n_known", "known_logs", "word_logs"]
+    texts = encoded.drop("rest").join(rest, "row", "left").select(
+        "doc_id", "held_out", "n_tokens",
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (F.col("known_logs") + F.coalesce("more_logs", F.lit(0.0))).alias("known_logs"),
+        F.coalesce("rest_logs", F.lit(0.0)).alias("word_logs"),
+        "units", "listed", F.coalesce("found", F.array().cast("array<long>")).alias("found"),
+    )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, numbers = sent.value
         for batch in batches:
-            out = []
-            for units, listed, found, more_known, more_logs, rest_logs in zip(
-                *(batch.column(batch.schema.get_field_index(c)) for c in ("units", "listed", "found", "more_known", "more_logs", "rest_logs"))
-            ):
-                units, word = np.frombuffer(units.as_py(), np.int16).copy(), np.frombuffer(listed.as_py(), np.int32)
-                group = np.where(word >= 0, own[word], -1) if len(own) else np.full(len(word), -1)
-                uses = np.where(word >= 0, numbers[word], 0) if len(own) else np.zeros(len(word), np.int64)
-                logs = np.log10(uses + np.where(group >= 0, 0.5, 1.0))[word >= 0].sum()
-                if found.is_valid and len(found):
-                    at, chosen = np.divmod(found.values.to_numpy(), CLASSES)
-                    group[np.flatnonzero(word < 0)[at]] = chosen
-                spot = np.flatnonzero(units > OWN_UNITS)
-                units[spot[group >= 0]] = MEMBERS + group[group >= 0]
-                out.append((units.tobytes(), more_known.as_py() or 0, more_logs.as_py() or 0.0, float(logs) + (rest_logs.as_py() or 0.0)))
-            new = [pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, (pa.binary(), pa.int64(), pa.float64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([new[0] if c == "units" else batch.column(i) for i, c in enumerate(columns)] + new[1:], [*columns, "more_known", "more_logs", "word_logs"])
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.select(columns).schema)
-    return map_batches(texts, place, f"{schema}, more_known long, more_logs double, word_logs double")
-
-
-def class_contexts(encoded: DataFrame, classes: np.ndarray) -> np.ndarray:
-    """How often each unit comes before and after each class: one sum over all training texts."""
+            (units, edges), (word, bounds) = binary_items(batch.column(6), np.int16), binary_items(batch.column(7), np.int32)
+            group, rare = own[word], np.flatnonzero(word < 0)
+            found = batch.column(8)
+            at, chosen = np.divmod(found.flatten().to_numpy(), CLASSES)
+            group[rare[np.repeat(np.searchsorted(rare, bounds[:-1]), found.value_lengths().to_numpy()) + at]] = chosen
+            units = units.copy()
+            units[np.flatnonzero(units > OWN_UNITS)[group >= 0]] = MEMBERS + group[group >= 0]
+            logs = np.where(word >= 0, np.log10(numbers[word] + np.where(group >= 0, 0.5, 1.0)), 0.0)
+            text = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
+            total = batch.column(5).to_numpy() + np.bincount(text, logs, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(5)), pa.array(total), binary_array(units, edges)], [*kept, "units"])
+
+    return map_batches(texts, place, "doc_id long, held_out boolean, n_tokens long, n_known long, known_logs double, word_logs double, units binary")
+
+
+def class_contexts(encoded: DataFrame, classes: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:
+    """How often each unit comes before and after each class: one sum over all training texts.
+
+    ``own`` has the classes that known words chose, where ``encoded`` does not have them yet.
+    """
     width = 2 * CLASSES
+    sent = encoded.sparkSession.sparkContext.broadcast(own)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(classes) * width, np.int64)
+        for units in runs_of_units(batches, sent.value):
+            group = classes[units]
+            total += np.bincount(np.r_[units[:-1] * width + group[1:], units[1:] * width + CLASSES + group[:-1]], minlength=len(total))
+        step = UNITS_A_BLOCK * width
+        blocks = [total[i : i + step] for i in range(0, len(total), step)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for units in slices_of_units(batch.column(0)):
-                group = classes[units]
-                total += np.bincount(np.r_[units[:-1] * width + group[1:], units[1:] * width + CLASSES + group[:-1]], minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+            for block, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[block] = sums.get(block, 0) + np.frombuffer(numbers.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([b.tobytes() for b in sums.values()], pa.binary())], ["block", "counts"])
 
-    sums = map_batches(encoded.where("not held_out").select("units"), count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    out = np.zeros(len(classes) * width)
-    out[sums["cell"].to_numpy(np.int64)] = sums["n"]
-    return out.reshape(len(classes), width)
+    columns = ["units"] if own is None else ["units", "listed"]
+    parts = map_batches(encoded.where("not held_out").select(columns), count, "block int, counts binary")
+    sums = map_batches(parts.repartition("block"), add, "block int, counts binary").toArrow().sort_by("block")["counts"].to_pylist()
+    return np.frombuffer(b"".join(sums), np.int64).astype(float).reshape(-1, width) if sums else np.zeros((len(classes), width))
 
 
-def slices_of_units(column: pa.Array) -> Iterator[np.ndarray]:
+def runs_of_units(batches: Iterator[pa.RecordBatch], own: np.ndarray | None) -> Iterator[np.ndarray]:
     """Units of many texts in a row (each text ends with unit 0, which also stands before the first), about a million at a time."""
-    parts, size = [b"\0\0"], 0
-    for value in column:
-        parts.append(value.as_py())
-        size += len(parts[-1])
-        if size > 2 << 20:
-            yield np.frombuffer(b"".join(parts), np.int16).astype(np.int64)
-            parts, size = [b"\0\0"], 0
+    end = np.zeros(1, np.int16)
+    parts, size = [end], 0
+    for batch in batches:
+        units = binary_items(batch.column(0), np.int16)[0]
+        parts.append(units if own is None else place_known(units, binary_items(batch.column(1), np.int32)[0], own))
+        size += len(units)
+        if size > TOKENS_AT_ONCE:
+            yield np.concatenate(parts).astype(np.int64)
+            parts, size = [end], 0
     if size:
-        yield np.frombuffer(b"".join(parts), np.int16).astype(np.int64)
+        yield np.concatenate(parts).astype(np.int64)
 
 
 def class_gains(contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -284,20 +346,22 @@ def learn_classes(encoded: DataFrame, counts: Counts) -> tuple[DataFrame, DataFr
     """Texts with all words placed, the words' choices, the class of each unit, and the class contexts under these classes.
 
     Known words choose first, from a table that every task holds.  Then all words choose, next to
-    neighbours that are mostly placed, so texts are joined with their rare words only once.
+    neighbours that are mostly placed, so texts are joined with their rare words, and written again, only once.
     """
     units = np.arange(MEMBERS)
     classes = np.r_[np.where(units < CLASSES // 2, units, CLASSES // 2 + units % (CLASSES // 2)), np.arange(CLASSES)]
     for _ in range(SWEEPS):
         classes = exchange(class_contexts(encoded, classes), classes)
     contexts = class_contexts(encoded, classes)
-    for listed_only in [True] * LISTED_SWEEPS + [False]:
-        chosen = store(choose_classes(word_contexts(encoded, classes, listed_only), contexts, classes), "word-classes")
-        encoded = store(place_words(encoded, chosen, counts, listed_only), "placed-units")
-        contexts = class_contexts(encoded, classes)
-        classes = exchange(contexts, classes)
-        contexts = class_contexts(encoded, classes)
-    return encoded, chosen, classes, contexts
+    own = np.full(len(counts.words) + 1, -1, np.int16)
+    for _ in range(LISTED_SWEEPS):
+        own = known_choices(store(choose_classes(word_contexts(encoded, classes, own, listed_only=True), contexts, classes), "word-classes"), counts)
+        classes = exchange(class_contexts(encoded, classes, own), classes)
+        contexts = class_contexts(encoded, classes, own)
+    chosen = store(choose_classes(word_contexts(encoded, classes, own), contexts, classes), "word-classes")
+    placed = store(place_words(encoded, chosen, counts, known_choices(chosen, counts)), "placed-units", "zstd")
+    classes = exchange(class_contexts(placed, classes), classes)
+    return placed, chosen, classes, class_contexts(placed, classes)
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -308,10 +372,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     words with A-Z in lower case, then one end; null and empty texts have only the end.
     """
     training = docs.where(~held_out)
-    table = store(word_counts(training), "word-counts")
-    counts = count_tokens(table, training.count())
-    encoded = store(encode_units(docs, held_out, counts), "units")
-    encoded, chosen, classes, contexts = learn_classes(encoded, counts)
+    with shuffles_freed(docs.sparkSession):
+        table = store(word_counts(training), "word-counts")
+        counts = count_tokens(table, training.count())
+        encoded = store(encode_units(docs, held_out, counts), "units", "zstd")
+        placed, chosen, classes, contexts = learn_classes(encoded, counts)
+        members = chosen.where("class >= 0").groupBy("class").count().collect()
+        rare = chosen.where("class < 0").groupBy("unit").agg(F.sum(F.col("n") + 1).alias("n")).collect()
 
     uses = contexts[:, CLASSES:].sum(1)
     member = np.zeros((CLASSES, len(classes)))
@@ -320,34 +387,31 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     share = (size + 1) / (size + 1).sum()
     move = np.log10((pairs + BACKOFF * share) / (pairs.sum(1, keepdims=True) + BACKOFF))
     number = member[:, :MEMBERS].sum(1)  # units of each class
-    for r in chosen.where("class >= 0").groupBy("class").count().collect():
+    for r in members:
         number[r["class"]] += r["count"]
     emit = np.log10(uses + 0.5)
     emit[MEMBERS:] = 0  # each of these words has its own share, in word_logs
     emit -= np.log10(size + 0.5 * number)[classes]
     spread = np.zeros(len(classes))  # words and distinct words of an ending share its probability
-    for r in chosen.where("class < 0").groupBy("unit").agg(F.sum(F.col("n") + 1).alias("n")).collect():
+    for r in rare:
         spread[r.unit] = r.n
     emit[OWN_UNITS + 1 : MEMBERS] -= np.log10(spread[OWN_UNITS + 1 : MEMBERS] + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for value in batch.column(1):
-                units = np.frombuffer(value.as_py(), np.int16)
+            units, edges = binary_items(batch.column(6), np.int16)
+            if batch.num_rows:
                 group = classes[units]
-                out.append(float(move[np.r_[0, group[:-1]], group].sum() + emit[units].sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.float64())], ["row", "score"])
+                logs = move[np.r_[0, group[:-1]], group] + emit[units]
+                total = np.add.reduceat(logs, edges[:-1]) + batch.column(5).to_numpy()  # each text has its end at least
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(5)), pa.array(total)], [*batch.schema.names[:5], "score"])
 
     end = float(np.log10(counts.texts + 1))
-    scored = map_batches(encoded.select("row", "units"), score, "row long, score double")
     floor = float(np.log10(counts.tokens + counts.distinct + 1))
-    return (
-        encoded.drop("units", "listed").join(scored, "row").select(
-            "doc_id", "held_out", "n_tokens",
-            (F.col("n_known") + F.col("more_known") + int(counts.texts > 0)).alias("n_known"),
-            F.lit(counts.tokens).cast("long").alias("train_tokens"),
-            (F.col("known_logs") + F.col("more_logs") + end - F.col("n_tokens") * floor).alias("base_score"),
-            (F.col("score") + F.col("word_logs")).alias("score"),
-        )
+    return map_batches(placed, score, "doc_id long, held_out boolean, n_tokens long, n_known long, known_logs double, score double").select(
+        "doc_id", "held_out", "n_tokens",
+        (F.col("n_known") + int(counts.texts > 0)).alias("n_known"),
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        (F.col("known_logs") + end - F.col("n_tokens") * floor).alias("base_score"),
+        "score",
     )

@@ -9,8 +9,8 @@ from __future__ import annotations
 import ctypes
 import gc
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -56,14 +56,29 @@ def release_memory() -> None:
         trim(0)
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
+def store(rows: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to a new folder of the shared checkpoint folder and read them back."""
     spark = rows.sparkSession
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark deletes the shuffle files of every query made and run in here as soon as the query ends.
+
+    Otherwise they stay until the driver collects its garbage.  Meant for queries that run once.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches into runs of rows with about ``limit`` bytes of text (one row at least).
 
@@ -91,9 +106,13 @@ def _values(texts: pa.Array, first: int, last: int) -> list[bytes]:
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of several texts, one after another, and the number of words of each text.
 
-    All bytes are hashed together: with prefix sums of a polynomial, a word's
-    hash is the difference of two of them, moved to the same power.
     """
+    codes, starts, ends, numbers = word_spans(texts)
+    return span_hashes(codes, starts, ends), numbers
+
+
+def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of several texts, where each word starts and ends in them, and the number of words of each text."""
     data = b"\n".join([*texts, b""])
     codes = np.frombuffer(data, np.uint8)
     space = _IS_SPACE[codes]
@@ -103,7 +122,15 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     edges = edges[: len(edges) // 2 * 2]
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    numbers = np.diff(np.searchsorted(starts, offsets))
+    return codes, starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words between ``starts`` and ``ends``.
+
+    All bytes are hashed together: with prefix sums of a polynomial, a word's
+    hash is the difference of two of them, moved to the same power.
+    """
     parts, at = [], 0
     while at < len(starts):  # about HASHED_BYTES at a time, whole words
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + HASHED_BYTES, side="right")))
@@ -113,7 +140,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum(_BYTE_VALUES[codes[low:high]] * powers[: high - low], out=sums[1:])
         parts.append((sums[ends[at:to] - low] - sums[starts[at:to] - low]) * inverses[starts[at:to] - low])
         at = to
-    return mixed(np.concatenate(parts)) if parts else np.empty(0, np.uint64), numbers
+    return mixed(np.concatenate(parts)) if parts else np.empty(0, np.uint64)
 
 
 _STEP = 0x9E3779B97F4A7C15
@@ -200,23 +227,64 @@ def word_counts(docs: DataFrame, lower: bool = True) -> DataFrame:
     """(word, n): how often each word occurs in all texts; A-Z lower-cased if ``lower``.
 
     Words are counted per task first, so frequent words add few rows to the shuffle.
-    Null and empty texts have no words.
+    Tasks tell words apart by their hashes.  Null and empty texts have no words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        parts, size = [], 0
         for _, texts in slices(batches):
-            for text in texts:
-                counts.update((text.lower() if lower else text).split())
-            if len(counts) > CACHED_WORDS:
-                yield _counted(counts)
-                counts = Counter()
-        yield _counted(counts)
+            codes, starts, ends, _ = word_spans([text.lower() for text in texts] if lower else texts)
+            hashes = span_hashes(codes, starts, ends)
+            first, numbers = _summed(hashes, np.ones(len(hashes), np.int64))
+            parts.append((hashes[first], numbers, cut_words(codes, starts[first], ends[first])))
+            size += len(first)
+            if size > 4 * CACHED_WORDS:
+                parts = [_merged(parts)]
+                size = len(parts[0][0])
+                if size > CACHED_WORDS:
+                    yield _counted(parts[0])
+                    parts, size = [], 0
+        if parts:
+            yield _counted(_merged(parts))
 
     return map_batches(docs.select("text"), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _counted(counts: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"]
-    )
+def _summed(hashes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct hash, and the sum of its numbers."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)])
+    return order[first], np.add.reduceat(numbers[order], first) if len(first) else numbers
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray, pa.Array]]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    hashes, numbers = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
+    first, numbers = _summed(hashes, numbers)
+    return hashes[first], numbers, pa.concat_arrays([part[2] for part in parts]).take(pa.array(first))
+
+
+def _counted(part: tuple[np.ndarray, np.ndarray, pa.Array]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([part[2], pa.array(part[1])], ["word", "n"])
+
+
+def cut_words(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes between ``starts`` and ``ends``."""
+    offsets = np.r_[0, np.cumsum(ends - starts)]
+    taken = codes[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
+    return binary_array(taken, offsets)
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Arrow values made of the items of ``data`` between one of ``offsets`` and the next."""
+    edges = (offsets * data.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def binary_items(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All items of a column of ``binary_array``, one value after another, and the offsets of the values."""
+    edges = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, column.offset * 4) if len(column) else np.zeros(1, np.int32)
+    size = np.dtype(kind).itemsize
+    count = int(edges[-1] - edges[0]) // size
+    items = np.frombuffer(column.buffers()[2], kind, count, int(edges[0])) if count else np.empty(0, kind)
+    return items, (edges - edges[0]).astype(np.int64) // size
