op9_similar: compare sets where shared shingles are gathered

Symptom: Every entry of a shared shingle was shuffled again up to five times to find pairs, though most shingles are shared by two sets only.
Evidence: Of 5.9 million stored entries at 0.51 GB, 0.9 million came from one set given by several tasks and 2.3 million from shingles of two sets; finding pairs and what was left to compare shuffled 564 MB.
Fix: The first comparison of each shingle is made in the pass that gathers its sets, and only shingles of three or more sets are kept for the second search. Groups stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 609 -> 567 s, shuffle 2.08 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.01 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7387 -> 4950 s, shuffle 50.68 -> 32.51 GB, spill 0.00 -> 0.00 GB, read 74.72 -> 59.46 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 577 -> 235 MB; with hot keys, at 0.6 GB of input CPU 452 -> 398 s, shuffle 0.69 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.27 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 78 -> 75 MB.

@@ -125,20 +125,45 @@ def shingle_nodes(docs: DataFrame) -> DataFrame:
 
 
 def shared_columns(nodes: DataFrame) -> DataFrame:
-    """(shingle, place, n_shingles, node): the columns that several documents enter."""
+    """(shingle, place, n_shingles, node, first, open): what there is to compare in columns that several nodes enter.
+
+    ``first`` is the first node of the column, null where the overlap with it cannot suffice.  Columns
+    of two nodes have no other pair; ``open`` marks the rows of larger ones.
+    """
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # in order of shingles; the first and last row may go on in the next batch
-            same = np.diff(batch.column(0).to_numpy()) == 0
-            yield batch.filter(pa.array(np.r_[True, same] | np.r_[same, True]))
+        begun = np.empty((4, 0), np.int64)  # the first node of the last column, which may go on in the next batch
+        for batch in batches:
+            rows = np.array([column.to_numpy() for column in batch.columns], np.int64)
+            same = np.diff(np.r_[begun[0], rows[0]]) == 0
+            rows = rows[:, (np.r_[True, same] | np.r_[same, True])[begun.shape[1] :]]
+            rows = np.hstack([begun, rows[:, np.lexsort(rows[::-1])]])
+            shingle, place, size, node = rows = rows[:, np.r_[True, np.any(np.diff(rows[[0, 3]]) != 0, 0)]]  # tasks can give the same set
+            starts = np.flatnonzero(np.r_[True, np.diff(shingle) != 0])
+            counts = np.diff(np.r_[starts, len(shingle)])
+            first = np.repeat(starts, counts)
+            larger = counts > 2
+            larger[[0, -1]] = True  # these may have rows in other batches
+            larger = np.repeat(larger, counts)
+            near = (node != node[first]) & can_suffice(size, place, size[first], place[first])
+            told = np.flatnonzero(near | larger)[begun.shape[1] :]
+            begun = rows[:, starts[-1:]]
+            columns = [*map(pa.array, (shingle[told], place[told].astype(np.int32), size[told].astype(np.int32), node[told]))]
+            columns += [pa.array(node[first][told], mask=~near[told]), pa.array(larger[told])]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "place", "n_shingles", "node", "first", "open"])
 
     entries = nodes.select(F.posexplode("columns").alias("place", "shingle"), F.col("n_shingles").cast("int").alias("n_shingles"), "node")
     dealt = entries.select("shingle", "place", "n_shingles", "node").repartition("shingle").sortWithinPartitions("shingle")
-    return map_batches(dealt, shared, "shingle long, place int, n_shingles int, node long")
+    return map_batches(dealt, shared, "shingle long, place int, n_shingles int, node long, first long, open boolean")
+
+
+def can_suffice(size: np.ndarray, place: np.ndarray, other_size: np.ndarray, other_place: np.ndarray) -> np.ndarray:
+    """Whether sets that first agree at these places can be alike."""
+    return 180 * np.minimum(size - place, other_size - other_place) >= PERCENT * (size + other_size)
 
 
 def column_pairs(entries: DataFrame, skip: int = 0, pivots: int = 1) -> DataFrame:
-    """Pairs (a, b) in the same column whose overlap can suffice, of which one is a pivot.
+    """Pairs (a, b) of different components in the same column whose overlap can suffice, of which one is a pivot.
 
     ``entries`` has shingle, outside, place, n_shingles, node and component.  In each column the first
     nodes are pivots: ``pivots`` of them, after ``skip`` that earlier calls have dealt with.
@@ -168,7 +193,11 @@ def column_pairs(entries: DataFrame, skip: int = 0, pivots: int = 1) -> DataFram
 
     dealt = entries.select("shingle", "outside", "place", "n_shingles", "node", "component").repartition("shingle")
     ordered = dealt.sortWithinPartitions("shingle", F.desc("outside"), "place", "n_shingles", "node")
-    return map_batches(ordered, pair, "a long, b long").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return distinct_pairs(map_batches(ordered, pair, "a long, b long"))
+
+
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def node_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, whole: bool) -> DataFrame:
@@ -226,12 +255,12 @@ def find_groups(docs: DataFrame) -> DataFrame:
     """(row, doc_id, n_shingles, group): the component of every row's set; null without words."""
     nodes = store(shingle_nodes(docs), "nodes")
     entries = store(shared_columns(nodes), "columns")
-    first = entries.withColumns({"outside": F.lit(False), "component": F.col("node")})
-    links = alike(docs, nodes, store(column_pairs(first), "pairs"))
+    first = entries.where("first is not null").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    links = alike(docs, nodes, store(distinct_pairs(first), "pairs"))
     groups = connected(links)
 
     # What is left: columns with several components, of which all but the first node's are compared with all others.
-    placed = entries.join(groups, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
+    placed = entries.where("open").select("shingle", "place", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
     centre = placed.groupBy("shingle").agg(F.min_by("component", F.struct("place", "n_shingles", "node")).alias("centre"), F.min("component").alias("x"), F.max("component").alias("y"))
     open_ = store(placed.join(centre.where("x != y"), "shingle").withColumn("outside", F.col("component") != F.col("centre")).drop("centre", "x", "y"), "open")
     most = open_.where("outside").groupBy("shingle").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
