@@ -12,13 +12,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import events as ev
 from quayside.operators import port_analysis, quality, reports, scoring
 from quayside.plans import defaults as D
-from quayside.functions.columns import as_of_literal
+from quayside.functions.columns import as_of_literal, in_period, parse_as_of
 from quayside.plans.concurrent import run_together
 from quayside.schemas import EVENT_FACT, EVENT_FEED, FACT_COLUMNS
 from quayside.session import use_utc, warehouse_dir
@@ -27,6 +28,14 @@ from quayside.sources.monthly import MonthlyTable
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.event_ingest import merge_into_monthly_fact
 
+REPORT_COLUMNS = [
+    "event_id", "event_type", "vessel_id", "port_id", "port_name", "port_country", "port_latitude", "port_longitude",
+    "start_time", "duration_hours",
+]
+SUMMARY_COLUMNS = [
+    "EventType", "VesselId", "VesselName", "VesselFlag", "VesselClass", "PortId", "PortName", "PortCountry",
+    "StartTime", "DurationHours",
+]
 LITE_COLUMNS = ["EventId", "EventType", "VesselId", "PortId", "PortName", "StartTime", "DurationHours"]
 
 
@@ -173,7 +182,8 @@ def event_batch_load(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> Da
     """
     wh = _warehouse(spark)
     feed = _feed(spark, folder)
-    processed = ev.processed_events(feed, as_of)
+    # The reports share one pass over the deliveries; its rows are kept on disk, not in memory.
+    processed = ev.processed_events(feed, as_of).select(*REPORT_COLUMNS).persist(StorageLevel.DISK_ONLY)
     normalized = ev.normalize_feed(feed)
     batch = ev.latest_delivery(normalized.filter(ev.passes_row_checks())).drop(*ev.DELIVERY_COLUMNS)
     batch = batch.checkpoint(eager=True)
@@ -193,31 +203,43 @@ def event_batch_load(spark: SparkSession, folder: str, as_of=D.LOAD_AS_OF) -> Da
         merged = ev.upsert_events(_fact(spark, folder), batch, as_of, check_keys=False)
         return wh.commit_version("event_fact", merged, sort_by=["StartTime"]).select(*FACT_COLUMNS)
 
+    def batch_reports() -> None:
+        # The first report fills the kept rows, so that the others do not parse the deliveries again.
+        wh.replace_snapshot("reports/null_profile", quality.null_profile(processed), as_of)
+        run_together(
+            lambda: wh.replace_snapshot("reports/quality_counts", quality.quality_counts(processed), as_of),
+            lambda: delimited.write_single_csv(
+                reports.port_summary_stats(valid, as_of), wh.path("processed/port_summary.csv")
+            ),
+            lambda: delimited.write_single_csv(
+                quality.processing_report(processed, as_of), wh.path("reports/processing_report.csv")
+            ),
+        )
+
     # The run's reports do not depend on the merge: submit them alongside it.
-    *_, fact = run_together(
-        lambda: wh.replace_snapshot("reports/null_profile", quality.null_profile(processed), as_of),
-        lambda: wh.replace_snapshot("reports/quality_counts", quality.quality_counts(processed), as_of),
-        lambda: wh.replace_snapshot("quarantine/events", rejected, as_of),
-        lambda: delimited.write_single_csv(
-            reports.port_summary_stats(valid, as_of), wh.path("processed/port_summary.csv")
-        ),
-        lambda: delimited.write_single_csv(
-            quality.processing_report(processed, as_of), wh.path("reports/processing_report.csv")
-        ),
-        merge,
-        max_parallel=6,
-    )
+    try:
+        *_, fact = run_together(batch_reports, lambda: wh.replace_snapshot("quarantine/events", rejected, as_of), merge)
+    finally:
+        processed.unpersist()
+
+    # All summaries cover the same days: find their rows in the fact once.
+    end = parse_as_of(as_of)
+    recent = in_period(fact.select(*SUMMARY_COLUMNS), "StartTime", end - dt.timedelta(days=D.PERIOD_DAYS), end)
+    recent = recent.checkpoint(eager=True)
 
     def ports_and_scores() -> None:
-        ports = wh.replace_snapshot("port_visit_analysis", port_analysis.port_visit_analysis(fact, as_of), as_of)
+        analysis = port_analysis.port_visit_analysis(recent, as_of, D.PERIOD_DAYS)
+        ports = wh.replace_snapshot("port_visit_analysis", analysis, as_of)
         wh.replace_snapshot("investment_insights", scoring.investment_insights(ports, as_of), as_of)
 
     run_together(
         ports_and_scores,
         lambda: wh.replace_snapshot(
-            "vessel_activity_summary", port_analysis.vessel_activity_summary(fact, as_of), as_of
+            "vessel_activity_summary", port_analysis.vessel_activity_summary(recent, as_of, D.PERIOD_DAYS), as_of
+        ),
+        lambda: wh.replace_snapshot(
+            "country_trade_summary", port_analysis.country_trade_summary(recent, as_of, D.PERIOD_DAYS), as_of
         ),
-        lambda: wh.replace_snapshot("country_trade_summary", port_analysis.country_trade_summary(fact, as_of), as_of),
     )
     return fact
 
