op11_toxicity: multiply the small matrices of all chains together

Symptom: Scoring spent most of its Python time in products of millions of 2 x 2 matrices, made one by one, and in a generator around each word's lookup.
Evidence: In a profile of 6,000 documents the marginals took 2.1 of 6.8 seconds and the word lookups 4.0.
Fix: The matrices lie along the last axis, so one multiplication serves all chains, and words are looked up without a generator. Spans are the same, chances differ by 1e-15 at most.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 316 -> 264 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 1.82 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 69 -> 49 MB; at 6 GB of input CPU 2118 -> 1473 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 42.35 -> 18.15 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 180 -> 185 MB; with hot keys, at 0.6 GB of input CPU 203 -> 146 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.54 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 69 -> 48 MB.

@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,35 +74,39 @@ def marginals(odds: np.ndarray, first: np.ndarray, steps: np.ndarray, starts: np
     the parts' transfer matrices give the sums at their borders.
     """
     count = -(-len(odds) // CHAIN)
-    moves = np.exp(np.where(np.pad(first, (0, count * CHAIN - len(odds)), constant_values=True)[:, None, None], starts, steps))
-    likely = np.exp(np.clip(np.pad(odds, (0, count * CHAIN - len(odds))), -30, 30))
-    moves[:, :, 1] *= likely[:, None]
-    moves = np.ascontiguousarray((moves / moves.sum((1, 2), keepdims=True)).reshape(count, CHAIN, 2, 2).transpose(1, 0, 2, 3))
+    begins = np.pad(first, (0, count * CHAIN - len(odds)), constant_values=True)
+    moves = np.where(begins, np.exp(starts)[None, :, None], np.exp(steps)[:, :, None])
+    moves[:, 1] *= np.exp(np.clip(np.pad(odds, (0, count * CHAIN - len(odds))), -30, 30))
+    moves = np.ascontiguousarray((moves / moves.sum((0, 1))).reshape(2, 2, count, CHAIN).transpose(3, 0, 1, 2))
     whole = moves[0]
     for at in range(1, CHAIN):
-        whole = whole @ moves[at]
-        whole /= whole.sum((1, 2), keepdims=True)
-    ahead, behind = np.empty((count, 1, 2)), np.empty((count, 2, 1))
-    state = np.array([[0.5, 0.5]])
-    for part in range(count):
-        ahead[part] = state
-        state = state @ whole[part]
-        state /= state.sum()
-    state = np.array([[0.5], [0.5]])
-    for part in reversed(range(count)):
-        behind[part] = state
-        state = whole[part] @ state
-        state /= state.sum()
-    forward = np.empty((CHAIN, count, 2))
+        whole = _scaled(whole, moves[at])
+    ahead, behind = np.empty((1, 2, count)), np.empty((2, 1, count))
+    parts = whole.transpose(2, 0, 1).tolist()
+    clean = toxic = 0.5
+    for part, ((a, b), (c, d)) in enumerate(parts):
+        ahead[0, :, part] = clean, toxic
+        clean, toxic = clean * a + toxic * c, clean * b + toxic * d
+        clean, toxic = clean / (clean + toxic), toxic / (clean + toxic)
+    clean = toxic = 0.5
+    for part, ((a, b), (c, d)) in reversed([*enumerate(parts)]):
+        behind[:, 0, part] = clean, toxic
+        clean, toxic = a * clean + b * toxic, c * clean + d * toxic
+        clean, toxic = clean / (clean + toxic), toxic / (clean + toxic)
+    forward = np.empty((CHAIN, 2, count))
     for at in range(CHAIN):
-        ahead = ahead @ moves[at]
-        ahead /= ahead.sum(2, keepdims=True)
-        forward[at] = ahead[:, 0]
+        ahead = _scaled(ahead, moves[at])
+        forward[at] = ahead[0]
     for at in reversed(range(CHAIN)):
-        forward[at] *= behind[:, :, 0]
-        behind = moves[at] @ behind
-        behind /= behind.sum(1, keepdims=True)
-    return (forward[:, :, 1] / forward.sum(2)).T.reshape(-1)[: len(odds)]
+        forward[at] *= behind[:, 0]
+        behind = _scaled(moves[at], behind)
+    return (forward[:, 1] / forward.sum(1)).T.reshape(-1)[: len(odds)]
+
+
+def _scaled(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Products of many small matrices, which lie along the last axis, each scaled to a sum of 1."""
+    product = left[:, :1] * right[:1] + left[:, 1:] * right[1:]
+    return product / product.sum((0, 1))
 
 
 def telling_words(texts: list[np.ndarray], toxic: np.ndarray, count: int) -> np.ndarray:
@@ -180,7 +185,7 @@ def word_chances(field: ToxicField, known: WordOdds, texts: list[bytes]) -> list
     ends = np.cumsum([0, *map(len, split)])
     if not ends[-1]:
         return [np.empty(0)] * len(texts)
-    odds = np.fromiter((known[word] for words in split for word in words), float, ends[-1])
+    odds = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), float, ends[-1])
     first = np.zeros(ends[-1] + 1, bool)
     first[ends[:-1]] = True
     chances = marginals(odds, first[:-1], field.steps, field.starts)

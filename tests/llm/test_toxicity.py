@@ -31,6 +31,14 @@ def test_marginals_match_sum_over_all_taggings(monkeypatch):
     assert np.allclose(toxicity.marginals(odds, first, steps, starts), expected)
 
 
+def test_long_texts_with_certain_words_have_finite_marginals():
+    odds = np.tile([40.0, -40.0, 0.0], 5_000)  # many chains, each of certain and open words
+    first = np.zeros(len(odds), bool)
+    first[[0, 9_000]] = True
+    chances = toxicity.marginals(odds, first, np.zeros((2, 2)), np.zeros(2))
+    assert np.allclose(chances, np.tile([1.0, 0.0, 0.5], 5_000))
+
+
 def made_up_texts(seed: int, count: int) -> tuple[list[str], list[int]]:
     rng = random.Random(seed)
     known = ["".join(random.Random(at).choices("abcdeimnorst", k=6)) for at in range(500)]
