op11_toxicity: find the labelled documents once

Symptom: Learning joined labels with all documents again for every count and sample of labelled documents.
Evidence: At 0.10 GB the query read 462,000 rows for 51,282 documents, and its plan had four sort-merge joins and 13 exchanges.
Fix: The ids and labels of usable documents are written once, and counts and samples read that small table. The chosen documents are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 316 -> 264 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 1.82 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 69 -> 49 MB; at 6 GB of input CPU 2118 -> 1473 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 42.35 -> 18.15 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 180 -> 185 MB; with hot keys, at 0.6 GB of input CPU 203 -> 146 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.54 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 69 -> 48 MB.

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.texts import CACHED_WORDS, hash_sample, map_batches, slices
+from quayside.llm.texts import CACHED_WORDS, hash_sample, map_batches, slices, store
 
 LABELLED_ROWS = 3_000
 LABELLED_CHARS = 20_000
@@ -204,7 +204,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS,
     Without any toxic document every score is low.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = known.join(docs.where(F.length("text") <= chars).select("doc_id").distinct(), "doc_id")
+    known = store(known.join(docs.where(F.length("text") <= chars).select("doc_id").distinct(), "doc_id"), "labelled")
     toxic, clean = hash_sample(known.where("toxic > 0"), limit, "doc_id"), hash_sample(known.where("toxic <= 0"), limit, "doc_id")
     chosen = F.broadcast(toxic.unionByName(clean))
     rows = docs.select("doc_id", "text").where(F.length("text") <= chars).join(chosen, "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])

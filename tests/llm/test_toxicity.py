@@ -8,6 +8,7 @@ import random
 import numpy as np
 
 from quayside.llm import toxicity
+from quayside.llm.texts import hash_sample
 
 SCHEMA = "doc_id long, text string, score string, toxic string"
 INSULTS = ["zorgish", "blathwit", "grumpfel"]  # made-up words that stand for insults
@@ -76,3 +77,22 @@ def test_without_toxic_rows_or_texts_every_score_is_low(spark):
     docs = spark.createDataFrame([(0, "one two", None, None), (1, None, None, None)], SCHEMA)
     assert all(row.score < 0.5 for row in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect())
     assert toxicity.score_toxicity(docs.limit(0), toxicity.fit_toxicity(docs.limit(0), labels.limit(0))).collect() == []
+
+
+def test_labelled_documents_are_found_once(spark, tmp_path, monkeypatch):
+    texts, marks = made_up_texts(3, 60)
+    rows = [*enumerate(texts), (7, texts[7]), (8, None), (None, texts[9])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    labels = spark.createDataFrame([*enumerate(marks), (7, 1), (8, None), (None, 1), (99, 1)], "doc_id long, toxic int")
+    read, sampled = [], []
+
+    def watched(known, *args):
+        read.extend(known.inputFiles())
+        sampled.extend(row.doc_id for row in known.collect())
+        return hash_sample(known, *args)
+
+    monkeypatch.setattr(toxicity, "hash_sample", watched)
+    toxicity.fit_toxicity(docs, labels)
+    assert read and not set(read) & set(docs.inputFiles())  # texts are not read again for each sample
+    assert sorted(sampled) == list(range(60))
